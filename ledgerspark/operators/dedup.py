@@ -13,12 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_lines(journal: DataFrame) -> DataFrame:
-    """One row per ``line_id``; any copy stands for the line, as copies are identical.
+def distinct_lines(journal: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per ``line_id``, keeping ``line_id`` and ``columns`` (default: all).
 
-    Columns the caller never uses are pruned before the shuffle.
+    Copies of a line id are identical, so the distinct rows of the projection
+    are exactly one row per line. Projecting first means the shuffle carries
+    only the columns the caller uses, and the distinct runs as a hash
+    aggregation that drops copies map-side, in the tasks that read them.
     """
-    return journal.dropDuplicates(["line_id"])
+    keep = ["line_id"] + [c for c in (columns or journal.columns) if c != "line_id"]
+    return journal.select(keep).distinct()
 
 
 def earliest_deliveries(documents: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -33,6 +33,14 @@ from ledgerspark.sources.tables import SourceTables, table_path
 
 MASTER_TABLES = ["company_codes", "gl_accounts", "cost_centers", "profit_centers", "document_types"]
 
+# Feed columns each page reads; one distinct projection serves all of a page's widgets.
+OVERVIEW_COLUMNS = ["company_code", "gl_account", "document_number", "posting_date", "debit_credit", "amount_local"]
+SEGMENT_COLUMNS = [
+    "cost_center", "profit_center", "gl_account", "document_number", "posting_date",
+    "debit_credit", "amount_local",
+]
+QUALITY_COLUMNS = ["doc_type", "document_number", "posting_date", "debit_credit", "amount_local"]
+
 
 def _euros(value: Column) -> Column:
     return F.concat(F.lit("€"), F.format_number(value, 0))
@@ -110,7 +118,7 @@ def _stats_section(src: SourceTables, tables: list[str]) -> DataFrame:
 def overview_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
     """The financial overview: gate, KPIs, monthly trend, entity revenue, expenses, statistics."""
     src = SourceTables(spark, source_dir)
-    lines = distinct_lines(src.journal_lines)
+    lines = distinct_lines(src.journal_lines, OVERVIEW_COLUMNS)
 
     def sections() -> list[DataFrame]:
         pnl = reports.revenue_by_period(lines, src.gl_accounts)
@@ -153,7 +161,7 @@ def overview_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
 def segment_analysis_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
     """The segment page: profit-center P&L, quarterly segment revenue, cost-center spend."""
     src = SourceTables(spark, source_dir)
-    lines = distinct_lines(src.journal_lines)
+    lines = distinct_lines(src.journal_lines, SEGMENT_COLUMNS)
 
     def sections() -> list[DataFrame]:
         centers = reports.profit_center_performance(lines, src.profit_centers, src.gl_accounts)
@@ -185,7 +193,7 @@ def segment_analysis_dashboard(spark: SparkSession, source_dir: str) -> DataFram
 def data_quality_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
     """The data-quality page: balance checks, document-type distribution, table statistics."""
     src = SourceTables(spark, source_dir)
-    lines = distinct_lines(src.journal_lines)
+    lines = distinct_lines(src.journal_lines, QUALITY_COLUMNS)
 
     def sections() -> list[DataFrame]:
         balance = reports.ledger_balance(lines)

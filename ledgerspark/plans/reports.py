@@ -24,9 +24,14 @@ _MONTH = "CAST(month(l.posting_date) AS INTEGER)"
 _QUARTER = "CAST(quarter(l.posting_date) AS INTEGER)"
 _MONTH_NAME = "monthname(l.posting_date)"
 
+# Columns of the feed the reports read: the side and amount, and the P&L's account and date.
+_MONEY = ("debit_credit", "amount_local")
+_PNL = ("gl_account", "posting_date", *_MONEY)
 
-def _lines(src: SourceTables) -> DataFrame:
-    return distinct_lines(src.journal_lines)
+
+def _lines(src: SourceTables, *columns: str) -> DataFrame:
+    """The feed's distinct lines with only the columns a report reads."""
+    return distinct_lines(src.journal_lines, list(columns))
 
 
 REVENUE_BY_PERIOD_SQL = _LINES + f"""
@@ -45,7 +50,7 @@ ORDER BY 1, 2
 def revenue_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly profit and loss in local amounts."""
     src = SourceTables(spark, source_dir)
-    return reports.revenue_by_period(_lines(src), src.gl_accounts)
+    return reports.revenue_by_period(_lines(src, *_PNL), src.gl_accounts)
 
 
 REVENUE_BY_PERIOD_USD_SQL = REVENUE_BY_PERIOD_SQL.replace("amount_local", "amount_usd")
@@ -54,7 +59,11 @@ REVENUE_BY_PERIOD_USD_SQL = REVENUE_BY_PERIOD_SQL.replace("amount_local", "amoun
 def revenue_by_period_usd(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly profit and loss measured in US dollars."""
     src = SourceTables(spark, source_dir)
-    return reports.revenue_by_period(_lines(src), src.gl_accounts, amount="amount_usd")
+    return reports.revenue_by_period(
+        _lines(src, "gl_account", "posting_date", "debit_credit", "amount_usd"),
+        src.gl_accounts,
+        amount="amount_usd",
+    )
 
 
 REVENUE_BY_COMPANY_SQL = _LINES + """
@@ -73,7 +82,9 @@ ORDER BY revenue DESC, company_code
 def revenue_by_company(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue, expenses and exact document count per legal entity."""
     src = SourceTables(spark, source_dir)
-    return reports.revenue_by_company(_lines(src), src.company_codes, src.gl_accounts)
+    return reports.revenue_by_company(
+        _lines(src, "company_code", "gl_account", "document_number", *_MONEY), src.company_codes, src.gl_accounts
+    )
 
 
 EXPENSE_BY_CATEGORY_SQL = _LINES + """
@@ -90,7 +101,7 @@ ORDER BY amount DESC, 1, 2
 def expense_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Expense debits per account group and statement line."""
     src = SourceTables(spark, source_dir)
-    return reports.expense_by_category(_lines(src), src.gl_accounts)
+    return reports.expense_by_category(_lines(src, "gl_account", "document_number", *_MONEY), src.gl_accounts)
 
 
 COST_CENTER_SPEND_SQL = _LINES + """
@@ -107,7 +118,7 @@ ORDER BY total_spend DESC, 1
 def cost_center_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     """All debits per cost center, whatever the account."""
     src = SourceTables(spark, source_dir)
-    return reports.cost_center_spend(_lines(src), src.cost_centers)
+    return reports.cost_center_spend(_lines(src, "cost_center", "document_number", *_MONEY), src.cost_centers)
 
 
 PROFIT_CENTER_PERFORMANCE_SQL = _LINES + """
@@ -125,7 +136,9 @@ ORDER BY revenue DESC, 1
 def profit_center_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue and expenses per profit center."""
     src = SourceTables(spark, source_dir)
-    return reports.profit_center_performance(_lines(src), src.profit_centers, src.gl_accounts)
+    return reports.profit_center_performance(
+        _lines(src, "profit_center", "gl_account", *_MONEY), src.profit_centers, src.gl_accounts
+    )
 
 
 DOCUMENT_TYPE_SUMMARY_SQL = _LINES + """
@@ -142,7 +155,9 @@ ORDER BY documents DESC, 1
 def document_type_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines, exact documents and amount per document type."""
     src = SourceTables(spark, source_dir)
-    return reports.document_type_summary(_lines(src), src.document_types)
+    return reports.document_type_summary(
+        _lines(src, "doc_type", "document_number", "amount_local"), src.document_types
+    )
 
 
 MONTHLY_BALANCE_CHECK_SQL = _LINES + f"""
@@ -161,7 +176,7 @@ ORDER BY 1, 2
 def monthly_balance_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Debits against credits per fiscal month, unknown codes included."""
     src = SourceTables(spark, source_dir)
-    return reports.monthly_balance_check(_lines(src))
+    return reports.monthly_balance_check(_lines(src, "posting_date", *_MONEY))
 
 
 QUARTERLY_REVENUE_BY_SEGMENT_SQL = _LINES + f"""
@@ -179,7 +194,11 @@ ORDER BY 1, 2, 3
 def quarterly_revenue_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue per fiscal quarter and segment."""
     src = SourceTables(spark, source_dir)
-    return reports.quarterly_revenue_by_segment(_lines(src), src.profit_centers, src.gl_accounts)
+    return reports.quarterly_revenue_by_segment(
+        _lines(src, "profit_center", "gl_account", "posting_date", *_MONEY),
+        src.profit_centers,
+        src.gl_accounts,
+    )
 
 
 TRIAL_BALANCE_SQL = _LINES + """
@@ -199,7 +218,9 @@ ORDER BY 1, 2
 def trial_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Debit and credit totals and balance per legal entity and account."""
     src = SourceTables(spark, source_dir)
-    return reports.trial_balance(_lines(src), src.company_codes, src.gl_accounts)
+    return reports.trial_balance(
+        _lines(src, "company_code", "gl_account", *_MONEY), src.company_codes, src.gl_accounts
+    )
 
 
 CUMULATIVE_ACCOUNT_BALANCE_SQL = _LINES + f""",
@@ -223,7 +244,9 @@ ORDER BY 1, 2, 3
 def cumulative_account_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Month-end running balance per account."""
     src = SourceTables(spark, source_dir)
-    return reports.cumulative_account_balance(_lines(src), src.gl_accounts)
+    return reports.cumulative_account_balance(
+        _lines(src, "gl_account", "posting_date", *_MONEY), src.gl_accounts
+    )
 
 
 MONTHLY_BALANCE_BY_COMPANY_SQL = _LINES + f"""
@@ -242,7 +265,9 @@ ORDER BY 1, 2, 3
 def monthly_balance_by_company(spark: SparkSession, source_dir: str) -> DataFrame:
     """Debits against credits per legal entity and fiscal month."""
     src = SourceTables(spark, source_dir)
-    return reports.monthly_balance_by_company(_lines(src), src.company_codes)
+    return reports.monthly_balance_by_company(
+        _lines(src, "company_code", "posting_date", *_MONEY), src.company_codes
+    )
 
 
 COST_CENTER_MONTHLY_SPEND_SQL = _LINES + f"""
@@ -259,7 +284,9 @@ ORDER BY 1, 2, 3
 def cost_center_monthly_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     """All debits per cost center and fiscal month."""
     src = SourceTables(spark, source_dir)
-    return reports.cost_center_monthly_spend(_lines(src), src.cost_centers)
+    return reports.cost_center_monthly_spend(
+        _lines(src, "cost_center", "posting_date", "document_number", *_MONEY), src.cost_centers
+    )
 
 
 LARGEST_DOCUMENTS_SQL = _LINES + """,
@@ -281,7 +308,7 @@ LIMIT 20
 def largest_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The twenty documents with the largest debit totals."""
     src = SourceTables(spark, source_dir)
-    return reports.largest_documents(_lines(src))
+    return reports.largest_documents(_lines(src, "document_number", *_MONEY))
 
 
 def approx_documents_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -309,7 +336,7 @@ ORDER BY 1
 def document_balance_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents out of balance or carrying unusable lines."""
     src = SourceTables(spark, source_dir)
-    return reports.document_balance_check(_lines(src))
+    return reports.document_balance_check(_lines(src, "document_number", *_MONEY))
 
 
 DUPLICATE_JOURNAL_LINES_SQL = """
@@ -342,7 +369,7 @@ ORDER BY 1, 2
 def late_entries_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per fiscal month, lines and amount entered after the month closed."""
     src = SourceTables(spark, source_dir)
-    return reports.late_entries_by_period(_lines(src))
+    return reports.late_entries_by_period(_lines(src, "posting_date", "entered_at", "amount_local"))
 
 
 LEDGER_BALANCE_SQL = _LINES + """
@@ -357,7 +384,7 @@ FROM lines
 def ledger_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ledger-wide debits against credits."""
     src = SourceTables(spark, source_dir)
-    return reports.ledger_balance(_lines(src))
+    return reports.ledger_balance(_lines(src, *_MONEY))
 
 
 FINANCIAL_KPIS_SQL = f"""
@@ -397,7 +424,11 @@ ORDER BY 1
 def financial_kpis_by_company(spark: SparkSession, source_dir: str) -> DataFrame:
     """The headline KPIs per legal entity."""
     src = SourceTables(spark, source_dir)
-    return kpis.financial_kpis_by_company(_lines(src), src.company_codes, src.gl_accounts)
+    return kpis.financial_kpis_by_company(
+        _lines(src, "company_code", "gl_account", "posting_date", *_MONEY),
+        src.company_codes,
+        src.gl_accounts,
+    )
 
 
 MONTHLY_TREND_SQL = f"""
