@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from ledgerspark.schemas import MARGIN, MONEY, MONEY_SUM, PERCENT
 
-ZERO = F.lit(0).cast(MONEY_SUM)
+
+def zero() -> Column:
+    return F.lit(0).cast(MONEY_SUM)
 
 
 def to_cents(amount: Column) -> Column:
@@ -26,7 +28,7 @@ def total(amount: Column) -> Column:
 
 def total_where(condition: Column, amount: Column) -> Column:
     """Exact sum of the amounts where ``condition`` holds, 0.00 when there is none."""
-    return F.coalesce(F.sum(F.when(condition, amount)), ZERO).cast(MONEY_SUM)
+    return F.coalesce(F.sum(F.when(condition, amount)), zero()).cast(MONEY_SUM)
 
 
 def as_total(value: Column) -> Column:
