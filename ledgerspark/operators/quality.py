@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.ledger import ASSET, EXPENSE, LIABILITY, REVENUE, display_label
 from ledgerspark.model import MasterData
-from ledgerspark.operators.dimensions import key_problems
 
 # Statement lines whose first account the posting rules use.
 RECEIVABLES = "Receivables"
@@ -18,6 +17,29 @@ PPE = "PPE"
 CASH = "Cash"
 
 
+CODE_CHECKS = [
+    ("company_codes", "company_code"),
+    ("gl_accounts", "gl_account"),
+    ("cost_centers", "cost_center"),
+    ("profit_centers", "profit_center"),
+    ("document_types", "doc_type"),
+]
+
+
+def _stack(row: DataFrame, names: list[str]) -> DataFrame:
+    """Turns a one-row table of offending counts into one (check_name, offending) row per column."""
+    return row.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(name).alias("check_name"), F.col(name).cast("bigint").alias("offending"))
+                    for name in names
+                ]
+            )
+        )
+    )
+
+
 def validate_master_data(master: MasterData) -> DataFrame:
     """Thirteen checks, one row each: check_name, passed, offending.
 
@@ -25,19 +47,29 @@ def validate_master_data(master: MasterData) -> DataFrame:
     another row. The pool checks need at least one account of each type the
     posting rules draw from, and the first-account checks one account on each
     statement line they post to; offending is 1 when such a check fails.
+
+    The five code checks share one aggregation over the union of the codes,
+    so the whole table costs two small shuffles.
     """
-    code_checks = [
-        ("company_codes", master.company_codes, "company_code"),
-        ("gl_accounts", master.gl_accounts, "gl_account"),
-        ("cost_centers", master.cost_centers, "cost_center"),
-        ("profit_centers", master.profit_centers, "profit_center"),
-        ("document_types", master.document_types, "doc_type"),
-    ]
-    parts = [
-        key_problems(df, code).select(F.lit(name).alias("check_name"), "offending")
-        for name, df, code in code_checks
-    ]
-    accounts = master.gl_accounts
+    tables = {
+        "company_codes": master.company_codes,
+        "gl_accounts": master.gl_accounts,
+        "cost_centers": master.cost_centers,
+        "profit_centers": master.profit_centers,
+        "document_types": master.document_types,
+    }
+    codes = reduce(
+        DataFrame.unionByName,
+        [tables[name].select(F.lit(name).alias("table"), F.col(code).alias("code")) for name, code in CODE_CHECKS],
+    )
+    per_code = codes.groupBy("table", "code").agg(F.count(F.lit(1)).alias("n"))
+    bad = F.col("code").isNull() | (F.col("n") > 1)
+    offending = per_code.agg(
+        *[
+            F.coalesce(F.sum(F.when((F.col("table") == name) & bad, F.col("n"))), F.lit(0)).alias(name)
+            for name, _ in CODE_CHECKS
+        ]
+    )
     presence = [
         ("pool_revenue", F.col("account_type") == REVENUE),
         ("pool_expense", F.col("account_type") == EXPENSE),
@@ -48,26 +80,13 @@ def validate_master_data(master: MasterData) -> DataFrame:
         ("first_ppe", F.col("fs_line_item") == PPE),
         ("first_cash", F.col("fs_line_item") == CASH),
     ]
-    found = accounts.agg(
-        *[F.coalesce(F.max(cond), F.lit(False)).alias(name) for name, cond in presence]
-    )
-    stacked = found.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(name).alias("check_name"),
-                        F.when(F.col(name), 0).otherwise(1).cast("bigint").alias("offending"),
-                    )
-                    for name, _ in presence
-                ]
-            )
-        )
+    missing = master.gl_accounts.agg(
+        *[F.when(F.coalesce(F.max(cond), F.lit(False)), 0).otherwise(1).alias(name) for name, cond in presence]
     )
-    checks = reduce(DataFrame.unionByName, parts + [stacked])
-    return checks.select(
-        "check_name", (F.col("offending") == 0).alias("passed"), "offending"
+    checks = _stack(offending, [name for name, _ in CODE_CHECKS]).unionByName(
+        _stack(missing, [name for name, _ in presence])
     )
+    return checks.select("check_name", (F.col("offending") == 0).alias("passed"), "offending")
 
 
 def failed_checks(checks: DataFrame) -> list[str]:
