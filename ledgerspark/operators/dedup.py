@@ -35,3 +35,15 @@ def earliest_deliveries(documents: DataFrame, columns: list[str] | None = None)
     first = F.min(F.struct("entered_at", *keep)).alias("first")
     picked = documents.groupBy("doc_id").agg(first)
     return picked.select("doc_id", *[F.col(f"first.{c}").alias(c) for c in keep], "first.entered_at")
+
+
+def not_seen_before(batch: DataFrame, seen: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Rows of ``batch`` whose ``key`` does not occur in ``seen``.
+
+    The history in ``seen`` only grows, while a batch is usually small: the
+    history is first cut down to the batch's keys by a semi-join that
+    broadcasts the batch side when it is small, so the history is scanned
+    once and never shuffled.
+    """
+    seen_here = seen.select(key).join(batch.select(key), key, "left_semi")
+    return batch.join(seen_here, key, "left_anti")

@@ -28,7 +28,7 @@ from ledgerspark.functions.ledger import document_number
 from ledgerspark.model import Dimensions, MasterData
 from ledgerspark.operators import dimensions as dim_ops
 from ledgerspark.operators import journal, posting, quality, reports
-from ledgerspark.operators.dedup import distinct_lines, earliest_deliveries
+from ledgerspark.operators.dedup import distinct_lines, earliest_deliveries, not_seen_before
 from ledgerspark.operators.synthetic import synthesize_documents
 from ledgerspark.sources.sinks import (
     append_table,
@@ -380,16 +380,12 @@ def append_documents(
     fact_path = warehouse.path("fact_gl_posting")
     quarantine_path = warehouse.path("posting_quarantine")
     if table_exists(spark, fact_path):
-        posted = warehouse.read("fact_gl_posting", schemas.FACT_GL_POSTING)
-        numbers = posted.select("document_number").distinct()
-        batch = (
-            batch.withColumn("document_number", document_number(F.col("doc_id")))
-            .join(numbers, "document_number", "left_anti")
-            .drop("document_number")
-        )
+        posted = warehouse.read("fact_gl_posting", schemas.FACT_GL_POSTING).select("document_number")
+        numbered = batch.withColumn("document_number", document_number(F.col("doc_id")))
+        batch = not_seen_before(numbered, posted, "document_number").drop("document_number")
     if table_exists(spark, quarantine_path):
-        rejected = warehouse.read("posting_quarantine", schemas.POSTING_QUARANTINE).select("doc_id")
-        batch = batch.join(rejected.distinct(), "doc_id", "left_anti")
+        rejected = warehouse.read("posting_quarantine", schemas.POSTING_QUARANTINE)
+        batch = not_seen_before(batch, rejected)
     run = posting.PostingRun(posting.classify_documents(batch, dims, deduplicate=False))
     run.classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:

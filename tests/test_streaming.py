@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import SF0001
+from conftest import ODD, SF0001
 from ledgerspark.operators import dimensions, posting
 from ledgerspark.operators.dedup import distinct_lines
 from ledgerspark.operators import journal as journal_ops
@@ -32,7 +32,9 @@ def src(spark):
     return SourceTables(spark, SF0001)
 
 
-def test_posting_stream_equals_batch(spark, src, tmp_path):
+@pytest.mark.parametrize("folder", [SF0001, ODD], ids=["sf0.001", "odd"])
+def test_posting_stream_equals_batch(spark, folder, tmp_path):
+    src = SourceTables(spark, folder)
     landing, warehouse, checkpoint = (str(tmp_path / p) for p in ["landing", "warehouse", "checkpoint"])
     master = src.master()
 
