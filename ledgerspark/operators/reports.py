@@ -413,3 +413,30 @@ def ledger_balance(lines: DataFrame) -> DataFrame:
     return totals.withColumn(
         "balanced", F.abs(F.col("debits") - F.col("credits")) < F.lit(0.01).cast("decimal(3,2)")
     )
+
+
+def currency_summary(lines: DataFrame, company_codes: DataFrame) -> DataFrame:
+    """Per company currency: entities, lines, exact documents, both amount totals and their ratio.
+
+    usd_per_local divides the USD total by the local total over lines that
+    carry both amounts, rounded half up to four places; NULL when that local
+    total is 0. A currency whose ratio drifts from the expected rate points
+    at a conversion problem in the feed.
+    """
+    both = F.col("amount_local").isNotNull() & F.col("amount_usd").isNotNull()
+    local_both = F.sum(F.when(both, F.col("amount_local")))
+    usd_both = F.sum(F.when(both, F.col("amount_usd")))
+    ratio = F.round(usd_both / local_both, 4).cast("decimal(12,4)")
+    return (
+        lines.join(company_codes.select("company_code", "currency"), "company_code")
+        .groupBy("currency")
+        .agg(
+            F.count_distinct("company_code").alias("companies"),
+            F.count(F.lit(1)).alias("lines"),
+            _documents(),
+            total(F.col("amount_local")).alias("amount_local"),
+            total(F.col("amount_usd")).alias("amount_usd"),
+            F.when(local_both != 0, ratio).alias("usd_per_local"),
+        )
+        .orderBy("currency")
+    )

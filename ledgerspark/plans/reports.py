@@ -469,3 +469,34 @@ ORDER BY amount DESC, 1
 def expense_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each statement line's share of total expenses."""
     return kpis.expense_share(expense_by_category(spark, source_dir))
+
+
+CURRENCY_SUMMARY_SQL = _LINES + """,
+per_currency AS (
+    SELECT c.currency,
+           COUNT(DISTINCT l.company_code) AS companies,
+           COUNT(*) AS lines,
+           COUNT(DISTINCT l.document_number) AS documents,
+           SUM(l.amount_local) AS amount_local,
+           SUM(l.amount_usd) AS amount_usd,
+           SUM(CASE WHEN l.amount_local IS NOT NULL AND l.amount_usd IS NOT NULL THEN l.amount_local END) AS local_both,
+           SUM(CASE WHEN l.amount_local IS NOT NULL AND l.amount_usd IS NOT NULL THEN l.amount_usd END) AS usd_both
+    FROM lines l JOIN company_codes c ON l.company_code = c.company_code
+    GROUP BY 1
+)
+SELECT currency, companies, lines, documents,
+       CAST(amount_local AS DECIMAL(28,2)) AS amount_local,
+       CAST(amount_usd AS DECIMAL(28,2)) AS amount_usd,
+       CAST(CASE WHEN local_both <> 0
+                 THEN round(CAST(usd_both AS DECIMAL(38,10)) / CAST(local_both AS DECIMAL(38,10)), 4) END
+            AS DECIMAL(12,4)) AS usd_per_local
+FROM per_currency
+ORDER BY 1
+"""
+
+
+def currency_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per company currency: entities, lines, documents, local and USD totals, implied rate."""
+    src = SourceTables(spark, source_dir)
+    lines = _lines(src, "company_code", "document_number", "amount_local", "amount_usd")
+    return reports.currency_summary(lines, src.company_codes)

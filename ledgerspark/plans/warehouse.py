@@ -186,6 +186,18 @@ def posted_revenue_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.revenue_by_period(lines, dims.gl_account, dims.calendar)
 
 
+def posted_trial_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trial balance of the postings of every document, per legal entity and account.
+
+    Every posted document balances, so each entity's balances add up to 0.00.
+    """
+    src = SourceTables(spark, source_dir)
+    dims = _dimensions(spark, src)
+    fact = posting.post_documents(src.posting_documents, dims).fact
+    lines = posting.with_codes(fact, dims)
+    return reports.trial_balance(lines, dims.company_code, dims.gl_account)
+
+
 def redelivered_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents delivered more than once, with their first and last arrival."""
     documents = SourceTables(spark, source_dir).posting_documents

@@ -37,6 +37,7 @@ CASES = [
     ("monthly_trend", jobs.monthly_trend, jobs.MONTHLY_TREND_SQL),
     ("entity_revenue_ranking", jobs.entity_revenue_ranking, jobs.ENTITY_REVENUE_RANKING_SQL),
     ("expense_share", jobs.expense_share, jobs.EXPENSE_SHARE_SQL),
+    ("currency_summary", jobs.currency_summary, jobs.CURRENCY_SUMMARY_SQL),
 ]
 
 

@@ -175,3 +175,10 @@ def test_post_documents_job_writes_the_fact_and_quarantine(spark, scratch):
 def test_posted_balance_is_balanced(spark):
     row = jobs.posted_ledger_balance(spark, SF0001).first()
     assert row["balanced"] and row["debits"] == row["credits"]
+
+
+def test_posted_trial_balance_nets_to_zero_per_company(spark):
+    balances = jobs.posted_trial_balance(spark, SF0001)
+    per_company = balances.groupBy("company_code").agg(F.sum("balance").alias("net"))
+    assert per_company.where(F.col("net") != 0).count() == 0
+    assert balances.count() > 0
