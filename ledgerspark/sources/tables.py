@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ledgerspark.model import MasterData
 from ledgerspark.schemas import SOURCE_SCHEMAS
 
 
@@ -78,9 +79,7 @@ class SourceTables:
     def journal_lines(self) -> DataFrame:
         return self.read("journal_lines")
 
-    def master(self):
-        from ledgerspark.model import MasterData
-
+    def master(self) -> MasterData:
         return MasterData(
             company_codes=self.company_codes,
             gl_accounts=self.gl_accounts,
