@@ -16,7 +16,10 @@ Conventions shared by all reports:
   document can span groups, so counts of two rows need not add up.
 - Reports on a fiscal month keep only dates inside the calendar, a filter
   that reaches the Parquet scan.
-- Sorts end with the group columns, so the order is total.
+- Reports shown as ranked lists sort by their measure and then the group
+  columns, so the order is total. Reports whose size grows with the ledger
+  (per document, per account and month, per entity and account) are left
+  unsorted: a global sort would be one more full shuffle; sort on display.
 
 Two revenue definitions coexist on purpose. The monthly profit and loss
 (``revenue_by_period``) counts every credit on a revenue or expense account
@@ -224,7 +227,6 @@ def trial_balance(lines: DataFrame, company_codes: DataFrame, gl_accounts: DataF
             credits.alias("credit_total"),
             as_total(debits - credits).alias("balance"),
         )
-        .orderBy("company_code", "gl_account")
     )
 
 
@@ -251,9 +253,7 @@ def cumulative_account_balance(
         .orderBy("fiscal_year", "calendar_month")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return monthly.withColumn(
-        "closing_balance", as_total(F.sum("period_net").over(to_date))
-    ).orderBy("gl_account", "fiscal_year", "calendar_month")
+    return monthly.withColumn("closing_balance", as_total(F.sum("period_net").over(to_date)))
 
 
 def monthly_balance_by_company(
@@ -272,7 +272,6 @@ def monthly_balance_by_company(
             credits.alias("total_credits"),
             as_total(debits - credits).alias("variance"),
         )
-        .orderBy("company_code", "fiscal_year", "calendar_month")
     )
 
 
@@ -285,7 +284,6 @@ def cost_center_monthly_spend(
         in_calendar(joined, calendar)
         .groupBy("cost_center", "fiscal_year", "calendar_month")
         .agg(total(F.col("amount_local")).alias("total_spend"), _documents())
-        .orderBy("cost_center", "fiscal_year", "calendar_month")
     )
 
 
@@ -353,16 +351,12 @@ def document_balance_check(lines: DataFrame) -> DataFrame:
         credits.alias("credits"),
         F.max(unusable).alias("unusable"),
     )
-    return (
-        per_document.where((F.col("debits") != F.col("credits")) | F.col("unusable"))
-        .select(
-            "document_number",
-            "lines",
-            "debits",
-            "credits",
-            as_total(F.col("debits") - F.col("credits")).alias("difference"),
-        )
-        .orderBy("document_number")
+    return per_document.where((F.col("debits") != F.col("credits")) | F.col("unusable")).select(
+        "document_number",
+        "lines",
+        "debits",
+        "credits",
+        as_total(F.col("debits") - F.col("credits")).alias("difference"),
     )
 
 
@@ -375,7 +369,6 @@ def duplicate_journal_lines(journal: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("deliveries"),
         )
         .where(F.col("deliveries") >= 2)
-        .orderBy("line_id")
     )
 
 

@@ -209,7 +209,6 @@ def redelivered_documents(spark: SparkSession, source_dir: str) -> DataFrame:
             F.max("entered_at").alias("last_entered_at"),
         )
         .where(F.col("deliveries") >= 2)
-        .orderBy("doc_id")
     )
 
 
