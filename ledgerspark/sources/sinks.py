@@ -23,9 +23,19 @@ def normalize_nulls(df: DataFrame) -> DataFrame:
     )
 
 
+def _balanced(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
+    """Groups rows by their output partition before a partitioned write.
+
+    The rebalance hint lets adaptive execution split a large partition (a busy
+    month) over several tasks and merge small ones, so each output partition
+    gets a few well-sized files instead of one file per task.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replaces the whole table at ``path``."""
-    writer = normalize_nulls(df).write.mode("overwrite")
+    writer = _balanced(normalize_nulls(df), partition_by).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -34,7 +44,7 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replaces only the partitions present in ``df``; other partitions stay untouched."""
     (
-        normalize_nulls(df)
+        _balanced(normalize_nulls(df), partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
@@ -45,7 +55,9 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
     """Appends ``df`` and returns the number of rows written, counted during the write."""
     observed = Observation(f"append-{uuid.uuid4().hex}")
-    counted = normalize_nulls(df).observe(observed, F.count(F.lit(1)).alias("rows"))
+    counted = _balanced(normalize_nulls(df), partition_by).observe(
+        observed, F.count(F.lit(1)).alias("rows")
+    )
     writer = counted.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
