@@ -73,6 +73,13 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    """Creates the folder at ``path`` if it is missing."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hadoop_path)
+
+
 def read_written(
     spark: SparkSession, path: str, schema: StructType
 ) -> DataFrame:

@@ -1,6 +1,8 @@
 """Keeping the monthly debit-credit reconciliation current as lines stream in.
 
-Each line_id counts once, whenever its first copy arrives. Late lines,
+Each line_id counts once, whenever its first copy arrives. As for the
+journal load, a first query drops copies within each micro-batch
+map-side, and the reconciliation runs on its output. Late lines,
 even months after their posting date, still update their month: there is
 no watermark, and the aggregation state holds one row per fiscal month, so
 it stays bounded by the calendar. Every trigger rewrites the whole
@@ -20,7 +22,7 @@ from ledgerspark.functions.ledger import is_credit, is_debit
 from ledgerspark.functions.money import as_total, total_where
 from ledgerspark.operators.reports import in_calendar
 from ledgerspark.sources.sinks import replace_table
-from ledgerspark.streaming.common import read_landing
+from ledgerspark.streaming.common import StreamChain, read_landing, start_collapse
 
 BALANCE_COLUMNS = [
     "fiscal_year",
@@ -40,37 +42,51 @@ def start_balance_stream(
     calendar: FiscalCalendar | None = None,
     files_per_batch: int | None = None,
     available_now: bool = True,
-) -> StreamingQuery:
+) -> StreamChain:
     """Starts maintaining the monthly reconciliation of the lines landing in ``landing_dir``."""
     calendar = calendar or FiscalCalendar()
-    arrivals = read_landing(spark, landing_dir, schemas.JOURNAL_LINES, files_per_batch)
-    lines = arrivals.select("line_id", "posting_date", "debit_credit", "amount_local").dropDuplicates(
-        ["line_id"]
+    root = checkpoint_dir.rstrip("/")
+    collapsed = f"{root}/arrivals"
+    collapse = start_collapse(
+        spark, landing_dir, collapsed, f"{root}/collapse", schemas.JOURNAL_LINES,
+        files_per_batch, available_now,
     )
-    value = F.col("amount_local")
-    side = F.col("debit_credit")
-    debits = total_where(is_debit(side), value)
-    credits = total_where(is_credit(side), value)
-    monthly = (
-        in_calendar(lines, calendar)
-        .groupBy("fiscal_year", "calendar_month", "month_name")
-        .agg(
-            debits.alias("total_debits"),
-            credits.alias("total_credits"),
-            as_total(debits - credits).alias("variance"),
+
+    def totals() -> DataFrame:
+        arrivals = read_landing(spark, collapsed, schemas.JOURNAL_LINES)
+        lines = arrivals.select("line_id", "posting_date", "debit_credit", "amount_local").dropDuplicates(
+            ["line_id"]
+        )
+        value = F.col("amount_local")
+        side = F.col("debit_credit")
+        debits = total_where(is_debit(side), value)
+        credits = total_where(is_credit(side), value)
+        return (
+            in_calendar(lines, calendar)
+            .groupBy("fiscal_year", "calendar_month", "month_name")
+            .agg(
+                debits.alias("total_debits"),
+                credits.alias("total_credits"),
+                as_total(debits - credits).alias("variance"),
+            )
         )
-    )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         replace_table(batch.select(BALANCE_COLUMNS), output_dir)
 
-    writer = (
-        monthly.writeStream.outputMode("complete")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint_dir)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    def start_totals() -> StreamingQuery:
+        writer = (
+            totals().writeStream.outputMode("complete")
+            .foreachBatch(publish)
+            .option("checkpointLocation", f"{root}/totals")
+        )
+        writer = writer.trigger(availableNow=True) if available_now else writer
+        return writer.start()
+
+    chain = StreamChain(collapse, start_totals)
+    if not available_now:
+        chain.start_load()
+    return chain
 
 
 def current_balance(spark: SparkSession, output_dir: str) -> DataFrame:

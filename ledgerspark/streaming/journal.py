@@ -1,7 +1,11 @@
 """Loading ledger lines continuously as they arrive.
 
 A line_id is loaded or quarantined once, on its first arrival; a copy that
-arrives later is dropped by the stream's deduplication state. Lines that
+arrives later is dropped by the stream's deduplication state. The load is a
+chain of two queries: the first drops copies within each micro-batch with a
+map-side-combined distinct, so a line delivered a great many times cannot
+crowd one task; the second deduplicates by line_id across batches and
+loads. Lines that
 arrive days or weeks after the rest of their document, or months after
 their posting date, still load, because lines load independently and no
 watermark drops late rows.
@@ -16,7 +20,13 @@ from ledgerspark import schemas
 from ledgerspark.model import MasterData
 from ledgerspark.operators import dimensions as dim_ops
 from ledgerspark.operators import journal, quality
-from ledgerspark.streaming.common import read_batches, read_landing, write_batch
+from ledgerspark.streaming.common import (
+    StreamChain,
+    read_batches,
+    read_landing,
+    start_collapse,
+    write_batch,
+)
 
 
 def start_journal_stream(
@@ -27,8 +37,12 @@ def start_journal_stream(
     checkpoint_dir: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
-) -> StreamingQuery:
-    """Starts loading the lines landing in ``landing_dir`` into ``fact_journal_line``."""
+) -> StreamChain:
+    """Starts loading the lines landing in ``landing_dir`` into ``fact_journal_line``.
+
+    The collapsed arrivals and both queries' progress live under
+    ``checkpoint_dir``.
+    """
     failed = quality.failed_checks(quality.validate_master_data(master))
     if failed:
         raise dim_ops.MasterDataError("master data failed checks: " + ", ".join(failed))
@@ -44,13 +58,25 @@ def start_journal_stream(
         finally:
             classified.unpersist()
 
-    arrivals = read_landing(spark, landing_dir, schemas.JOURNAL_LINES, files_per_batch)
-    first_arrivals = arrivals.dropDuplicates(["line_id"])
-    writer = first_arrivals.writeStream.foreachBatch(load_batch).option(
-        "checkpointLocation", checkpoint_dir
+    root = checkpoint_dir.rstrip("/")
+    collapsed = f"{root}/arrivals"
+    collapse = start_collapse(
+        spark, landing_dir, collapsed, f"{root}/collapse", schemas.JOURNAL_LINES,
+        files_per_batch, available_now,
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+
+    def start_load() -> StreamingQuery:
+        first_arrivals = read_landing(spark, collapsed, schemas.JOURNAL_LINES).dropDuplicates(["line_id"])
+        writer = first_arrivals.writeStream.foreachBatch(load_batch).option(
+            "checkpointLocation", f"{root}/load"
+        )
+        writer = writer.trigger(availableNow=True) if available_now else writer
+        return writer.start()
+
+    chain = StreamChain(collapse, start_load)
+    if not available_now:
+        chain.start_load()
+    return chain
 
 
 def loaded_fact(spark: SparkSession, warehouse_dir: str) -> DataFrame:

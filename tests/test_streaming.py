@@ -69,3 +69,18 @@ def test_balance_stream_equals_batch(spark, src, tmp_path):
 
     feed(spark, src.journal_lines, landing, run)
     assert rows(current_balance(spark, output)) == rows(monthly_balance_check(distinct_lines(src.journal_lines)))
+
+
+def test_a_line_delivered_thousands_of_times_loads_once(spark, tmp_path):
+    from ledger_rows import journal, master
+
+    landing, warehouse, checkpoint = (str(tmp_path / p) for p in ["landing", "warehouse", "checkpoint"])
+    hot = [dict(line_id=1, gl_account="400000", debit_credit="C", amount_local=10)] * 3000
+    rest = [dict(line_id=i, gl_account="600000", amount_local=i) for i in range(2, 40)]
+    journal(spark, hot + rest).repartition(4).write.parquet(landing)
+    start_journal_stream(spark, landing, master(spark), warehouse, checkpoint).awaitTermination()
+    journal(spark, hot[:500]).write.mode("append").parquet(landing)
+    start_journal_stream(spark, landing, master(spark), warehouse, checkpoint).awaitTermination()
+    loaded = loaded_fact(spark, warehouse)
+    assert loaded.count() == 39
+    assert loaded.where(F.col("line_id") == 1).count() == 1
