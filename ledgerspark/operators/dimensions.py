@@ -6,10 +6,11 @@ same order), so keys run 1..n without gaps and adding a member renumbers
 the members after it. The fact is reloaded with the dimensions, so
 renumbering is safe.
 
-Master tables are bounded lists (companies, accounts, centers, document
-types), so numbering them with one ordered window is cheap; the key check
-refuses a table above ``MAX_DIMENSION_ROWS`` rather than pull an unbounded
-table into one task.
+Numbering is distributed: the table is range-partitioned by code, each
+range counts its rows, the counts become offsets (a running sum over one
+row per range), and a row's key is its range's offset plus its rank within
+the range. No task ever holds more than one range, however large the
+master table grows.
 """
 
 from __future__ import annotations
@@ -24,9 +25,6 @@ from ledgerspark import schemas
 from ledgerspark.functions.calendar import FiscalCalendar, fiscal_period, month_name
 from ledgerspark.model import Dimensions, MasterData
 
-MAX_DIMENSION_ROWS = 5_000_000
-
-
 class MasterDataError(ValueError):
     """Master data that cannot be loaded: a NULL or repeated code, or a missing account."""
 
@@ -57,21 +55,37 @@ def key_problems(master: DataFrame, code: str) -> DataFrame:
 
 
 def check_natural_key(master: DataFrame, spec: DimensionSpec) -> None:
-    """Raises MasterDataError unless the code is non-NULL and unique and the table is bounded."""
+    """Raises MasterDataError unless the code is non-NULL and unique."""
     found = key_problems(master, spec.code).first()
     if found["offending"]:
         raise MasterDataError(
             f"{spec.table}: {found['offending']} rows have a NULL or repeated {spec.code}"
         )
-    if found["rows"] > MAX_DIMENSION_ROWS:
-        raise MasterDataError(f"{spec.table}: {found['rows']} rows exceed {MAX_DIMENSION_ROWS}")
+
+
+def ordinal_keys(df: DataFrame, code: str, key: str) -> DataFrame:
+    """Adds ``key``: the 1-based position of each row's unique ``code`` in ascending order.
+
+    The rows are range-partitioned by code; ``range`` numbers the ranges in
+    code order. Offsets are a running sum over the per-range counts, one row
+    per range, and each row adds its rank inside its own range.
+    """
+    ranges = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ranged = df.repartitionByRange(ranges, F.col(code)).withColumn("range", F.spark_partition_id())
+    counts = ranged.groupBy("range").agg(F.count(F.lit(1)).alias("n"))
+    before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+    within = Window.partitionBy("range").orderBy(F.col(code).asc())
+    ranked = ranged.withColumn("rank", F.row_number().over(within))
+    keyed = ranked.join(F.broadcast(offsets), "range")
+    return keyed.withColumn(key, (F.col("offset") + F.col("rank")).cast("bigint")).drop(
+        "range", "offset", "rank"
+    )
 
 
 def with_surrogate_key(master: DataFrame, spec: DimensionSpec) -> DataFrame:
     """The master rows unchanged, led by their 1-based key in code order."""
-    order = Window.orderBy(F.col(spec.code).asc())
-    keyed = master.withColumn(spec.key, F.row_number().over(order).cast("bigint"))
-    return keyed.select([f.name for f in spec.schema.fields])
+    return ordinal_keys(master, spec.code, spec.key).select([f.name for f in spec.schema.fields])
 
 
 def conform_dimension(master: DataFrame, spec: DimensionSpec, validate: bool = True) -> DataFrame:
