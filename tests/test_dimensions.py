@@ -59,3 +59,18 @@ def test_build_dimensions_from_master(spark):
         "dim_company_code", "dim_gl_account", "dim_cost_center",
         "dim_profit_center", "dim_fiscal_period", "dim_document_type",
     }
+
+
+def test_numbering_matches_code_point_order_across_partitions(spark):
+    import random
+    import string
+
+    from ledgerspark.operators.dimensions import ordinal_keys
+
+    rng = random.Random(3)
+    alphabet = string.ascii_letters + string.digits + "éÉ ß"
+    codes = sorted({"".join(rng.choices(alphabet, k=rng.randint(1, 6))) for _ in range(5000)})
+    df = spark.createDataFrame([(c,) for c in codes], "code string").repartition(11)
+    got = {r["code"]: r["k"] for r in ordinal_keys(df, "code", "k").collect()}
+    expected = {c: i + 1 for i, c in enumerate(sorted(codes, key=lambda c: c.encode("utf-8")))}
+    assert got == expected
