@@ -34,6 +34,11 @@ def display_label(name: Column) -> Column:
     return F.initcap(F.regexp_replace(name, "_", " "))
 
 
+def warehouse_label(name: Column) -> Column:
+    """'dim_company_code' -> 'Company Code', 'fact_gl_posting' -> 'Gl Posting'."""
+    return display_label(F.regexp_replace(name, "^(dim_|fact_)", ""))
+
+
 def year_month_label(year: Column, month: Column) -> Column:
     """'2024-03' from the year text and the month number."""
     return F.format_string("%s-%02d", year, month)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark import schemas
 from ledgerspark.functions.calendar import FiscalCalendar
-from ledgerspark.functions.ledger import document_number
+from ledgerspark.functions.ledger import document_number, warehouse_label
 from ledgerspark.model import Dimensions, MasterData
 from ledgerspark.operators import dimensions as dim_ops
 from ledgerspark.operators import journal, posting, quality, reports
@@ -370,6 +370,17 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str |
     return stats.select("table", "row_count")
 
 
+def warehouse_table_stats(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Refreshes the warehouse, then row counts of its seven tables with display labels.
+
+    The label drops the dim_ or fact_ prefix: 'Company Code', 'Gl Posting'.
+    """
+    stats = refresh_warehouse(spark, source_dir, warehouse_dir)
+    return stats.withColumn("label", warehouse_label(F.col("table")))
+
+
 def append_documents(
     spark: SparkSession,
     documents: DataFrame,

@@ -96,3 +96,11 @@ def test_run_query_binds_parameters_and_lower_cases(spark):
     )
     assert custom.columns == ["n"] and custom.first()["n"] > 0
     assert df.where(F.col("lines") <= 0).count() == 0
+
+
+def test_warehouse_table_stats_labels(spark, scratch):
+    stats = {r["table"]: (r["row_count"], r["label"]) for r in jobs.warehouse_table_stats(spark, SF0001, scratch).collect()}
+    assert stats["dim_company_code"][1] == "Company Code"
+    assert stats["fact_gl_posting"][1] == "Gl Posting"
+    assert stats["dim_fiscal_period"] == (48, "Fiscal Period")
+    assert len(stats) == 7
