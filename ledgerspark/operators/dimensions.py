@@ -66,11 +66,12 @@ def check_natural_key(master: DataFrame, spec: DimensionSpec) -> None:
 def ordinal_keys(df: DataFrame, code: str, key: str) -> DataFrame:
     """Adds ``key``: the 1-based position of each row's unique ``code`` in ascending order.
 
-    The rows are range-partitioned by code; ``range`` numbers the ranges in
-    code order. Offsets are a running sum over the per-range counts, one row
+    The rows are range-partitioned by code into as many ranges as the input
+    has partitions, which grows with the table's size; ``range`` numbers the
+    ranges in code order. Offsets are a running sum over the per-range counts, one row
     per range, and each row adds its rank inside its own range.
     """
-    ranges = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ranges = max(1, df.rdd.getNumPartitions())
     ranged = df.repartitionByRange(ranges, F.col(code)).withColumn("range", F.spark_partition_id())
     counts = ranged.groupBy("range").agg(F.count(F.lit(1)).alias("n"))
     before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
