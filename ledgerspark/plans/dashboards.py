@@ -9,9 +9,11 @@ A page is one long table with a row per figure it shows:
 - ``metric`` and ``value``: the measure and its exact value;
 - ``display``: the value as the page prints it, e.g. ``€1,234``.
 
-Each page is one lazy query, so the figures it shares (the journal lines
-deduplicated once, the monthly P&L feeding both the KPIs and the trend)
-are planned together and Spark reuses their shuffles.
+A page's widgets share one set of distinct journal lines. Each widget
+pushes its own filters below the deduplication, so Spark would plan (and
+shuffle) it once per widget; instead the page writes the distinct lines
+once as a Parquet table in the session's shared checkpoint folder, which
+also cuts the lineage, and every widget scans that table.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from ledgerspark.functions.ledger import year_month_label
 from ledgerspark.operators import kpis, quality, reports
 from ledgerspark.operators.dedup import distinct_lines
 from ledgerspark.schemas import MONEY_SUM
-from ledgerspark.sources.sinks import table_exists
+from ledgerspark.sources.sinks import shared_folder, table_exists
 from ledgerspark.sources.sql import run_query as run_sql
 from ledgerspark.sources.tables import SourceTables, table_path
 
@@ -107,6 +109,14 @@ def _page(spark: SparkSession, src: SourceTables, sections) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).orderBy("section", "position", "metric")
 
 
+def _shared_lines(spark: SparkSession, src: SourceTables, columns: list[str]) -> DataFrame:
+    """The page's distinct journal lines, written once as a table in the shared folder."""
+    path = shared_folder(spark, "page-lines")
+    lines = distinct_lines(src.journal_lines, columns)
+    lines.write.parquet(path)
+    return spark.read.schema(lines.schema).parquet(path)
+
+
 def _stats_section(src: SourceTables, tables: list[str]) -> DataFrame:
     stats = quality.table_stats({name: src.read(name) for name in tables})
     return _section(
@@ -118,9 +128,9 @@ def _stats_section(src: SourceTables, tables: list[str]) -> DataFrame:
 def overview_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
     """The financial overview: gate, KPIs, monthly trend, entity revenue, expenses, statistics."""
     src = SourceTables(spark, source_dir)
-    lines = distinct_lines(src.journal_lines, OVERVIEW_COLUMNS)
 
     def sections() -> list[DataFrame]:
+        lines = _shared_lines(spark, src, OVERVIEW_COLUMNS)
         pnl = reports.revenue_by_period(lines, src.gl_accounts)
         headline = kpis.financial_kpis(pnl)
         trend = kpis.monthly_trend(pnl)
@@ -161,9 +171,9 @@ def overview_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
 def segment_analysis_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
     """The segment page: profit-center P&L, quarterly segment revenue, cost-center spend."""
     src = SourceTables(spark, source_dir)
-    lines = distinct_lines(src.journal_lines, SEGMENT_COLUMNS)
 
     def sections() -> list[DataFrame]:
+        lines = _shared_lines(spark, src, SEGMENT_COLUMNS)
         centers = reports.profit_center_performance(lines, src.profit_centers, src.gl_accounts)
         quarters = reports.quarterly_revenue_by_segment(lines, src.profit_centers, src.gl_accounts)
         spend = reports.cost_center_spend(lines, src.cost_centers)
@@ -193,9 +203,9 @@ def segment_analysis_dashboard(spark: SparkSession, source_dir: str) -> DataFram
 def data_quality_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
     """The data-quality page: balance checks, document-type distribution, table statistics."""
     src = SourceTables(spark, source_dir)
-    lines = distinct_lines(src.journal_lines, QUALITY_COLUMNS)
 
     def sections() -> list[DataFrame]:
+        lines = _shared_lines(spark, src, QUALITY_COLUMNS)
         balance = reports.ledger_balance(lines)
         months = reports.monthly_balance_check(lines)
         types = reports.document_type_summary(lines, src.document_types)

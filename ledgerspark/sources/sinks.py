@@ -88,13 +88,12 @@ def read_written(
     return df.select([f.name for f in schema.fields])
 
 
-def shared_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for ``name`` under the session's shared checkpoint folder.
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    The folder comes from the session's checkpoint directory
-    (``spark.checkpoint.dir``), which a cluster points at storage that every
-    executor can reach. Only a local-mode session without one, where driver
-    and executors share a machine, gets a new local temporary folder.
+    A cluster points it at storage that every executor can reach. Only a
+    local-mode session without one, where driver and executors share a
+    machine, gets a new local temporary folder.
     """
     context = spark.sparkContext
     base = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
@@ -105,4 +104,11 @@ def shared_folder(spark: SparkSession, name: str) -> str:
             )
         context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerspark-"))
         base = context.getCheckpointDir()
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    elif not context.getCheckpointDir():
+        context.setCheckpointDir(base)
+    return base.rstrip("/")
+
+
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for ``name`` under the session's shared checkpoint folder."""
+    return f"{checkpoint_folder(spark)}/{name}-{uuid.uuid4().hex}"
