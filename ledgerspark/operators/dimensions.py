@@ -68,10 +68,13 @@ def ordinal_keys(df: DataFrame, code: str, key: str) -> DataFrame:
 
     The rows are range-partitioned by code into as many ranges as the input
     has partitions, which grows with the table's size; ``range`` numbers the
-    ranges in code order. Offsets are a running sum over the per-range counts, one row
+    ranges in code order. An input read as a single partition is already one
+    task, so it is ranked in place. Offsets are a running sum over the per-range counts, one row
     per range, and each row adds its rank inside its own range.
     """
-    ranges = max(1, df.rdd.getNumPartitions())
+    ranges = df.rdd.getNumPartitions()
+    if ranges <= 1:
+        return df.withColumn(key, F.row_number().over(Window.orderBy(F.col(code).asc())).cast("bigint"))
     ranged = df.repartitionByRange(ranges, F.col(code)).withColumn("range", F.spark_partition_id())
     counts = ranged.groupBy("range").agg(F.count(F.lit(1)).alias("n"))
     before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
