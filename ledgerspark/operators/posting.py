@@ -32,7 +32,7 @@ other    any Expense or Asset account   any Revenue or Liability account
 ======== ============================== ==============================
 
 "Lowest" is the lowest key, which is the lowest account code. "Any" is a
-member of the pool, sorted by key, drawn by a hash of the seed and the
+member of the pool, numbered by key, drawn by a hash of the seed and the
 document id, so a document always gets the same account. Credit notes and
 reversals take their category's rule and are not reversed.
 
@@ -45,8 +45,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from decimal import Decimal
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark import schemas
@@ -81,72 +82,75 @@ MISSING_RATE = "missing_rate"
 POSTED = "posted"
 
 
-def account_rules(gl_account_dim: DataFrame) -> DataFrame:
-    """One row per rule (AR, AP, Asset, other): its debit and credit account pools.
+POOL_COLUMNS = ["rule", "side", "position", "gl_account_key"]
 
-    The chart of accounts is master data, so the pools are small arrays built
-    by one aggregation; the result is four rows.
+
+def account_pools(gl_account_dim: DataFrame) -> DataFrame:
+    """The accounts each rule may post to: rule, side, position (0-based, by key), gl_account_key.
+
+    "Any" pools hold every account of their types; "lowest" pools hold the
+    single lowest-keyed account of a statement line. A document draws a
+    position below its pool's size and joins this table on (rule, side,
+    position), so no pool is ever gathered into an array; the numbering is a
+    window per pool over the chart of accounts.
     """
     kind = F.col("account_type")
-    line = F.col("fs_line_item")
     key = F.col("gl_account_key")
 
-    def pool(condition: Column) -> Column:
-        return F.array_sort(F.collect_list(F.when(condition, key)))
-
-    def lowest(condition: Column) -> Column:
-        return F.array(F.min(F.when(condition, key)))
-
-    pools = gl_account_dim.agg(
-        pool(kind == REVENUE).alias("revenue"),
-        pool(kind == EXPENSE).alias("expense"),
-        pool(kind == ASSET).alias("asset"),
-        pool(kind == LIABILITY).alias("liability"),
-        lowest(line == RECEIVABLES).alias("receivables"),
-        lowest(line == PAYABLES).alias("payables"),
-        lowest(line == PPE).alias("ppe"),
-        lowest(line == CASH).alias("cash"),
-    )
-
-    def rule(name: str, debit: Column, credit: Column) -> Column:
-        return F.struct(
-            F.lit(name).alias("rule"), debit.alias("debit_pool"), credit.alias("credit_pool")
-        )
+    def member(rule: str, side: str, condition: Column) -> Column:
+        return F.when(condition, F.struct(F.lit(rule).alias("rule"), F.lit(side).alias("side")))
 
-    return pools.select(
-        F.inline(
-            F.array(
-                rule("AR", F.col("receivables"), F.col("revenue")),
-                rule("AP", F.col("expense"), F.col("payables")),
-                rule("Asset", F.col("ppe"), F.col("cash")),
-                rule(
-                    FALLBACK_RULE,
-                    F.array_sort(F.concat("expense", "asset")),
-                    F.array_sort(F.concat("revenue", "liability")),
-                ),
-            )
-        )
+    memberships = F.array(
+        member("AR", CREDIT, kind == REVENUE),
+        member("AP", DEBIT, kind == EXPENSE),
+        member(FALLBACK_RULE, DEBIT, kind.isin(EXPENSE, ASSET)),
+        member(FALLBACK_RULE, CREDIT, kind.isin(REVENUE, LIABILITY)),
+    )
+    any_of = (
+        gl_account_dim.select(key, F.explode(memberships).alias("pool"))
+        .where(F.col("pool").isNotNull())
+        .select("pool.rule", "pool.side", "gl_account_key")
     )
+    lowest = [
+        gl_account_dim.where(F.col("fs_line_item") == line)
+        .agg(F.min(key).alias("gl_account_key"))
+        .where(F.col("gl_account_key").isNotNull())
+        .select(F.lit(rule).alias("rule"), F.lit(side).alias("side"), "gl_account_key")
+        for rule, side, line in [
+            ("AR", DEBIT, RECEIVABLES),
+            ("AP", CREDIT, PAYABLES),
+            ("Asset", DEBIT, PPE),
+            ("Asset", CREDIT, CASH),
+        ]
+    ]
+    members = reduce(DataFrame.unionByName, [any_of] + lowest)
+    in_pool = Window.partitionBy("rule", "side").orderBy("gl_account_key")
+    return members.withColumn("position", F.row_number().over(in_pool) - 1).select(POOL_COLUMNS)
 
 
-def document_type_rules(document_type_dim: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each document type with the account pools of its category's rule."""
+def document_type_rules(document_type_dim: DataFrame, pools: DataFrame) -> DataFrame:
+    """Each document type with its category's rule and the sizes of its debit and credit pools."""
     category = F.col("category")
     rule = F.when(category.isin("AR", "AP", "Asset"), category).otherwise(F.lit(FALLBACK_RULE))
     types = document_type_dim.select("doc_type", "doc_type_key", rule.alias("rule"))
-    return types.join(rules, "rule", "left").drop("rule")
+    sizes = pools.groupBy("rule").agg(
+        F.count(F.when(F.col("side") == DEBIT, F.lit(1))).alias("debit_pool_size"),
+        F.count(F.when(F.col("side") == CREDIT, F.lit(1))).alias("credit_pool_size"),
+    )
+    return types.join(sizes, "rule", "left")
 
 
 def classify_documents(
-    documents: DataFrame, dims: Dimensions, deduplicate: bool = True
+    documents: DataFrame, dims: Dimensions, deduplicate: bool = True, pools: DataFrame | None = None
 ) -> DataFrame:
-    """Documents with their keys, rates, account pools and quarantine reason (NULL if valid)."""
+    """Documents with their keys, rates, posting rule and quarantine reason (NULL if valid)."""
     calendar = dims.calendar
     docs = earliest_deliveries(documents) if deduplicate else documents
     companies = dims.company_code.select("company_code", "company_code_key", "currency")
     centers = dims.cost_center.select("cost_center", "cost_center_key")
     profits = dims.profit_center.select("profit_center", "profit_center_key")
-    types = document_type_rules(dims.document_type, account_rules(dims.gl_account))
+    pools = pools if pools is not None else account_pools(dims.gl_account)
+    types = document_type_rules(dims.document_type, pools)
     joined = (
         docs.join(companies, "company_code", "left")
         .join(centers, "cost_center", "left")
@@ -171,9 +175,14 @@ def classify_documents(
 
 
 def double_entry(
-    valid: DataFrame, seed: int = DEFAULT_SEED, cap: Decimal = POSTING_CAP
+    valid: DataFrame, pools: DataFrame, seed: int = DEFAULT_SEED, cap: Decimal = POSTING_CAP
 ) -> DataFrame:
-    """Two fact lines per valid classified document, in the fact's column order."""
+    """Two fact lines per valid classified document, in the fact's column order.
+
+    Each side draws a position below its pool's size from a hash of the seed
+    and the document id; one broadcast join on (rule, side, position) then
+    gives both lines their accounts.
+    """
     doc_id = F.col("doc_id")
     amount = F.col("base_amount")
     base = F.when(amount > F.lit(cap), F.lit(cap)).otherwise(amount)
@@ -181,26 +190,22 @@ def double_entry(
     amount_local = F.when(local_rate, to_cents(base * F.col("fx_rate"))).otherwise(base)
     amount_usd = to_cents(base * F.col("usd_rate"))
 
-    def member(pool: str, salt: str) -> Column:
-        position = pick(seed, salt, doc_id, F.size(pool)) + 1
-        return F.element_at(pool, position.cast("int"))
+    def line(number: int, side: str, size: str, salt: str) -> Column:
+        return F.struct(
+            F.lit(number).alias("line_item"),
+            F.lit(side).alias("side"),
+            pick(seed, salt, doc_id, F.col(size)).cast("int").alias("position"),
+        )
 
     sides = F.inline(
         F.array(
-            F.struct(
-                F.lit(1).alias("line_item"),
-                member("debit_pool", "debit_account").alias("gl_account_key"),
-                F.lit(DEBIT).alias("debit_credit"),
-            ),
-            F.struct(
-                F.lit(2).alias("line_item"),
-                member("credit_pool", "credit_account").alias("gl_account_key"),
-                F.lit(CREDIT).alias("debit_credit"),
-            ),
+            line(1, DEBIT, "debit_pool_size", "debit_account"),
+            line(2, CREDIT, "credit_pool_size", "credit_account"),
         )
     )
     lines = valid.select(
         document_number(doc_id).alias("document_number"),
+        "rule",
         "company_code_key",
         "cost_center_key",
         "profit_center_key",
@@ -215,7 +220,11 @@ def double_entry(
         "created_by",
         sides,
     )
-    return lines.select(schemas.column_names(schemas.FACT_GL_POSTING))
+    accounts = pools.select("rule", "side", "position", "gl_account_key")
+    posted = lines.join(accounts, ["rule", "side", "position"], "left")
+    return posted.withColumnRenamed("side", "debit_credit").select(
+        schemas.column_names(schemas.FACT_GL_POSTING)
+    )
 
 
 @dataclass(frozen=True)
@@ -223,12 +232,14 @@ class PostingRun:
     """The outcome of posting a set of documents: classified rows and their views."""
 
     classified: DataFrame
+    pools: DataFrame
     seed: int = DEFAULT_SEED
     cap: Decimal = POSTING_CAP
 
     @property
     def fact(self) -> DataFrame:
-        return double_entry(self.classified.where(F.col("reason").isNull()), self.seed, self.cap)
+        valid = self.classified.where(F.col("reason").isNull())
+        return double_entry(valid, self.pools, self.seed, self.cap)
 
     @property
     def quarantine(self) -> DataFrame:
@@ -255,7 +266,19 @@ def post_documents(
     cap: Decimal = POSTING_CAP,
 ) -> PostingRun:
     """Classifies the documents' earliest deliveries; ``.fact`` and ``.quarantine`` follow."""
-    return PostingRun(classify_documents(documents, dims), seed, cap)
+    return posting_run(documents, dims, True, seed, cap)
+
+
+def posting_run(
+    documents: DataFrame,
+    dims: Dimensions,
+    deduplicate: bool,
+    seed: int = DEFAULT_SEED,
+    cap: Decimal = POSTING_CAP,
+) -> PostingRun:
+    """A posting run over ``documents``; without ``deduplicate`` each row is one document."""
+    pools = account_pools(dims.gl_account)
+    return PostingRun(classify_documents(documents, dims, deduplicate, pools), pools, seed, cap)
 
 
 def with_codes(fact: DataFrame, dims: Dimensions) -> DataFrame:

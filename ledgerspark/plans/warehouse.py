@@ -245,7 +245,7 @@ def synthesize_postings(
     src = SourceTables(spark, source_dir)
     dims = _dimensions(spark, src)
     documents = synthesize_documents(spark, dims, n, seed)
-    run = posting.PostingRun(posting.classify_documents(documents, dims, deduplicate=False), seed)
+    run = posting.posting_run(documents, dims, deduplicate=False, seed=seed)
     return run.fact
 
 
@@ -408,7 +408,7 @@ def append_documents(
     if table_exists(spark, quarantine_path):
         rejected = warehouse.read("posting_quarantine", schemas.POSTING_QUARANTINE)
         batch = not_seen_before(batch, rejected)
-    run = posting.PostingRun(posting.classify_documents(batch, dims, deduplicate=False))
+    run = posting.posting_run(batch, dims, deduplicate=False)
     run.classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         appended = append_table(run.fact, fact_path, FACT_PARTITIONS)

@@ -60,7 +60,7 @@ def start_posting_stream(
         if table_exists(spark, keys_path):
             history = spark.read.parquet(keys_path).where(F.col("batch_id") < batch_id)
             fresh = not_seen_before(fresh, history)
-        run = posting.PostingRun(posting.classify_documents(fresh, dims, deduplicate=False))
+        run = posting.posting_run(fresh, dims, deduplicate=False)
         classified = run.classified.persist()
         try:
             write_batch(run.fact, fact_path, batch_id)
