@@ -24,8 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark import schemas
-from ledgerspark.functions.money import total
+from ledgerspark.functions.calendar import FiscalCalendar, utc_date
+from ledgerspark.functions.ledger import is_credit, is_debit
+from ledgerspark.functions.money import total, total_where
 from ledgerspark.model import Dimensions
+from ledgerspark.operators.reports import in_calendar
 
 UNKNOWN_COMPANY = "unknown_company"
 UNKNOWN_ACCOUNT = "unknown_account"
@@ -93,3 +96,40 @@ def load_audit(classified: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("lines"), total(F.col("amount_local")).alias("amount"))
         .orderBy("outcome")
     )
+
+
+def period_close_status(classified: DataFrame, calendar: FiscalCalendar) -> DataFrame:
+    """Per fiscal month, what stands between the ledger and closing the month.
+
+    ``classified`` is distinct lines with their quarantine reason (see
+    ``classify_lines``). Per month: lines, documents (exact), documents whose
+    lines in the month do not balance ('D' against 'C', NULL amounts
+    skipped), lines entered after the month's last day (UTC), and lines the
+    load rejects. A month is ready when no document is out of balance and no
+    line is rejected. Lines are first combined per month and document in the
+    tasks that read them, so a document with a huge share of the lines is
+    never gathered in one task.
+    """
+    value = F.col("amount_local")
+    side = F.col("debit_credit")
+    late = utc_date(F.col("entered_at")) > F.last_day("posting_date")
+    per_document = (
+        in_calendar(classified, calendar)
+        .groupBy("fiscal_year", "calendar_month", "document_number")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            total_where(is_debit(side), value).alias("debits"),
+            total_where(is_credit(side), value).alias("credits"),
+            F.count(F.when(late, F.lit(1))).alias("late_lines"),
+            F.count(F.col("reason")).alias("rejected_lines"),
+        )
+    )
+    per_month = per_document.groupBy("fiscal_year", "calendar_month").agg(
+        F.sum("lines").alias("lines"),
+        F.count(F.lit(1)).alias("documents"),
+        F.count(F.when(F.col("debits") != F.col("credits"), F.lit(1))).alias("unbalanced_documents"),
+        F.sum("late_lines").alias("late_lines"),
+        F.sum("rejected_lines").alias("rejected_lines"),
+    )
+    ready = (F.col("unbalanced_documents") == 0) & (F.col("rejected_lines") == 0)
+    return per_month.withColumn("ready", ready).orderBy("fiscal_year", "calendar_month")

@@ -273,6 +273,14 @@ def _quarantine_rows(classified: DataFrame) -> DataFrame:
     )
 
 
+def period_close_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per fiscal month: lines, documents, unbalanced documents, late and rejected lines, ready."""
+    src = SourceTables(spark, source_dir)
+    dims = _dimensions(spark, src)
+    classified = journal.classify_lines(distinct_lines(src.journal_lines), dims)
+    return journal.period_close_status(classified, dims.calendar)
+
+
 def journal_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Feed lines the load rejects, each with the first rule it fails."""
     return journal.quarantined_lines(_journal_classified(spark, source_dir))

@@ -145,3 +145,37 @@ def test_redelivered_documents_match_brute_force(spark, folder):
     grouped = grouped[grouped["count"] >= 2]
     got = {r["doc_id"]: r["deliveries"] for r in jobs.redelivered_documents(spark, folder).collect()}
     assert got == {int(k): int(v) for k, v in grouped["count"].items()}
+
+
+@FOLDERS
+def test_period_close_status_matches_brute_force(spark, folder):
+    lines = table(folder, "journal_lines").drop_duplicates("line_id")
+    sets = [
+        codes(folder, "company_codes", "company_code"),
+        codes(folder, "gl_accounts", "gl_account"),
+        codes(folder, "cost_centers", "cost_center"),
+        codes(folder, "profit_centers", "profit_center"),
+        codes(folder, "document_types", "doc_type"),
+    ]
+    months = {}
+    for row in lines.itertuples(index=False):
+        if not START <= row.posting_date <= END:
+            continue
+        month = (str(row.posting_date.year), row.posting_date.month)
+        docs = months.setdefault(month, {"lines": 0, "late": 0, "rejected": 0, "docs": {}})
+        docs["lines"] += 1
+        month_end = (pd.Timestamp(row.posting_date) + pd.offsets.MonthEnd(0)).date()
+        docs["late"] += int(row.entered_at.tz_convert("UTC").date() > month_end)
+        docs["rejected"] += int(journal_reason(row, *sets) is not None)
+        sides = docs["docs"].setdefault(row.document_number, [Decimal(0), Decimal(0)])
+        if not missing(row.amount_local) and row.debit_credit in ("D", "C"):
+            sides[0 if row.debit_credit == "D" else 1] += Decimal(row.amount_local)
+    expected = {
+        month: (v["lines"], len(v["docs"]), sum(1 for d, c in v["docs"].values() if d != c), v["late"], v["rejected"])
+        for month, v in months.items()
+    }
+    got = {
+        (r["fiscal_year"], r["calendar_month"]): (r["lines"], r["documents"], r["unbalanced_documents"], r["late_lines"], r["rejected_lines"])
+        for r in jobs.period_close_status(spark, folder).collect()
+    }
+    assert got == expected
