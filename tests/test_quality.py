@@ -104,3 +104,15 @@ def test_warehouse_table_stats_labels(spark, scratch):
     assert stats["fact_gl_posting"][1] == "Gl Posting"
     assert stats["dim_fiscal_period"] == (48, "Fiscal Period")
     assert len(stats) == 7
+
+
+def test_rerun_repairs_an_interrupted_refresh(spark, scratch):
+    clean = {r["table"]: r["row_count"] for r in jobs.refresh_warehouse(spark, SF0001, scratch).collect()}
+    fact_rows = sorted(tuple(r) for r in jobs.Warehouse(spark, scratch).read("fact_gl_posting", schemas.FACT_GL_POSTING).collect())
+    # Made-up interruption for the test: the fact was replaced by an empty table and one dimension is stale.
+    spark.createDataFrame([], schemas.FACT_GL_POSTING).write.mode("overwrite").parquet(f"{scratch}/fact_gl_posting")
+    spark.createDataFrame([], schemas.DIM_COST_CENTER).write.mode("overwrite").parquet(f"{scratch}/dim_cost_center")
+    repaired = {r["table"]: r["row_count"] for r in jobs.refresh_warehouse(spark, SF0001, scratch).collect()}
+    assert repaired == clean
+    again = sorted(tuple(r) for r in jobs.Warehouse(spark, scratch).read("fact_gl_posting", schemas.FACT_GL_POSTING).collect())
+    assert again == fact_rows
