@@ -140,6 +140,30 @@ def document_type_rules(document_type_dim: DataFrame, pools: DataFrame) -> DataF
     return types.join(sizes, "rule", "left")
 
 
+def posting_rules(dims: Dimensions) -> DataFrame:
+    """Every account each document type can post to: one row per type, side and account.
+
+    The rows are the pool table the posting run joins, labelled with the
+    document type, its category and rule, and the account's code and name,
+    so the account determination can be audited before a load.
+    """
+    pools = account_pools(dims.gl_account)
+    category = F.col("category")
+    rule = F.when(category.isin("AR", "AP", "Asset"), category).otherwise(F.lit(FALLBACK_RULE))
+    types = dims.document_type.select("doc_type", "doc_type_name", "category", rule.alias("rule"))
+    accounts = dims.gl_account.select("gl_account_key", "gl_account", "gl_account_name", "account_type")
+    return (
+        types.join(pools, "rule")
+        .join(accounts, "gl_account_key")
+        .select(
+            "doc_type", "doc_type_name", "category", "rule",
+            F.col("side").alias("debit_credit"), "position",
+            "gl_account", "gl_account_name", "account_type",
+        )
+        .orderBy("doc_type", "debit_credit", "position")
+    )
+
+
 def classify_documents(
     documents: DataFrame, dims: Dimensions, deduplicate: bool = True, pools: DataFrame | None = None
 ) -> DataFrame:

@@ -162,6 +162,11 @@ def post_documents(spark: SparkSession, source_dir: str, warehouse_dir: str | No
     return warehouse.read("fact_gl_posting", schemas.FACT_GL_POSTING)
 
 
+def posting_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The accounts each document type can post to, per side, from validated master data."""
+    return posting.posting_rules(_dimensions(spark, SourceTables(spark, source_dir)))
+
+
 def posting_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents that do not post, each with the first rule it fails."""
     return _posting_run(spark, source_dir).quarantine

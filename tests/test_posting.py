@@ -182,3 +182,22 @@ def test_posted_trial_balance_nets_to_zero_per_company(spark):
     per_company = balances.groupBy("company_code").agg(F.sum("balance").alias("net"))
     assert per_company.where(F.col("net") != 0).count() == 0
     assert balances.count() > 0
+
+
+def test_posting_rules_list_the_pools(spark):
+    rules = jobs.posting_rules(spark, SF0001).collect()
+    by_type = {}
+    for r in rules:
+        by_type.setdefault((r["category"], r["debit_credit"]), set()).add((r["account_type"], r["gl_account"]))
+    accounts = spark.read.parquet(f"{SF0001}/gl_accounts.parquet").collect()
+    lowest = lambda line: min(a["gl_account"] for a in accounts if a["fs_line_item"] == line)
+    assert {code for _, code in by_type[("AR", "D")]} == {lowest("Receivables")}
+    assert {t for t, _ in by_type[("AR", "C")]} == {"Revenue"}
+    assert {t for t, _ in by_type[("AP", "D")]} == {"Expense"}
+    assert {code for _, code in by_type[("Asset", "C")]} == {lowest("Cash")}
+    assert {t for t, _ in by_type[("GL", "D")]} == {"Expense", "Asset"}
+    assert {t for t, _ in by_type[("Payroll", "C")]} == {"Revenue", "Liability"}
+    positions = {}
+    for r in rules:
+        positions.setdefault((r["doc_type"], r["debit_credit"]), []).append(r["position"])
+    assert all(sorted(p) == list(range(len(p))) for p in positions.values())
