@@ -33,7 +33,6 @@ from ledgerspark.operators.synthetic import synthesize_documents
 from ledgerspark.sources.sinks import (
     append_table,
     read_written,
-    replace_partitions,
     replace_table,
     shared_folder,
     table_exists,
@@ -257,14 +256,19 @@ def synthesize_postings(
 # ---------------------------------------------------------------- journal feed
 
 
-def _journal_classified(spark: SparkSession, source_dir: str, month: tuple[int, int] | None = None) -> DataFrame:
+def _journal_classified(
+    spark: SparkSession,
+    source_dir: str,
+    month: tuple[int, int] | None = None,
+    calendar: FiscalCalendar | None = None,
+) -> DataFrame:
     src = SourceTables(spark, source_dir)
     lines = src.journal_lines
     if month is not None:
         year, number = month
         first = F.make_date(F.lit(year), F.lit(number), F.lit(1))
         lines = lines.where((F.col("posting_date") >= first) & (F.col("posting_date") <= F.last_day(first)))
-    return journal.classify_lines(distinct_lines(lines), _dimensions(spark, src))
+    return journal.classify_lines(distinct_lines(lines), _dimensions(spark, src, calendar))
 
 
 def _quarantine_rows(classified: DataFrame) -> DataFrame:
@@ -319,21 +323,26 @@ def load_period_journal(
     """Reloads one fiscal month of the feed, replacing only that month's partitions.
 
     The feed is filtered to the month before anything else, a filter that
-    reaches the Parquet scan. The month's fact and quarantine partitions are
-    overwritten and every other month stays untouched, so a rerun, or a run
-    after a stop, leaves the same table. Returns the month's loaded lines.
+    reaches the Parquet scan. The month's fact and quarantine partition
+    folders are overwritten as a whole (so a month that no longer has valid
+    lines ends up empty) and every other month stays untouched, so a rerun,
+    or a run after a stop, leaves the same table. Returns the month's loaded
+    lines.
     """
     calendar = calendar or FiscalCalendar()
     if not calendar.first_year <= year <= calendar.last_year or not 1 <= month <= 12:
         raise ValueError(f"{year}-{month:02d} is not a month of the fiscal calendar")
     warehouse = Warehouse(spark, warehouse_dir)
-    classified = _journal_classified(spark, source_dir, (year, month)).persist(StorageLevel.MEMORY_AND_DISK)
+    key = (year - calendar.first_year) * 12 + month
+    fact_slice = f"{warehouse.path('fact_journal_line')}/fiscal_period_key={key}"
+    quarantine_slice = f"{warehouse.path('journal_quarantine')}/posting_month={year:04d}-{month:02d}"
+    classified = _journal_classified(spark, source_dir, (year, month), calendar)
+    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        replace_partitions(journal.loaded_lines(classified), warehouse.path("fact_journal_line"), FACT_PARTITIONS)
-        replace_partitions(_quarantine_rows(classified), warehouse.path("journal_quarantine"), QUARANTINE_PARTITIONS)
+        replace_table(journal.loaded_lines(classified).drop("fiscal_period_key"), fact_slice)
+        replace_table(_quarantine_rows(classified).drop("posting_month"), quarantine_slice)
     finally:
         classified.unpersist()
-    key = (year - calendar.first_year) * 12 + month
     fact = warehouse.read("fact_journal_line", schemas.FACT_JOURNAL_LINE)
     return fact.where(F.col("fiscal_period_key") == key)
 

@@ -90,3 +90,24 @@ def test_approximate_counts_stay_within_five_percent(spark):
     }
     assert estimate.keys() == exact.keys()
     assert all(abs(estimate[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+
+
+def test_period_reload_empties_a_month_without_valid_lines(spark, scratch, tmp_path):
+    jobs.load_journal_lines(spark, SF0001, scratch)
+    warehouse = jobs.Warehouse(spark, scratch)
+    before = warehouse.read("fact_journal_line", schemas.FACT_JOURNAL_LINE)
+    assert before.where(F.col("fiscal_period_key") == 48).count() > 0
+    others = sorted(tuple(r) for r in before.where(F.col("fiscal_period_key") != 48).collect())
+    source = str(tmp_path / "source")
+    for name in ["company_codes", "gl_accounts", "cost_centers", "profit_centers", "document_types"]:
+        spark.read.parquet(f"{SF0001}/{name}.parquet").write.parquet(f"{source}/{name}.parquet")
+    # Made-up feed for the test: December 2025 now holds only lines with an unknown side.
+    feed = spark.read.parquet(f"{SF0001}/journal_lines.parquet")
+    feed.withColumn("debit_credit", F.lit("X")).write.parquet(f"{source}/journal_lines.parquet")
+    month = jobs.load_period_journal(spark, source, scratch, 2025, 12)
+    assert month.count() == 0
+    after = warehouse.read("fact_journal_line", schemas.FACT_JOURNAL_LINE)
+    assert sorted(tuple(r) for r in after.where(F.col("fiscal_period_key") != 48).collect()) == others
+    december = feed.where(F.col("posting_date").between("2025-12-01", "2025-12-31"))
+    rejected = spark.read.parquet(f"{scratch}/journal_quarantine").where(F.col("posting_month") == "2025-12")
+    assert rejected.count() == december.select("line_id").distinct().count()
