@@ -3,7 +3,9 @@
 Every report takes ledger lines, one row per line (see
 ``operators.dedup.distinct_lines``), and joins master rows on exact code
 equality: a NULL or unmatched code drops the line, and case and blanks
-matter. The master tables are small, so Catalyst broadcasts them from their
+matter. Reports grouped by a member aggregate by its code alone and join the
+member's descriptive columns onto the aggregated rows, so the shuffles carry
+narrow keys; the codes are unique, so the result is the same. The master tables are small, so Catalyst broadcasts them from their
 size statistics and falls back to a shuffle join beyond the threshold; the
 fact side is never shuffled for a join.
 
@@ -106,11 +108,14 @@ def revenue_by_company(
     companies = company_codes.select("company_code", "company_name", "country", "currency")
     accounts = gl_accounts.select("gl_account", "account_type")
     value = F.col("amount_local")
-    return (
-        lines.join(companies, "company_code")
-        .join(accounts, "gl_account")
-        .groupBy("company_code", "company_name", "country", "currency")
+    per_company = (
+        lines.join(accounts, "gl_account")
+        .groupBy("company_code")
         .agg(_revenue(value).alias("revenue"), _expenses(value).alias("expenses"), _documents())
+    )
+    return (
+        per_company.join(companies, "company_code")
+        .select("company_code", "company_name", "country", "currency", "revenue", "expenses", "documents")
         .orderBy(F.desc("revenue"), "company_code")
     )
 
@@ -133,11 +138,14 @@ def expense_by_category(lines: DataFrame, gl_accounts: DataFrame) -> DataFrame:
 def cost_center_spend(lines: DataFrame, cost_centers: DataFrame) -> DataFrame:
     """All debits per cost center, whatever the account: receivables and assets included."""
     centers = cost_centers.select("cost_center", "cost_center_name", "department", "hierarchy_area")
-    return (
+    per_center = (
         lines.where(is_debit(_side()))
-        .join(centers, "cost_center")
-        .groupBy("cost_center", "cost_center_name", "department", "hierarchy_area")
+        .groupBy("cost_center")
         .agg(total(F.col("amount_local")).alias("total_spend"), _documents())
+    )
+    return (
+        per_center.join(centers, "cost_center")
+        .select("cost_center", "cost_center_name", "department", "hierarchy_area", "total_spend", "documents")
         .orderBy(F.desc("total_spend"), "cost_center")
     )
 
@@ -149,11 +157,14 @@ def profit_center_performance(
     centers = profit_centers.select("profit_center", "profit_center_name", "segment", "business_area")
     accounts = gl_accounts.select("gl_account", "account_type")
     value = F.col("amount_local")
-    return (
-        lines.join(centers, "profit_center")
-        .join(accounts, "gl_account")
-        .groupBy("profit_center", "profit_center_name", "segment", "business_area")
+    per_center = (
+        lines.join(accounts, "gl_account")
+        .groupBy("profit_center")
         .agg(_revenue(value).alias("revenue"), _expenses(value).alias("expenses"))
+    )
+    return (
+        per_center.join(centers, "profit_center")
+        .select("profit_center", "profit_center_name", "segment", "business_area", "revenue", "expenses")
         .orderBy(F.desc("revenue"), "profit_center")
     )
 
@@ -164,14 +175,14 @@ def document_type_summary(lines: DataFrame, document_types: DataFrame) -> DataFr
     total_amount adds both sides, so a balanced document counts twice its value.
     """
     types = document_types.select("doc_type", "doc_type_name", "category")
+    per_type = lines.groupBy("doc_type").agg(
+        F.count(F.lit(1)).alias("line_items"),
+        _documents(),
+        total(F.col("amount_local")).alias("total_amount"),
+    )
     return (
-        lines.join(types, "doc_type")
-        .groupBy("doc_type", "doc_type_name", "category")
-        .agg(
-            F.count(F.lit(1)).alias("line_items"),
-            _documents(),
-            total(F.col("amount_local")).alias("total_amount"),
-        )
+        per_type.join(types, "doc_type")
+        .select("doc_type", "doc_type_name", "category", "line_items", "documents", "total_amount")
         .orderBy(F.desc("documents"), "doc_type")
     )
 
