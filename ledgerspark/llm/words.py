@@ -106,13 +106,15 @@ def word_bounds(starts: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.searchsorted(starts, offsets)
 
 
-def batches_of_texts(batch: pa.RecordBatch, text: str, limit: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """The batch in parts of about ``limit`` bytes of text, or of one longer text."""
+def batches_of_texts(
+    batch: pa.RecordBatch, text: str, limit: int = 2 << 20, rows: int = 1000
+) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of up to ``rows`` texts and about ``limit`` bytes, or of one longer text."""
     column = batch.column(text)
     sizes = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False))
     at = 0
     while at < batch.num_rows:
         before = sizes[at - 1] if at else 0
-        end = max(at + 1, int(np.searchsorted(sizes, before + limit, "right")))
+        end = max(at + 1, min(at + rows, int(np.searchsorted(sizes, before + limit, "right"))))
         yield batch.slice(at, end - at)
         at = end
