@@ -35,18 +35,25 @@ def as_total(value: Column) -> Column:
     return value.cast(MONEY_SUM)
 
 
+def _rounded_ratio(part: Column, whole: Column, scale: int) -> Column:
+    """part / whole rounded half away from zero to a whole number of 1/scale, and divided by scale.
+
+    Subtracting the remainder makes the division exact, so nothing is rounded twice.
+    """
+    doubled, size = F.abs(whole) * 2, F.abs(part) * (2 * scale) + F.abs(whole)
+    units = F.round((size - size % doubled) / doubled, 0)
+    return F.when((part < 0) != (whole < 0), -units).otherwise(units) / scale
+
+
 def margin_percent(net: Column, revenue: Column) -> Column:
     """net / revenue x 100 rounded half up to one place; 0.0 unless revenue is positive.
 
-    The multiplication comes before the division so the quotient is rounded
-    once, and a margin too large for DECIMAL(10,1) becomes NULL instead of
-    failing the query.
+    A margin too large for DECIMAL(10,1) becomes NULL instead of failing the query.
     """
-    ratio = F.round((net * 100) / revenue, 1)
+    ratio = _rounded_ratio(net * 100, revenue, 10)
     return F.when(revenue > 0, ratio.try_cast(MARGIN)).otherwise(F.lit(0).cast(MARGIN))
 
 
 def share_percent(part: Column, whole: Column) -> Column:
     """part / whole x 100 rounded half up to two places; NULL when the whole is 0."""
-    ratio = F.round((part * 100) / whole, 2)
-    return F.when(whole != 0, ratio.try_cast(PERCENT))
+    return F.when(whole != 0, _rounded_ratio(part * 100, whole, 100).try_cast(PERCENT))

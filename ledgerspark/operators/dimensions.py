@@ -24,6 +24,8 @@ from pyspark.sql.types import StructType
 from ledgerspark import schemas
 from ledgerspark.functions.calendar import FiscalCalendar, fiscal_period, month_name
 from ledgerspark.model import Dimensions, MasterData
+from ledgerspark.sources.sinks import checkpoint_folder
+
 
 class MasterDataError(ValueError):
     """Master data that cannot be loaded: a NULL or repeated code, or a missing account."""
@@ -66,25 +68,21 @@ def check_natural_key(master: DataFrame, spec: DimensionSpec) -> None:
 def ordinal_keys(df: DataFrame, code: str, key: str) -> DataFrame:
     """Adds ``key``: the 1-based position of each row's unique ``code`` in ascending order.
 
-    The rows are range-partitioned by code into as many ranges as the input
-    has partitions, which grows with the table's size; ``range`` numbers the
-    ranges in code order. An input read as a single partition is already one
-    task, so it is ranked in place. Offsets are a running sum over the per-range counts, one row
-    per range, and each row adds its rank inside its own range.
+    The codes alone are range-partitioned, into as many ranges as the input has
+    partitions, and stored with their range: range boundaries come from a
+    sample, so counts and ranks must see the same ones. Offsets are a running
+    sum over the counts, one row per range, and each code adds its rank inside
+    its own range.
     """
-    ranges = df.rdd.getNumPartitions()
-    if ranges <= 1:
-        return df.withColumn(key, F.row_number().over(Window.orderBy(F.col(code).asc())).cast("bigint"))
-    ranged = df.repartitionByRange(ranges, F.col(code)).withColumn("range", F.spark_partition_id())
+    checkpoint_folder(df.sparkSession)
+    ranged = df.select(code).repartitionByRange(max(1, df.rdd.getNumPartitions()), F.col(code))
+    ranged = ranged.withColumn("range", F.spark_partition_id()).checkpoint()
     counts = ranged.groupBy("range").agg(F.count(F.lit(1)).alias("n"))
     before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
-    within = Window.partitionBy("range").orderBy(F.col(code).asc())
-    ranked = ranged.withColumn("rank", F.row_number().over(within))
-    keyed = ranked.join(F.broadcast(offsets), "range")
-    return keyed.withColumn(key, (F.col("offset") + F.col("rank")).cast("bigint")).drop(
-        "range", "offset", "rank"
-    )
+    rank = F.row_number().over(Window.partitionBy("range").orderBy(F.col(code).asc()))
+    keys = ranged.withColumn("rank", rank).join(offsets, "range")
+    return df.join(keys.select(code, (F.col("offset") + F.col("rank")).cast("bigint").alias(key)), code)
 
 
 def with_surrogate_key(master: DataFrame, spec: DimensionSpec) -> DataFrame:

@@ -1,4 +1,3 @@
-import os
 import sys
 from pathlib import Path
 
@@ -7,11 +6,6 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-DATA_DIR = os.environ["TEST_DATA_DIR"]
-SF0001 = f"{DATA_DIR}/sf0.001"
-SF001 = f"{DATA_DIR}/sf0.01"
-ODD = f"{DATA_DIR}/odd"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

@@ -6,7 +6,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pandas as pd
 import pytest
 
-from conftest import ODD, SF0001
+from source_tables import ODD, SF0001
 from ledgerspark.plans import warehouse as jobs
 
 FOLDERS = pytest.mark.parametrize("folder", [SF0001, ODD], ids=["sf0.001", "odd"])

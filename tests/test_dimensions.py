@@ -3,13 +3,14 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledger_rows import master
 from ledgerspark import schemas
 from ledgerspark.functions.calendar import FiscalCalendar
 from ledgerspark.operators import dimensions
 from ledgerspark.plans import warehouse as jobs
-from conftest import SF0001
+from source_tables import SF0001
 
 
 def test_keys_follow_code_point_order(spark):
@@ -74,3 +75,14 @@ def test_numbering_matches_code_point_order_across_partitions(spark):
     got = {r["code"]: r["k"] for r in ordinal_keys(df, "code", "k").collect()}
     expected = {c: i + 1 for i, c in enumerate(sorted(codes, key=lambda c: c.encode("utf-8")))}
     assert got == expected
+
+
+def test_keys_follow_the_codes_of_a_table_in_several_files(spark, scratch):
+    codes = F.format_string("CC%06d", (F.col("id") * 7919) % 40_009)
+    names = [f.name for f in schemas.COST_CENTERS if f.name != "cost_center"]
+    table = spark.range(40_009).select(codes.alias("cost_center"), *(F.concat(F.lit(n), F.col("id")).alias(n) for n in names))
+    table.repartition(4).write.parquet(f"{scratch}/cost_centers")
+    read = spark.read.parquet(f"{scratch}/cost_centers").repartition(4)
+    got = dimensions.conform_dimension(read, dimensions.COST_CENTER).select("cost_center", "cost_center_key").toPandas()
+    got = got.sort_values("cost_center")
+    assert got.cost_center_key.tolist() == list(range(1, 40_010))

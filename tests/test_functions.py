@@ -104,3 +104,11 @@ def test_schema_types():
     assert schemas.JOURNAL_LINES["amount_local"].dataType == schemas.MONEY
     assert schemas.POSTING_DOCUMENTS["fx_rate"].dataType == schemas.RATE
     assert [f.name for f in schemas.FACT_JOURNAL_LINE.fields][:3] == ["line_id", "document_number", "line_item"]
+
+
+def test_percentages_are_rounded_once(spark):
+    rows = [("1204999.96", "10000000.00"), ("1234499.96", "10000000.00"), ("-1205000.00", "10000000.00"), ("1.00", "3.00"), ("2.00", "0.00")]
+    df = spark.createDataFrame([(Decimal(a), Decimal(b)) for a, b in rows], "part decimal(28,2), whole decimal(28,2)")
+    got = df.select(money.margin_percent(F.col("part"), F.col("whole")), money.share_percent(F.col("part"), F.col("whole"))).collect()
+    assert [r[0] for r in got] == [Decimal(x) for x in ("12.0", "12.3", "-12.1", "33.3", "0.0")]
+    assert [r[1] for r in got] == [Decimal("12.05"), Decimal("12.34"), Decimal("-12.05"), Decimal("33.33"), None]

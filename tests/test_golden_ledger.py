@@ -15,16 +15,16 @@ from ledgerspark.operators import kpis, reports
 
 GOLDEN = [
     # doc, line, company, account, cost center, profit center, month, type, side, amount
-    (1, 1, "1000", "110000", "CC1000", "PC100", 1, "DR", "D", "1000.00"),
-    (1, 2, "1000", "400000", "CC1000", "PC100", 1, "DR", "C", "1000.00"),
-    (2, 1, "1000", "600000", "CC2000", "PC100", 1, "RE", "D", "400.00"),
-    (2, 2, "1000", "200000", "CC2000", "PC100", 1, "RE", "C", "400.00"),
-    (3, 1, "2000", "150000", "CC2000", "PC300", 2, "AA", "D", "250.00"),
-    (3, 2, "2000", "100000", "CC2000", "PC300", 2, "AA", "C", "250.00"),
-    (4, 1, "1000", "400000", "CC1000", "PC100", 4, "DG", "D", "100.00"),
-    (4, 2, "1000", "110000", "CC1000", "PC100", 4, "DG", "C", "100.00"),
-    (5, 1, "2000", "500000", "CC2000", "PC300", 4, "SA", "D", "60.00"),
-    (5, 2, "2000", "600000", "CC2000", "PC300", 4, "SA", "C", "59.99"),
+    (1, 1, "0417", "104500", "CC0031", "PC017", 1, "BB", "D", "1000.00"),
+    (1, 2, "0417", "702000", "CC0031", "PC017", 1, "BB", "C", "1000.00"),
+    (2, 1, "0417", "845000", "CC0058", "PC017", 1, "PB", "D", "400.00"),
+    (2, 2, "0417", "331000", "CC0058", "PC017", 1, "PB", "C", "400.00"),
+    (3, 1, "0932", "130700", "CC0058", "PC044", 2, "WT", "D", "250.00"),
+    (3, 2, "0932", "101200", "CC0058", "PC044", 2, "WT", "C", "250.00"),
+    (4, 1, "0417", "702000", "CC0031", "PC017", 4, "BR", "D", "100.00"),
+    (4, 2, "0417", "104500", "CC0031", "PC017", 4, "BR", "C", "100.00"),
+    (5, 1, "0932", "811000", "CC0058", "PC044", 4, "HE", "D", "60.00"),
+    (5, 2, "0932", "845000", "CC0058", "PC044", 4, "HE", "C", "59.99"),
 ]
 
 
@@ -54,33 +54,33 @@ def test_monthly_profit_and_loss(golden):
 def test_revenue_by_company_needs_type_and_side_to_agree(golden):
     lines, m = golden
     got = values(reports.revenue_by_company(lines, m.company_codes, m.gl_accounts), "company_code", "revenue", "expenses", "documents")
-    assert got == [("1000", D("1000.00"), D("400.00"), 3), ("2000", D("0.00"), D("60.00"), 2)]
+    assert got == [("0417", D("1000.00"), D("400.00"), 3), ("0932", D("0.00"), D("60.00"), 2)]
 
 
 def test_expense_by_category(golden):
     lines, m = golden
     got = values(reports.expense_by_category(lines, m.gl_accounts), "fs_line_item", "amount", "documents")
-    assert got == [("Personnel", D("400.00"), 1), ("COGS", D("60.00"), 1)]
+    assert got == [("Wages", D("400.00"), 1), ("Parts used", D("60.00"), 1)]
 
 
 def test_cost_center_spend_counts_every_debit(golden):
     lines, m = golden
     got = values(reports.cost_center_spend(lines, m.cost_centers), "cost_center", "total_spend", "documents")
-    assert got == [("CC1000", D("1100.00"), 2), ("CC2000", D("710.00"), 3)]
+    assert got == [("CC0031", D("1100.00"), 2), ("CC0058", D("710.00"), 3)]
 
 
 def test_profit_center_performance(golden):
     lines, m = golden
     got = values(reports.profit_center_performance(lines, m.profit_centers, m.gl_accounts), "profit_center", "revenue", "expenses")
-    assert got == [("PC100", D("1000.00"), D("400.00")), ("PC300", D("0.00"), D("60.00"))]
+    assert got == [("PC017", D("1000.00"), D("400.00")), ("PC044", D("0.00"), D("60.00"))]
 
 
 def test_document_type_summary_counts_both_sides(golden):
     lines, m = golden
     got = sorted(values(reports.document_type_summary(lines, m.document_types), "doc_type", "line_items", "documents", "total_amount"))
     assert got == [
-        ("AA", 2, 1, D("500.00")), ("DG", 2, 1, D("200.00")), ("DR", 2, 1, D("2000.00")),
-        ("RE", 2, 1, D("800.00")), ("SA", 2, 1, D("119.99")),
+        ("BB", 2, 1, D("2000.00")), ("BR", 2, 1, D("200.00")), ("HE", 2, 1, D("119.99")),
+        ("PB", 2, 1, D("800.00")), ("WT", 2, 1, D("500.00")),
     ]
 
 
@@ -97,7 +97,7 @@ def test_monthly_balance_check(golden):
 def test_quarterly_revenue_keeps_zero_rows(golden):
     lines, m = golden
     got = values(reports.quarterly_revenue_by_segment(lines, m.profit_centers, m.gl_accounts), "calendar_quarter", "segment", "revenue")
-    assert got == [(1, "Cloud", D("0.00")), (1, "Retail", D("1000.00")), (2, "Cloud", D("0.00")), (2, "Retail", D("0.00"))]
+    assert got == [(1, "Athletes", D("0.00")), (1, "Commuters", D("1000.00")), (2, "Athletes", D("0.00")), (2, "Commuters", D("0.00"))]
 
 
 def test_kpis(golden):
@@ -106,10 +106,10 @@ def test_kpis(golden):
     got = values(kpis.financial_kpis(pnl), "total_revenue", "total_expenses", "net_income", "margin")
     assert got == [(D("1059.99"), D("560.00"), D("499.99"), D("47.2"))]
     ranking = kpis.entity_revenue_ranking(reports.revenue_by_company(lines, m.company_codes, m.gl_accounts))
-    assert values(ranking, "company_code", "revenue") == [("1000", D("1000.00"))]
+    assert values(ranking, "company_code", "revenue") == [("0417", D("1000.00"))]
     share = kpis.expense_share(reports.expense_by_category(lines, m.gl_accounts))
     assert values(share, "fs_line_item", "amount", "percent") == [
-        ("Personnel", D("400.00"), D("86.96")), ("COGS", D("60.00"), D("13.04")),
+        ("Wages", D("400.00"), D("86.96")), ("Parts used", D("60.00"), D("13.04")),
     ]
 
 
@@ -128,7 +128,7 @@ def test_empty_ledger(spark):
 
 def test_expenses_without_revenue_give_zero_margin(spark):
     m = master(spark)
-    lines = journal(spark, [dict(gl_account="600000", debit_credit="D", amount_local=50)])
+    lines = journal(spark, [dict(gl_account="845000", debit_credit="D", amount_local=50)])
     got = values(kpis.financial_kpis(reports.revenue_by_period(lines, m.gl_accounts)), "margin")
     assert got == [(D("0.0"),)]
 
@@ -136,9 +136,9 @@ def test_expenses_without_revenue_give_zero_margin(spark):
 def test_odd_sides_lower_net_only(spark):
     m = master(spark)
     lines = journal(spark, [
-        dict(line_id=1, gl_account="400000", debit_credit="C", amount_local=100),
-        dict(line_id=2, gl_account="400000", debit_credit="X", amount_local=30),
-        dict(line_id=3, gl_account="400000", debit_credit="d", amount_local=5),
+        dict(line_id=1, gl_account="702000", debit_credit="C", amount_local=100),
+        dict(line_id=2, gl_account="702000", debit_credit="X", amount_local=30),
+        dict(line_id=3, gl_account="702000", debit_credit="d", amount_local=5),
     ])
     got = values(reports.revenue_by_period(lines, m.gl_accounts), "revenue", "expenses", "net_amount")
     assert got == [(D("100.00"), D("0.00"), D("65.00"))]
@@ -148,7 +148,7 @@ def test_unknown_account_drops_from_account_reports_only(spark):
     m = master(spark)
     lines = journal(spark, [
         dict(line_id=1, gl_account="999999", debit_credit="D", amount_local=70),
-        dict(line_id=2, gl_account="600000", debit_credit="D", amount_local=30),
+        dict(line_id=2, gl_account="845000", debit_credit="D", amount_local=30),
     ])
     assert values(reports.expense_by_category(lines, m.gl_accounts), "amount") == [(D("30.00"),)]
     assert values(reports.cost_center_spend(lines, m.cost_centers), "total_spend") == [(D("100.00"),)]
@@ -158,14 +158,14 @@ def test_unknown_account_drops_from_account_reports_only(spark):
 
 def test_statement_line_under_two_groups(spark):
     accounts = [
-        ("500000", "Machine wear", "Expense", "Cost of Sales", "Wear"),
-        ("650000", "Office wear", "Expense", "Overheads", "Wear"),
-        ("100000", "Bank", "Asset", "Current Assets", "Cash"),
+        ("811000", "Worn stands", "Expense", "Workshop", "Wear"),
+        ("862000", "Worn shelves", "Expense", "Shop", "Wear"),
+        ("101200", "Shop till", "Asset", "Money at hand", "Cash"),
     ]
     m = master(spark, accounts=accounts)
     lines = journal(spark, [
-        dict(line_id=1, gl_account="500000", amount_local=10),
-        dict(line_id=2, gl_account="650000", amount_local=30),
+        dict(line_id=1, gl_account="811000", amount_local=10),
+        dict(line_id=2, gl_account="862000", amount_local=30),
     ])
     assert reports.expense_by_category(lines, m.gl_accounts).count() == 2
     share = kpis.expense_share(reports.expense_by_category(lines, m.gl_accounts))
@@ -176,6 +176,6 @@ def test_repeated_deliveries_count_once(spark):
     from ledgerspark.operators.dedup import distinct_lines
 
     m = master(spark)
-    row = dict(line_id=7, gl_account="400000", debit_credit="C", amount_local=25)
+    row = dict(line_id=7, gl_account="702000", debit_credit="C", amount_local=25)
     lines = distinct_lines(journal(spark, [row, row, row]))
     assert values(reports.revenue_by_period(lines, m.gl_accounts), "revenue") == [(D("25.00"),)]

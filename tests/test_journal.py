@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from conftest import SF0001, SF001
+from source_tables import SF0001, SF001
 from ledger_rows import journal, master
 from ledgerspark import schemas
 from ledgerspark.operators import dimensions

@@ -5,7 +5,7 @@ import decimal
 import duckdb
 import pytest
 
-from conftest import ODD, SF0001
+from source_tables import ODD, SF0001
 from ledgerspark.plans import reports as jobs
 
 TABLES = [

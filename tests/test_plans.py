@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import SF0001
+from source_tables import SF0001
 from ledgerspark.plans import reports as jobs
 from ledgerspark.plans import warehouse
 

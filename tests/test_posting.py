@@ -6,7 +6,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import SF0001
+from source_tables import SF0001
 from ledger_rows import documents, master
 from ledgerspark import schemas
 from ledgerspark.operators import dimensions, posting
@@ -40,19 +40,19 @@ def test_two_balanced_lines_per_document(spark, dims):
 
 
 def test_cap_comes_before_conversion(spark, dims):
-    fact, _ = post(spark, dims, [dict(company_code="2000", base_amount=6_000_000, fx_rate=1.18, usd_rate=1.10)])
+    fact, _ = post(spark, dims, [dict(company_code="0932", base_amount=6_000_000, fx_rate=1.18, usd_rate=1.10)])
     assert fact[0]["amount_local"] == D("5900000.00")
     assert fact[0]["amount_usd"] == D("5500000.00")
 
 
 def test_conversion_rounds_half_up(spark, dims):
-    fact, _ = post(spark, dims, [dict(company_code="2000", base_amount=0.10, fx_rate=1.15, usd_rate=1.05)])
+    fact, _ = post(spark, dims, [dict(company_code="0932", base_amount=0.10, fx_rate=1.15, usd_rate=1.05)])
     assert fact[0]["amount_local"] == D("0.12")
     assert fact[0]["amount_usd"] == D("0.11")
 
 
 def test_euro_companies_ignore_the_local_rate(spark, dims):
-    fact, _ = post(spark, dims, [dict(company_code="1000", base_amount=10, fx_rate=1.17)])
+    fact, _ = post(spark, dims, [dict(company_code="0417", base_amount=10, fx_rate=1.17)])
     assert fact[0]["amount_local"] == D("10.00")
 
 
@@ -73,7 +73,7 @@ def test_account_rules_by_category(spark, dims):
     asset = keys_of(gl, "account_type", "gl_account_key", {"Asset"})
     liability = keys_of(gl, "account_type", "gl_account_key", {"Liability"})
     lowest = {line: min(keys_of(gl, "fs_line_item", "gl_account_key", {line})) for line in ["Receivables", "Payables", "PPE", "Cash"]}
-    rows = [dict(doc_id=i, doc_type=t) for i, t in enumerate(["DR", "RE", "AA", "SA", "PY"] * 20, start=1)]
+    rows = [dict(doc_id=i, doc_type=t) for i, t in enumerate(["BB", "PB", "WT", "HE", "PY"] * 20, start=1)]
     fact, rejected = post(spark, dims, rows)
     assert not rejected
     by_doc = {}
@@ -81,11 +81,11 @@ def test_account_rules_by_category(spark, dims):
         by_doc.setdefault(int(r["document_number"]), {})[r["debit_credit"]] = r["gl_account_key"]
     for doc_id, sides in by_doc.items():
         doc_type = rows[doc_id - 1]["doc_type"]
-        if doc_type == "DR":
+        if doc_type == "BB":
             assert sides["D"] == lowest["Receivables"] and sides["C"] in revenue
-        elif doc_type == "RE":
+        elif doc_type == "PB":
             assert sides["D"] in expense and sides["C"] == lowest["Payables"]
-        elif doc_type == "AA":
+        elif doc_type == "WT":
             assert (sides["D"], sides["C"]) == (lowest["PPE"], lowest["Cash"])
         else:
             assert sides["D"] in expense | asset and sides["C"] in revenue | liability
@@ -102,8 +102,8 @@ def test_quarantine_names_the_first_failed_rule(spark, dims):
         dict(doc_id=7, base_amount=None),
         dict(doc_id=8, base_amount=-0.01),
         dict(doc_id=9, usd_rate=None),
-        dict(doc_id=10, company_code="2000", fx_rate=None),
-        dict(doc_id=11, company_code="1000", fx_rate=None),
+        dict(doc_id=10, company_code="0932", fx_rate=None),
+        dict(doc_id=11, company_code="0417", fx_rate=None),
         dict(doc_id=12, base_amount=0),
         dict(doc_id=13, base_amount=99_000_000),
     ]

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from conftest import SF0001
+from source_tables import SF0001
 from ledgerspark import schemas
 from ledgerspark.sources import sinks
 from ledgerspark.sources.sql import query_scalar, run_query

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import ODD, SF0001
+from source_tables import ODD, SF0001
 from ledgerspark.operators import dimensions, posting
 from ledgerspark.operators.dedup import distinct_lines
 from ledgerspark.operators import journal as journal_ops
@@ -75,8 +75,8 @@ def test_a_line_delivered_thousands_of_times_loads_once(spark, tmp_path):
     from ledger_rows import journal, master
 
     landing, warehouse, checkpoint = (str(tmp_path / p) for p in ["landing", "warehouse", "checkpoint"])
-    hot = [dict(line_id=1, gl_account="400000", debit_credit="C", amount_local=10)] * 3000
-    rest = [dict(line_id=i, gl_account="600000", amount_local=i) for i in range(2, 40)]
+    hot = [dict(line_id=1, gl_account="702000", debit_credit="C", amount_local=10)] * 3000
+    rest = [dict(line_id=i, gl_account="845000", amount_local=i) for i in range(2, 40)]
     journal(spark, hot + rest).repartition(4).write.parquet(landing)
     start_journal_stream(spark, landing, master(spark), warehouse, checkpoint).awaitTermination()
     journal(spark, hot[:500]).write.mode("append").parquet(landing)

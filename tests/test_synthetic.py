@@ -4,7 +4,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from conftest import SF0001
+from source_tables import SF0001
 from ledgerspark.plans import warehouse as jobs
 
 
