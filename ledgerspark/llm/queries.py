@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.llm import decontamination, language, near_dedup, neighbours, packing, quality, secret_scan, sharding, toxicity
+from ledgerspark.llm import decontamination, language, near_dedup, neighbours, packing, quality, repeats, secret_scan, sharding, toxicity
 
 #: Tokens in a training sequence.
 SEQUENCE_TOKENS = 2048
@@ -111,3 +111,9 @@ def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five nearest neighbours, among all embeddings, of each whose id is divisible by 50."""
     embeddings = spark.read.parquet(f"{sf_dir}/embeddings.parquet")
     return neighbours.nearest_neighbours(embeddings, embeddings.where("vec_id % 50 = 0"))
+
+
+def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Removes passages that occur earlier in the corpus: word counts and a hash of what is left."""
+    found = repeats.drop_repeats(documents(spark, sf_dir))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
