@@ -25,7 +25,7 @@ from ledgerspark.sources.sinks import checkpoint_folder
 END_OF_DOCUMENT = 0
 
 #: Tokenized words that a Python worker remembers at most.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 
 #: Pieces of one length that are ranked together.
 PIECES_PER_BUCKET = 50_000
