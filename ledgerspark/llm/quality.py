@@ -109,8 +109,13 @@ def learn_quality(
                 values = pa.array([x.astype(np.float16).tobytes() for x in text_features(part.column("text"))], pa.binary())
                 yield pa.RecordBatch.from_arrays([part.column("id"), part.column("label"), values], names=["id", "label", "x"])
 
-    schema = T.StructType([docs.schema[doc_id], T.StructField("label", T.IntegerType()), T.StructField("x", T.BinaryType())])
-    schema[0].name = "id"
+    schema = T.StructType(
+        [
+            T.StructField("id", docs.schema[doc_id].dataType),
+            T.StructField("label", T.IntegerType()),
+            T.StructField("x", T.BinaryType()),
+        ]
+    )
     found = rated.select("id", "label", "text").mapInArrow(featured, schema).toArrow().sort_by("id")
     features = np.zeros((found.num_rows, 2 * (DIMENSIONS + STEPS)), np.float32)
     for row, x in zip(features, found.column("x"), strict=True):
