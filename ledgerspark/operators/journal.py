@@ -40,6 +40,12 @@ BAD_SIDE = "bad_side"
 BAD_AMOUNT = "bad_amount"
 LOADED = "loaded"
 
+#: Columns of a line that the rules look at.
+JUDGED_COLUMNS = [
+    "company_code", "gl_account", "cost_center", "profit_center", "doc_type",
+    "posting_date", "debit_credit", "amount_local", "amount_usd",
+]
+
 
 def classify_lines(lines: DataFrame, dims: Dimensions) -> DataFrame:
     """Distinct lines with their surrogate keys and quarantine reason (NULL if valid)."""

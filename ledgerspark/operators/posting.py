@@ -81,6 +81,8 @@ BAD_AMOUNT = "bad_amount"
 MISSING_RATE = "missing_rate"
 POSTED = "posted"
 
+#: Attributes of a document that its postings carry and no rule looks at.
+HEADER_COLUMNS = ["tax_code", "reference", "document_header_text", "created_by"]
 
 POOL_COLUMNS = ["rule", "side", "position", "gl_account_key"]
 
@@ -164,6 +166,14 @@ def posting_rules(dims: Dimensions) -> DataFrame:
     )
 
 
+def without_headers(documents: DataFrame) -> DataFrame:
+    """The documents with empty header attributes, for jobs that only need keys and amounts.
+
+    The attributes, long texts among them, are then neither read nor shuffled.
+    """
+    return documents.withColumns({c: F.lit(None).cast(documents.schema[c].dataType) for c in HEADER_COLUMNS})
+
+
 def classify_documents(
     documents: DataFrame, dims: Dimensions, deduplicate: bool = True, pools: DataFrame | None = None
 ) -> DataFrame:

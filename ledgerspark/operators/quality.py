@@ -89,6 +89,11 @@ def validate_master_data(master: MasterData) -> DataFrame:
     return checks.select("check_name", (F.col("offending") == 0).alias("passed"), "offending")
 
 
+def validate_codes(master: MasterData) -> DataFrame:
+    """The checks of the five code columns only: what loading posted lines relies on."""
+    return validate_master_data(master).where(F.col("check_name").isin([name for name, _ in CODE_CHECKS]))
+
+
 def failed_checks(checks: DataFrame) -> list[str]:
     """Names of the checks that failed; the check table is 13 rows, so it is collected."""
     return [row["check_name"] for row in checks.where(~F.col("passed")).collect()]

@@ -250,7 +250,7 @@ SIDE_TOTALS_SQL = """
 SELECT company_code AS Company_Code,
        COUNT(*) AS Lines,
        SUM(amount_local) AS Side_Total
-FROM (SELECT DISTINCT * FROM journal_lines)
+FROM (SELECT DISTINCT line_id, company_code, posting_date, debit_credit, amount_local FROM journal_lines)
 WHERE debit_credit = :side AND posting_date >= :since
 GROUP BY company_code
 """

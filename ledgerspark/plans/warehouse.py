@@ -66,19 +66,22 @@ class Warehouse:
         return read_written(self.spark, self.path(table), schema)
 
 
-def _validated_master(master: MasterData) -> None:
+def _validated_master(master: MasterData, checks=quality.validate_master_data) -> None:
     """Raises MasterDataError naming every failed master-data check."""
-    failed = quality.failed_checks(quality.validate_master_data(master))
+    failed = quality.failed_checks(checks(master))
     if failed:
         raise dim_ops.MasterDataError("master data failed checks: " + ", ".join(failed))
 
 
 def _dimensions(
-    spark: SparkSession, src: SourceTables, calendar: FiscalCalendar | None = None
+    spark: SparkSession,
+    src: SourceTables,
+    calendar: FiscalCalendar | None = None,
+    checks=quality.validate_master_data,
 ) -> Dimensions:
     """Dimensions of validated master data; raises before anything is written."""
     master = src.master()
-    _validated_master(master)
+    _validated_master(master, checks)
     return dim_ops.build_dimensions(spark, master, calendar, validate=False)
 
 
@@ -140,24 +143,23 @@ def validate_master_data(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _posting_run(spark: SparkSession, source_dir: str) -> posting.PostingRun:
+    """Postings without header attributes, for audits and totals."""
     src = SourceTables(spark, source_dir)
-    return posting.post_documents(src.posting_documents, _dimensions(spark, src))
+    return posting.post_documents(posting.without_headers(src.posting_documents), _dimensions(spark, src))
 
 
-def _write_posting(run: posting.PostingRun, warehouse: Warehouse) -> None:
-    """Replaces the fact and the quarantine, computing the classification once."""
-    run.classified.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        replace_table(run.fact, warehouse.path("fact_gl_posting"), FACT_PARTITIONS)
-        replace_table(run.quarantine, warehouse.path("posting_quarantine"))
-    finally:
-        run.classified.unpersist()
+def _write_posting(documents: DataFrame, dims: Dimensions, warehouse: Warehouse) -> None:
+    """Replaces the fact in one wide pass over the documents, and the quarantine in a narrow one."""
+    replace_table(posting.post_documents(documents, dims).fact, warehouse.path("fact_gl_posting"), FACT_PARTITIONS)
+    rejected = posting.post_documents(posting.without_headers(documents), dims).quarantine
+    replace_table(rejected, warehouse.path("posting_quarantine"))
 
 
 def post_documents(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Posts every document into ``fact_gl_posting``, rejected ones into the quarantine."""
     warehouse = Warehouse(spark, warehouse_dir)
-    _write_posting(_posting_run(spark, source_dir), warehouse)
+    src = SourceTables(spark, source_dir)
+    _write_posting(src.posting_documents, _dimensions(spark, src), warehouse)
     return warehouse.read("fact_gl_posting", schemas.FACT_GL_POSTING)
 
 
@@ -185,7 +187,7 @@ def posted_revenue_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly profit and loss of the postings, joined to the account dimension by key."""
     src = SourceTables(spark, source_dir)
     dims = _dimensions(spark, src)
-    fact = posting.post_documents(src.posting_documents, dims).fact
+    fact = posting.post_documents(posting.without_headers(src.posting_documents), dims).fact
     lines = fact.join(dims.gl_account.select("gl_account_key", "gl_account"), "gl_account_key")
     return reports.revenue_by_period(lines, dims.gl_account, dims.calendar)
 
@@ -197,7 +199,7 @@ def posted_trial_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     src = SourceTables(spark, source_dir)
     dims = _dimensions(spark, src)
-    fact = posting.post_documents(src.posting_documents, dims).fact
+    fact = posting.post_documents(posting.without_headers(src.posting_documents), dims).fact
     lines = posting.with_codes(fact, dims)
     return reports.trial_balance(lines, dims.company_code, dims.gl_account)
 
@@ -261,14 +263,17 @@ def _journal_classified(
     source_dir: str,
     month: tuple[int, int] | None = None,
     calendar: FiscalCalendar | None = None,
-) -> DataFrame:
+) -> tuple[DataFrame, DataFrame]:
+    """The feed's distinct lines classified: with all columns, and with only those that audits need."""
     src = SourceTables(spark, source_dir)
     lines = src.journal_lines
     if month is not None:
         year, number = month
         first = F.make_date(F.lit(year), F.lit(number), F.lit(1))
         lines = lines.where((F.col("posting_date") >= first) & (F.col("posting_date") <= F.last_day(first)))
-    return journal.classify_lines(distinct_lines(lines), _dimensions(spark, src, calendar))
+    dims = _dimensions(spark, src, calendar, quality.validate_codes)
+    narrow = distinct_lines(lines, ["document_number", *journal.JUDGED_COLUMNS])
+    return journal.classify_lines(distinct_lines(lines), dims), journal.classify_lines(narrow, dims)
 
 
 def _quarantine_rows(classified: DataFrame) -> DataFrame:
@@ -285,30 +290,28 @@ def _quarantine_rows(classified: DataFrame) -> DataFrame:
 def period_close_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per fiscal month: lines, documents, unbalanced documents, late and rejected lines, ready."""
     src = SourceTables(spark, source_dir)
-    dims = _dimensions(spark, src)
-    classified = journal.classify_lines(distinct_lines(src.journal_lines), dims)
+    dims = _dimensions(spark, src, checks=quality.validate_codes)
+    lines = distinct_lines(src.journal_lines, ["document_number", "entered_at", *journal.JUDGED_COLUMNS])
+    classified = journal.classify_lines(lines, dims)
     return journal.period_close_status(classified, dims.calendar)
 
 
 def journal_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Feed lines the load rejects, each with the first rule it fails."""
-    return journal.quarantined_lines(_journal_classified(spark, source_dir))
+    return journal.quarantined_lines(_journal_classified(spark, source_dir)[1])
 
 
 def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines and amount per load outcome, adding up to the feed's distinct lines."""
-    return journal.load_audit(_journal_classified(spark, source_dir))
+    return journal.load_audit(_journal_classified(spark, source_dir)[1])
 
 
 def load_journal_lines(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Loads every distinct valid feed line into ``fact_journal_line``, replacing it."""
     warehouse = Warehouse(spark, warehouse_dir)
-    classified = _journal_classified(spark, source_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        replace_table(journal.loaded_lines(classified), warehouse.path("fact_journal_line"), FACT_PARTITIONS)
-        replace_table(_quarantine_rows(classified), warehouse.path("journal_quarantine"), QUARANTINE_PARTITIONS)
-    finally:
-        classified.unpersist()
+    classified, narrow = _journal_classified(spark, source_dir)
+    replace_table(journal.loaded_lines(classified), warehouse.path("fact_journal_line"), FACT_PARTITIONS)
+    replace_table(_quarantine_rows(narrow), warehouse.path("journal_quarantine"), QUARANTINE_PARTITIONS)
     return warehouse.read("fact_journal_line", schemas.FACT_JOURNAL_LINE)
 
 
@@ -336,13 +339,9 @@ def load_period_journal(
     key = (year - calendar.first_year) * 12 + month
     fact_slice = f"{warehouse.path('fact_journal_line')}/fiscal_period_key={key}"
     quarantine_slice = f"{warehouse.path('journal_quarantine')}/posting_month={year:04d}-{month:02d}"
-    classified = _journal_classified(spark, source_dir, (year, month), calendar)
-    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        replace_table(journal.loaded_lines(classified).drop("fiscal_period_key"), fact_slice)
-        replace_table(_quarantine_rows(classified).drop("posting_month"), quarantine_slice)
-    finally:
-        classified.unpersist()
+    classified, narrow = _journal_classified(spark, source_dir, (year, month), calendar)
+    replace_table(journal.loaded_lines(classified).drop("fiscal_period_key"), fact_slice)
+    replace_table(_quarantine_rows(narrow).drop("posting_month"), quarantine_slice)
     fact = warehouse.read("fact_journal_line", schemas.FACT_JOURNAL_LINE)
     return fact.where(F.col("fiscal_period_key") == key)
 
@@ -385,7 +384,7 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str |
         fiscal_period=written["dim_fiscal_period"],
         calendar=dims.calendar,
     )
-    _write_posting(posting.post_documents(src.posting_documents, keyed), warehouse)
+    _write_posting(src.posting_documents, keyed, warehouse)
     written["fact_gl_posting"] = warehouse.read("fact_gl_posting", schemas.FACT_GL_POSTING)
     replace_table(reports.ledger_balance(written["fact_gl_posting"]), warehouse.path("ledger_balance"))
     stats = quality.table_stats({table: written[table] for table in WAREHOUSE_TABLES})

@@ -43,7 +43,7 @@ def start_journal_stream(
     The collapsed arrivals and both queries' progress live under
     ``checkpoint_dir``.
     """
-    failed = quality.failed_checks(quality.validate_master_data(master))
+    failed = quality.failed_checks(quality.validate_codes(master))
     if failed:
         raise dim_ops.MasterDataError("master data failed checks: " + ", ".join(failed))
     dims = dim_ops.build_dimensions(spark, master, validate=False)

@@ -65,6 +65,18 @@ def test_load_and_quarantine_partition_the_distinct_lines(spark, scratch):
     assert sorted(tuple(r) for r in quarantine.collect()) == sorted(tuple(r) for r in rejected.collect())
 
 
+def test_lines_load_without_the_accounts_that_only_posting_needs(spark, scratch, tmp_path):
+    source = str(tmp_path / "source")
+    for name in ["company_codes", "cost_centers", "profit_centers", "document_types", "journal_lines"]:
+        spark.read.parquet(f"{SF0001}/{name}.parquet").write.parquet(f"{source}/{name}.parquet")
+    accounts = spark.read.parquet(f"{SF0001}/gl_accounts.parquet")
+    accounts.where("fs_line_item != 'PPE'").write.parquet(f"{source}/gl_accounts.parquet")
+    fact = jobs.load_journal_lines(spark, source, scratch)
+    rejected = jobs.journal_quarantine(spark, source)
+    assert fact.count() + rejected.count() == SourceTables(spark, source).journal_lines.select("line_id").distinct().count()
+    assert fact.count() > 0
+
+
 def test_period_reload_replaces_only_its_month(spark, scratch):
     jobs.load_journal_lines(spark, SF0001, scratch)
     warehouse = jobs.Warehouse(spark, scratch)

@@ -3,6 +3,7 @@
 import pytest
 
 from source_tables import SF0001
+from ledgerspark.plans import dashboards
 from ledgerspark.plans import reports as jobs
 from ledgerspark.plans import warehouse
 
@@ -33,6 +34,17 @@ def test_scans_read_only_used_columns(spark):
     assert "ReadSchema: struct<line_id:bigint,amount_local:decimal(18,2),debit_credit:string>" in text
 
 
+@pytest.mark.parametrize(
+    "job",
+    [warehouse.posting_quarantine, warehouse.posting_audit, warehouse.posted_ledger_balance,
+     warehouse.posted_revenue_by_period, warehouse.posted_trial_balance, warehouse.journal_quarantine,
+     warehouse.load_audit, warehouse.period_close_status, dashboards.run_query],
+)
+def test_audits_read_no_header_text(spark, job):
+    scans = [line for line in plan(job(spark, SF0001)).splitlines() if "ReadSchema" in line]
+    assert scans and not any("document_header_text" in line for line in scans)
+
+
 @pytest.mark.parametrize(
     "job",
     [jobs.revenue_by_company, jobs.largest_documents, jobs.document_balance_check,
