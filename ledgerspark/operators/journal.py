@@ -94,6 +94,12 @@ def quarantined_lines(classified: DataFrame) -> DataFrame:
     return rejected.select("line_id", "document_number", "reason")
 
 
+def quarantine_rows(classified: DataFrame) -> DataFrame:
+    """Rejected lines with the posting month their quarantine partition is named by."""
+    month = F.date_format("posting_date", "yyyy-MM").alias("posting_month")
+    return classified.where(F.col("reason").isNotNull()).select("line_id", "document_number", "reason", month)
+
+
 def load_audit(classified: DataFrame) -> DataFrame:
     """Lines and amount per outcome, 'loaded' or a reason; lines add up to the distinct lines."""
     outcome = F.coalesce(F.col("reason"), F.lit(LOADED))

@@ -11,6 +11,9 @@ Warehouse layout, one Parquet folder per table under the warehouse root:
 - ``journal_quarantine``: rejected feed lines, partitioned by posting month;
 - ``ledger_balance``: the debit and credit totals recorded after a refresh.
 
+Facts and quarantines are further partitioned by ``batch_id``, so that streams
+can add to the tables that batch jobs load and replace a repeated batch.
+
 Every job validates before it writes, so a failed check leaves the existing
 tables untouched, and every write is deterministic, so rerunning a job, or
 running it again after a stop, leaves the same tables.
@@ -32,6 +35,7 @@ from ledgerspark.operators.dedup import distinct_lines, earliest_deliveries, not
 from ledgerspark.operators.synthetic import synthesize_documents
 from ledgerspark.sources.sinks import (
     append_table,
+    of_batch,
     read_written,
     replace_table,
     shared_folder,
@@ -39,8 +43,8 @@ from ledgerspark.sources.sinks import (
 )
 from ledgerspark.sources.tables import SourceTables
 
-FACT_PARTITIONS = ["fiscal_period_key"]
-QUARANTINE_PARTITIONS = ["posting_month"]
+FACT_PARTITIONS = ["fiscal_period_key", "batch_id"]
+QUARANTINE_PARTITIONS = ["posting_month", "batch_id"]
 
 DIMENSION_SCHEMAS = {
     "dim_company_code": schemas.DIM_COMPANY_CODE,
@@ -150,9 +154,9 @@ def _posting_run(spark: SparkSession, source_dir: str) -> posting.PostingRun:
 
 def _write_posting(documents: DataFrame, dims: Dimensions, warehouse: Warehouse) -> None:
     """Replaces the fact in one wide pass over the documents, and the quarantine in a narrow one."""
-    replace_table(posting.post_documents(documents, dims).fact, warehouse.path("fact_gl_posting"), FACT_PARTITIONS)
+    replace_table(of_batch(posting.post_documents(documents, dims).fact), warehouse.path("fact_gl_posting"), FACT_PARTITIONS)
     rejected = posting.post_documents(posting.without_headers(documents), dims).quarantine
-    replace_table(rejected, warehouse.path("posting_quarantine"))
+    replace_table(of_batch(rejected), warehouse.path("posting_quarantine"), ["batch_id"])
 
 
 def post_documents(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -276,17 +280,6 @@ def _journal_classified(
     return journal.classify_lines(distinct_lines(lines), dims), journal.classify_lines(narrow, dims)
 
 
-def _quarantine_rows(classified: DataFrame) -> DataFrame:
-    """Rejected lines with the posting month their quarantine partition is named by."""
-    rejected = classified.where(F.col("reason").isNotNull())
-    return rejected.select(
-        "line_id",
-        "document_number",
-        "reason",
-        F.date_format("posting_date", "yyyy-MM").alias("posting_month"),
-    )
-
-
 def period_close_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per fiscal month: lines, documents, unbalanced documents, late and rejected lines, ready."""
     src = SourceTables(spark, source_dir)
@@ -310,8 +303,8 @@ def load_journal_lines(spark: SparkSession, source_dir: str, warehouse_dir: str
     """Loads every distinct valid feed line into ``fact_journal_line``, replacing it."""
     warehouse = Warehouse(spark, warehouse_dir)
     classified, narrow = _journal_classified(spark, source_dir)
-    replace_table(journal.loaded_lines(classified), warehouse.path("fact_journal_line"), FACT_PARTITIONS)
-    replace_table(_quarantine_rows(narrow), warehouse.path("journal_quarantine"), QUARANTINE_PARTITIONS)
+    replace_table(of_batch(journal.loaded_lines(classified)), warehouse.path("fact_journal_line"), FACT_PARTITIONS)
+    replace_table(of_batch(journal.quarantine_rows(narrow)), warehouse.path("journal_quarantine"), QUARANTINE_PARTITIONS)
     return warehouse.read("fact_journal_line", schemas.FACT_JOURNAL_LINE)
 
 
@@ -340,8 +333,8 @@ def load_period_journal(
     fact_slice = f"{warehouse.path('fact_journal_line')}/fiscal_period_key={key}"
     quarantine_slice = f"{warehouse.path('journal_quarantine')}/posting_month={year:04d}-{month:02d}"
     classified, narrow = _journal_classified(spark, source_dir, (year, month), calendar)
-    replace_table(journal.loaded_lines(classified).drop("fiscal_period_key"), fact_slice)
-    replace_table(_quarantine_rows(narrow).drop("posting_month"), quarantine_slice)
+    replace_table(of_batch(journal.loaded_lines(classified).drop("fiscal_period_key")), fact_slice, ["batch_id"])
+    replace_table(of_batch(journal.quarantine_rows(narrow).drop("posting_month")), quarantine_slice, ["batch_id"])
     fact = warehouse.read("fact_journal_line", schemas.FACT_JOURNAL_LINE)
     return fact.where(F.col("fiscal_period_key") == key)
 
@@ -432,8 +425,8 @@ def append_documents(
     run = posting.posting_run(batch, dims, deduplicate=False)
     run.classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        appended = append_table(run.fact, fact_path, FACT_PARTITIONS)
-        append_table(run.quarantine, quarantine_path)
+        appended = append_table(of_batch(run.fact), fact_path, FACT_PARTITIONS)
+        append_table(of_batch(run.quarantine), quarantine_path, ["batch_id"])
     finally:
         run.classified.unpersist()
     return appended

@@ -12,7 +12,16 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructType
+from pyspark.sql.types import DoubleType, FloatType, IntegerType, StructField, StructType
+
+
+#: ``batch_id`` of the rows that batch jobs write; those of a stream have its batch's number from 0.
+WHOLE_LOAD = -1
+
+
+def of_batch(df: DataFrame, batch_id: int = WHOLE_LOAD) -> DataFrame:
+    """The rows with their ``batch_id``: the innermost partition of tables that jobs and streams share."""
+    return df.withColumn("batch_id", F.lit(batch_id))
 
 
 def normalize_nulls(df: DataFrame) -> DataFrame:
@@ -88,6 +97,14 @@ def read_written(
     return df.select([f.name for f in schema.fields])
 
 
+def read_whole_loads(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The rows that batch jobs wrote to a shared table, or None if there is no table yet."""
+    if not table_exists(spark, path):
+        return None
+    schema = StructType([*schema.fields, StructField("batch_id", IntegerType())])
+    return spark.read.schema(schema).parquet(path).where(F.col("batch_id") == WHOLE_LOAD)
+
+
 def checkpoint_folder(spark: SparkSession) -> str:
     """The session's shared checkpoint folder (``spark.checkpoint.dir``).
 

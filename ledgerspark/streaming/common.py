@@ -3,13 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from ledgerspark.sources.sinks import ensure_folder, read_written, replace_partitions
-
-BATCH_PARTITIONS = ["batch_id"]
+from ledgerspark.sources.sinks import ensure_folder, of_batch, read_written, replace_partitions
 
 
 def read_landing(
@@ -22,9 +19,12 @@ def read_landing(
     return reader.parquet(landing_dir)
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Writes one micro-batch's rows, replacing whatever an earlier try of it wrote."""
-    replace_partitions(df.withColumn("batch_id", F.lit(batch_id)), path, BATCH_PARTITIONS)
+def write_batch(df: DataFrame, path: str, batch_id: int, within: tuple[str, ...] = ()) -> None:
+    """Writes one micro-batch's rows, replacing whatever an earlier try of it wrote.
+
+    ``within`` names the table's outer partition columns.
+    """
+    replace_partitions(of_batch(df, batch_id), path, [*within, "batch_id"])
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -20,6 +20,8 @@ from ledgerspark import schemas
 from ledgerspark.model import MasterData
 from ledgerspark.operators import dimensions as dim_ops
 from ledgerspark.operators import journal, quality
+from ledgerspark.operators.dedup import not_seen_before
+from ledgerspark.sources.sinks import checkpoint_folder, read_whole_loads
 from ledgerspark.streaming.common import (
     StreamChain,
     read_batches,
@@ -40,21 +42,27 @@ def start_journal_stream(
 ) -> StreamChain:
     """Starts loading the lines landing in ``landing_dir`` into ``fact_journal_line``.
 
-    The collapsed arrivals and both queries' progress live under
+    Lines that a batch job loaded or quarantined in the same warehouse are
+    skipped. The collapsed arrivals and both queries' progress live under
     ``checkpoint_dir``.
     """
     failed = quality.failed_checks(quality.validate_codes(master))
     if failed:
         raise dim_ops.MasterDataError("master data failed checks: " + ", ".join(failed))
     dims = dim_ops.build_dimensions(spark, master, validate=False)
+    checkpoint_folder(spark)
     fact_path = f"{warehouse_dir.rstrip('/')}/fact_journal_line"
     quarantine_path = f"{warehouse_dir.rstrip('/')}/journal_quarantine"
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        classified = journal.classify_lines(batch, dims).persist()
+        for path, schema in ((fact_path, schemas.FACT_JOURNAL_LINE), (quarantine_path, schemas.JOURNAL_QUARANTINE)):
+            known = read_whole_loads(spark, path, schema)
+            batch = batch if known is None else not_seen_before(batch, known, "line_id")
+        # the tables written below are read above, so what is new is stored first
+        classified = journal.classify_lines(batch.checkpoint(), dims).persist()
         try:
-            write_batch(journal.loaded_lines(classified), fact_path, batch_id)
-            write_batch(journal.quarantined_lines(classified), quarantine_path, batch_id)
+            write_batch(journal.loaded_lines(classified), fact_path, batch_id, ("fiscal_period_key",))
+            write_batch(journal.quarantine_rows(classified), quarantine_path, batch_id, ("posting_month",))
         finally:
             classified.unpersist()
 

@@ -8,7 +8,7 @@ Every micro-batch runs the batch merge: it keeps the earliest delivery of
 each doc_id in the batch, skips doc_ids that earlier batches already
 handled, posts the rest, and records their doc_ids in ``posting_keys``.
 The fact, the quarantine and the keys of batch N are written into
-partitions ``batch_id=N`` and the skip only looks at keys of batches before
+partitions ``batch_id=N`` (documents that batch jobs handled are skipped) and the skip only looks at keys of batches before
 N, so a batch replayed after a failure or a restart produces and replaces
 exactly its own rows. The keys table is the stream's memory: one bigint per
 document, scanned (never shuffled) after being cut down to the batch's ids.
@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerspark import schemas
+from ledgerspark.functions.ledger import document_number
 from ledgerspark.model import MasterData
 from ledgerspark.operators import dimensions as dim_ops
 from ledgerspark.operators import posting, quality
 from ledgerspark.operators.dedup import earliest_deliveries, not_seen_before
-from ledgerspark.sources.sinks import table_exists
+from ledgerspark.sources.sinks import checkpoint_folder, read_whole_loads, table_exists
 from ledgerspark.streaming.common import read_batches, read_landing, write_batch
 
 
@@ -50,6 +51,7 @@ def start_posting_stream(
     if failed:
         raise dim_ops.MasterDataError("master data failed checks: " + ", ".join(failed))
     dims = dim_ops.build_dimensions(spark, master, validate=False)
+    checkpoint_folder(spark)
     root = warehouse_dir.rstrip("/")
     fact_path = f"{root}/fact_gl_posting"
     quarantine_path = f"{root}/posting_quarantine"
@@ -60,10 +62,18 @@ def start_posting_stream(
         if table_exists(spark, keys_path):
             history = spark.read.parquet(keys_path).where(F.col("batch_id") < batch_id)
             fresh = not_seen_before(fresh, history)
-        run = posting.posting_run(fresh, dims, deduplicate=False)
+        posted = read_whole_loads(spark, fact_path, schemas.FACT_GL_POSTING)
+        if posted is not None:
+            numbered = fresh.withColumn("document_number", document_number(F.col("doc_id")))
+            fresh = not_seen_before(numbered, posted, "document_number").drop("document_number")
+        rejected = read_whole_loads(spark, quarantine_path, schemas.POSTING_QUARANTINE)
+        if rejected is not None:
+            fresh = not_seen_before(fresh, rejected)
+        # the tables written below are read above, so what is new is stored first
+        run = posting.posting_run(fresh.checkpoint(), dims, deduplicate=False)
         classified = run.classified.persist()
         try:
-            write_batch(run.fact, fact_path, batch_id)
+            write_batch(run.fact, fact_path, batch_id, ("fiscal_period_key",))
             write_batch(run.quarantine, quarantine_path, batch_id)
             write_batch(classified.select("doc_id"), keys_path, batch_id)
         finally:

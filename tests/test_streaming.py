@@ -9,6 +9,7 @@ from ledgerspark.operators import dimensions, posting
 from ledgerspark.operators.dedup import distinct_lines
 from ledgerspark.operators import journal as journal_ops
 from ledgerspark.operators.reports import monthly_balance_check
+from ledgerspark.plans import warehouse as jobs
 from ledgerspark.sources.tables import SourceTables
 from ledgerspark.streaming.balance import current_balance, start_balance_stream
 from ledgerspark.streaming.journal import loaded_fact, start_journal_stream
@@ -61,6 +62,30 @@ def test_journal_stream_equals_batch(spark, src, tmp_path):
     assert rows(loaded_fact(spark, warehouse)) == rows(batch)
 
 
+def test_streams_add_to_a_loaded_warehouse(spark, src, tmp_path):
+    lines, documents, warehouse = (str(tmp_path / p) for p in ["lines", "documents", "warehouse"])
+    source = str(tmp_path / "source")
+    for name in ["company_codes", "gl_accounts", "cost_centers", "profit_centers", "document_types"]:
+        src.read(name).write.parquet(f"{source}/{name}.parquet")
+    arrived, entered = (x.where("posting_date >= '2025-12-01'") for x in (src.journal_lines, src.posting_documents))
+    arrived.where("line_id % 2 = 0").write.parquet(f"{source}/journal_lines.parquet")
+    entered.where("doc_id % 2 = 0").write.parquet(f"{source}/posting_documents.parquet")
+    jobs.load_journal_lines(spark, source, warehouse)
+    jobs.post_documents(spark, source, warehouse)
+    arrived.write.parquet(lines)
+    entered.write.parquet(documents)
+    master = src.master()
+    start_posting_stream(spark, documents, master, warehouse, str(tmp_path / "posting")).awaitTermination()
+    dims = dimensions.build_dimensions(spark, master)
+    assert rows(posted_fact(spark, warehouse)) == rows(posting.post_documents(entered, dims).fact)
+    loaded = rows(journal_ops.loaded_lines(journal_ops.classify_lines(distinct_lines(arrived), dims)))
+    for attempt in ("first", "repeated"):  # a new checkpoint delivers the same batch again
+        start_journal_stream(spark, lines, master, warehouse, str(tmp_path / attempt)).awaitTermination()
+        assert rows(loaded_fact(spark, warehouse)) == loaded
+    jobs.load_period_journal(spark, SF0001, warehouse, 2025, 12)
+    assert rows(loaded_fact(spark, warehouse)) == loaded
+
+
 def test_balance_stream_equals_batch(spark, src, tmp_path):
     landing, output, checkpoint = (str(tmp_path / p) for p in ["landing", "balance", "checkpoint"])
 
