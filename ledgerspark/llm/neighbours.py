@@ -19,9 +19,13 @@ from pyspark.sql import types as T
 #: Vectors that the lists' centres are fitted on, at most.
 SAMPLE_ROWS = 10_000
 
-#: Vectors in a list on average, and lists at most: this bounds the centres.
+#: Vectors in a list on average at least, and lists at most: this bounds the centres.
 LIST_ROWS, MOST_LISTS = 1000, 4096
 
+#: Queries whose neighbours are searched among all vectors, to measure recall,
+#: and the share of these neighbours that the lists must lead to.
+TRIAL_ROWS, RECALL = 256, 0.95
+
 #: Columns added up between two tests.
 COLUMNS = 16
 
@@ -105,6 +109,40 @@ def near_rows(query: np.ndarray, turned: np.ndarray, k: int, limit: float) -> tu
     return rows[so_far <= limit + 1e-5], limit
 
 
+def _true_neighbours(stored: DataFrame, ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` nearest of all vectors to each of a few queries: the query's row and the vector."""
+    unit = queries / np.linalg.norm(queries, axis=1, keepdims=True)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            own, rows = batch.column("id").to_numpy(), _matrix(batch.column("vector"))
+            score = unit @ (rows / np.linalg.norm(rows, axis=1, keepdims=True)).T
+            score[ids[:, None] == own] = -np.inf
+            best = np.argpartition(-score, min(k, len(rows)) - 1, axis=1)[:, :k]
+            query, at = np.repeat(np.arange(len(ids)), best.shape[1]), best.ravel()
+            query, at = (x[score[query, at] > -np.inf] for x in (query, at))
+            found = [pa.array(x) for x in (query, own[at], score[query, at], [x.tobytes() for x in rows[at]])]
+            yield pa.RecordBatch.from_arrays(found, names=["query", "id", "score", "vector"])
+
+    found = stored.mapInArrow(scan, "query long, id long, score double, vector binary")
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "id"))
+    rows = found.withColumn("rank", rank).where(F.col("rank") <= k).select("query", "vector").collect()
+    return np.array([r.query for r in rows], int), np.array([np.frombuffer(r.vector) for r in rows]).reshape(-1, queries.shape[1])
+
+
+def recall(lists: Lists, probes: int, queries: np.ndarray, query: np.ndarray, near: np.ndarray) -> float:
+    """The share of true neighbours (``near``, each of the query in row ``query``) that a search finds."""
+    asked, turned = lists.turned(queries), lists.turned(near)
+    found = (lists.nearest(asked, probes)[query] == lists.nearest(turned, 1)).any(axis=1)
+    for i in np.unique(query):  # even a limit that is as low as it gets must not abandon them
+        own = np.flatnonzero(query == i)
+        limit = float(((turned[own] - asked[i]) ** 2).sum(axis=1).max())
+        found[np.delete(own, near_rows(asked[i], turned[own], len(own), limit)[0])] = False
+    return float(found.mean()) if len(found) else 1.0
+
+
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, *, k: int = 5, probes: int = 24, vec_id: str = "vec_id", vector: str = "embedding"
 ) -> DataFrame:
@@ -114,7 +152,9 @@ def nearest_neighbours(
     neighbour of its own id. Ties go to the smaller id. Vectors that are null,
     zero, of another length than most or hold null or non-finite components
     take no part. Each query looks into its ``probes`` nearest lists, so a few
-    neighbours may be missed; the scores are exact.
+    neighbours may be missed; the scores are exact. The less the vectors cluster,
+    the fewer and larger the lists are, up to a search of all vectors: they must
+    lead to RECALL of the true neighbours of some of the queries.
     """
 
     def usable(df: DataFrame) -> DataFrame:
@@ -131,7 +171,16 @@ def nearest_neighbours(
     size, rows = sizes[0]
     stored, asked = (x.where(F.size("vector") == size) for x in (stored, asked))
     sample = stored.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).toArrow().column("vector").combine_chunks()
-    lists = fit_lists(_matrix(sample), min(MOST_LISTS, rows // LIST_ROWS + 1))
+    sample, count = _matrix(sample), min(MOST_LISTS, rows // LIST_ROWS + 1)
+    lists = fit_lists(sample, count)
+    if count > probes:
+        trial = asked.orderBy(F.xxhash64("id"), "id").limit(TRIAL_ROWS).toArrow().combine_chunks()
+        if trial.num_rows:
+            tried = _matrix(trial.column("vector").combine_chunks())
+            true = _true_neighbours(stored, trial.column("id").to_numpy(), tried, k)
+            while count > probes and recall(lists, probes, tried, *true) < RECALL:
+                count = count * 3 // 4
+                lists = fit_lists(sample, count)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         limits: dict[int, float] = {}
