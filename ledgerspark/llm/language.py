@@ -20,6 +20,9 @@ DIMENSIONS = 2048
 #: The label of texts without any letter.
 UNDETERMINED = "und"
 
+#: Cells that texts are drawn by: far more than any language has texts for each that is drawn.
+DRAWN_BY = 1_000_000_000_039
+
 #: A text further from every centroid than nearly all texts of that language is not accepted.
 ACCEPTED_SHARE = 0.995
 
@@ -89,16 +92,19 @@ def _letters(text: str) -> Column:
 
 
 def learn_languages(docs: DataFrame, *, text: str = "text", lang: str = "lang", per_language: int = 1000) -> Centroids:
-    """Fits centroids on about ``per_language`` texts of each language at most.
+    """Fits centroids on about ``per_language`` different texts of each language at most.
 
-    Rows without text or language are left out.
+    Rows without text or language are left out. Copies of a text count once, so
+    a language of much-copied texts is learnt like any other.
     """
     known = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
-    shares = {r.lang: min(1.0, per_language / r["count"]) for r in known.groupBy("lang").count().collect()}
+    known = known.withColumn("hash", F.xxhash64("text"))
+    different = known.select("lang", "hash").distinct().groupBy("lang").count()
+    shares = {r.lang: min(1.0, per_language / r["count"]) for r in different.collect()}
     if not shares:
         return fit_centroids(np.zeros((0, DIMENSIONS)), [])
     share = F.create_map(*(F.lit(x) for pair in shares.items() for x in pair))[F.col("lang")]
-    chosen = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003)
+    chosen = known.where(F.pmod("hash", F.lit(DRAWN_BY)) < share * DRAWN_BY).dropDuplicates(["lang", "hash"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
