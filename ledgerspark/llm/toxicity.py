@@ -20,8 +20,12 @@ CELLS = 1 << 20
 #: Words of the whole corpus that the prior counts as much as.
 PRIOR_WORDS = 20_000
 
-#: Standard errors within which a word's log-odds count as chance.
-CHANCE = 3
+#: Standard errors within which a word's log-odds may count as chance: cross-validation
+#: chooses one, and the last serves where there are too few labelled texts for it.
+CHANCES = (0.0, 0.5, 1.0, 1.5, 2.0, 2.5, 3.0)
+
+#: Parts that labelled texts are dealt into for cross-validation.
+FOLDS = 3
 
 #: What each word costs a segment, so that chance words don't join passages.
 WORD_COST = 1.0
@@ -34,17 +38,20 @@ def _cells(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (hashes % np.uint64(CELLS)).astype(np.int64), word_bounds(starts, offsets)
 
 
-def word_log_odds(toxic: np.ndarray, clean: np.ndarray, corpus: np.ndarray) -> np.ndarray:
-    """How much likelier a word is in toxic than in clean texts.
+def word_log_odds(toxic: np.ndarray, clean: np.ndarray, corpus: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How much likelier a word is in toxic than in clean texts, and the standard error.
 
-    The prior is Dirichlet in proportion to the whole corpus. What lies within
-    CHANCE standard errors of zero counts as zero.
+    The prior is Dirichlet in proportion to the whole corpus.
     """
     prior = PRIOR_WORDS * (corpus + 1e-3) / (corpus + 1e-3).sum()
     a, b = toxic + prior, clean + prior
     odds = np.log(a / (a.sum() - a)) - np.log(b / (b.sum() - b))
-    sure = np.maximum(np.abs(odds) - CHANCE * np.sqrt(1 / a + 1 / b), 0)
-    return (np.sign(odds) * sure).astype(np.float32)
+    return odds.astype(np.float32), np.sqrt(1 / a + 1 / b).astype(np.float32)
+
+
+def word_scores(odds: np.ndarray, errors: np.ndarray, chance: float) -> np.ndarray:
+    """What words add to a segment: log-odds within ``chance`` standard errors of zero count as zero."""
+    return np.sign(odds) * np.maximum(np.abs(odds) - np.float32(chance) * errors, 0) - np.float32(WORD_COST)
 
 
 def decay(scores: np.ndarray, weights: np.ndarray) -> float:
@@ -97,6 +104,12 @@ class ToxicityModel:
     intercept: float = -3.0
     slope: float = 0.0
 
+    def fit_scale(self, best: np.ndarray, words: np.ndarray, label: np.ndarray) -> None:
+        """Fits ``scale`` to the best segments of the clean texts (label 0)."""
+        # for clean texts scale * words * exp(-rate * best) follows the exponential distribution of mean 1
+        chance = words[label == 0] * np.exp(-self.rate * best[label == 0])
+        self.scale = float(1 / max(chance.mean(), 1e-12)) if len(chance) else 1.0
+
     def evidence(self, best: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Minus the log of the chance that a clean text of this length has a segment with this score."""
         expected = self.scale * np.maximum(words, 1) * np.exp(-self.rate * np.minimum(best, 500 / self.rate))
@@ -156,6 +169,43 @@ def _passages(
     return chosen.mapInArrow(scan, schema)
 
 
+def _chosen_chance(labelled: DataFrame, clean: np.ndarray, toxic: np.ndarray, corpus: np.ndarray) -> float:
+    """The one of CHANCES whose probabilities fit labelled texts best, each text judged by the other folds.
+
+    ``clean`` and ``toxic`` have a row of word counts for each fold.
+    """
+    others = [(toxic.sum(axis=0) - toxic[k], clean.sum(axis=0) - clean[k]) for k in range(FOLDS)]
+    if not all(x.any() for pair in others for x in pair):
+        return CHANCES[-1]
+    learnt = [word_log_odds(*pair, corpus) for pair in others]
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in batches_of_texts(batch, "text"):
+                cells, bounds = _cells(part.column("text"))
+                best = []
+                for a, b, fold in zip(bounds, bounds[1:], part.column("fold").to_pylist(), strict=False):
+                    odds, errors = (x[cells[a:b]] for x in learnt[fold])
+                    totals = (np.cumsum(np.append(0.0, word_scores(odds, errors, x))) for x in CHANCES)
+                    best.append([float((x - np.minimum.accumulate(x)).max()) for x in totals])
+                columns = [part.column("fold"), part.column("label"), pa.array(np.diff(bounds), pa.int64()), pa.array(best, pa.list_(pa.float64()))]
+                yield pa.RecordBatch.from_arrays(columns, names=["fold", "label", "words", "best"])
+
+    seen = labelled.mapInArrow(scan, "fold int, label int, words long, best array<double>").collect()
+    fold, label, words = np.array([(r.fold, r.label, r.words) for r in seen]).T
+    best, losses = np.array([r.best for r in seen]), []
+    for i, chance in enumerate(CHANCES):
+        evidence = np.zeros(len(seen))
+        for k, (_, known) in enumerate(others):
+            own, used = fold == k, np.flatnonzero(known)
+            model = ToxicityModel(np.zeros(0), rate=decay(word_scores(*(x[used] for x in learnt[k]), chance), known[used]))
+            model.fit_scale(best[own, i], words[own], label[own])
+            evidence[own] = np.minimum(model.evidence(best[own, i], words[own]), 50)
+        intercept, slope = _logistic(evidence, label)
+        losses.append(np.logaddexp(0, np.where(label == 1, -1, 1) * (intercept + slope * evidence)).mean())
+    return CHANCES[int(np.argmin(losses))]
+
+
 def learn_toxicity(
     docs: DataFrame, labels: DataFrame, toxic: Column, *, doc_id: str = "doc_id", text: str = "text", rows: int = 20_000
 ) -> ToxicityModel:
@@ -167,40 +217,40 @@ def learn_toxicity(
     sample = labelled_sample(labels, toxic.cast("int"), rows, doc_id=doc_id)
     texts = docs.select(F.col(doc_id).alias("id"), F.lower(F.coalesce(text, F.lit(""))).alias("text"))
     once = texts.join(sample, "id").groupBy(F.xxhash64("text")).agg(F.min_by(F.struct("id", "label"), "id").alias("row"))
-    sample = F.broadcast(once.select("row.*"))  # no more rows than the sample had
+    fold = F.pmod(F.xxhash64("id"), F.lit(FOLDS)).cast("int").alias("fold")
+    sample = F.broadcast(once.select("row.*").select("id", "label", fold))  # no more rows than the sample had
+    names = [f"{x}{k}" for k in range(FOLDS) for x in ("clean", "toxic")] + ["corpus"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # row 0: clean, 1: toxic, 2: all texts
-        counts = np.zeros((3, CELLS), np.int64)
+        # for each fold a row of clean and one of toxic texts, then one of all texts
+        counts = np.zeros((len(names), CELLS), np.int64)
         for batch in batches:
             for part in batches_of_texts(batch, "text"):
                 cells, bounds = _cells(part.column("text"))
-                label = part.column("label").fill_null(2).to_numpy(zero_copy_only=False)
-                np.add.at(counts[2], cells, 1)
-                for i in np.flatnonzero(label < 2):  # a word that a text repeats counts once for it
-                    counts[label[i], np.unique(cells[bounds[i] : bounds[i + 1]])] += 1
-        some = np.flatnonzero(counts[2])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(some, pa.int64()), *(pa.array(c[some]) for c in counts)], names=["cell", "clean", "toxic", "corpus"]
-        )
-
-    counted = texts.join(sample, "id", "left").select("text", "label")
-    counted = counted.mapInArrow(count, "cell long, clean long, toxic long, corpus long")
+                row = part.column("row").fill_null(-1).to_numpy(zero_copy_only=False)
+                np.add.at(counts[-1], cells, 1)
+                for i in np.flatnonzero(row >= 0):  # a word that a text repeats counts once for it
+                    counts[row[i], np.unique(cells[bounds[i] : bounds[i + 1]])] += 1
+        some = np.flatnonzero(counts[-1])
+        yield pa.RecordBatch.from_arrays([pa.array(some, pa.int64()), *(pa.array(c[some]) for c in counts)], names=["cell", *names])
+
+    counted = texts.join(sample, "id", "left").select("text", (2 * F.col("fold") + F.col("label")).alias("row"))
+    counted = counted.mapInArrow(count, ", ".join(f"{x} long" for x in ["cell", *names]))
     # a row for each cell at most, whatever the size of the corpus
-    found = counted.groupBy("cell").agg(*(F.sum(x) for x in ("clean", "toxic", "corpus"))).toArrow()
-    table = np.zeros((3, CELLS))
-    table[:, found.column(0).to_numpy()] = [found.column(k).to_numpy() for k in (1, 2, 3)]
-    clean, dirty, corpus = table
+    found = counted.groupBy("cell").agg(*(F.sum(x) for x in names)).toArrow()
+    table = np.zeros((len(names), CELLS))
+    table[:, found.column(0).to_numpy()] = [x.to_numpy() for x in found.columns[1:]]
+    clean, dirty, corpus = table[:-1:2].sum(axis=0), table[1:-1:2].sum(axis=0), table[-1]
     if not dirty.sum() or not clean.sum():
         return ToxicityModel(np.full(CELLS, -WORD_COST))
-    scores = word_log_odds(dirty, clean, corpus) - WORD_COST
-    model = ToxicityModel(scores, rate=decay(scores, clean))
-    labelled = texts.join(sample, "id").select("id", "text", "label")
+    labelled = texts.join(sample, "id").select("id", "text", "label", "fold")
+    chance = _chosen_chance(labelled.select("text", "label", "fold"), table[:-1:2], table[1:-1:2], corpus)
+    scores = word_scores(*word_log_odds(dirty, clean, corpus), chance)
+    used = np.flatnonzero(clean)
+    model = ToxicityModel(scores, rate=decay(scores[used], clean[used]))
     seen = _passages(labelled, model, "id", "text", ["label"]).select("label", "words", "best").collect()
     label, words, best = np.array(seen, float).T
-    # for clean texts scale * words * exp(-rate * best) follows the exponential distribution of mean 1
-    chance = words[label == 0] * np.exp(-model.rate * best[label == 0])
-    model.scale = float(1 / max(chance.mean(), 1e-12))
+    model.fit_scale(best, words, label)
     model.intercept, model.slope = _logistic(np.minimum(model.evidence(best, words), 50), label)
     return model
 
