@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.llm import decontamination, language, near_dedup, neighbours, packing, quality, repeats, secret_scan, sharding, toxicity
+from ledgerspark.llm import decontamination, language, near_dedup, neighbours, packing, pieces, quality, repeats, secret_scan, sharding, toxicity, whitening
 
 #: Tokens in a training sequence.
 SEQUENCE_TOKENS = 2048
@@ -15,6 +15,12 @@ SEQUENCE_TOKENS = 2048
 #: Shards that the corpus is dealt into.
 SHARDS = 24
 
+#: Most components that embeddings are whitened to.
+COMPONENTS = 32
+
+#: Columns of whitened embeddings.
+WHITENED = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The corpus: doc_id, text, lang, source, n_chars."""
@@ -117,3 +123,35 @@ def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Removes passages that occur earlier in the corpus: word counts and a hash of what is left."""
     found = repeats.drop_repeats(documents(spark, sf_dir))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def piece_encodings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Encodes all documents into pieces and decodes them again: counts of ids and hashes of both."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    coded = pieces.decode(pieces.encode(documents(spark, sf_dir), model), model)
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whitens all embeddings: one row for each vector and component, with the fit's own figures."""
+    vectors = whitening.whole_numbers(spark.read.parquet(f"{sf_dir}/embeddings.parquet"))
+    model = whitening.learn_whitening(vectors, COMPONENTS)
+    if model is None:
+        return spark.createDataFrame([], WHITENED)
+    shares = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    found = whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return found.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.rows).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(shares, F.col("at")).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
