@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from ledgerspark.schemas import MARGIN, MONEY, MONEY_SUM, PERCENT
 
@@ -45,13 +46,14 @@ def _rounded_ratio(part: Column, whole: Column, scale: int) -> Column:
     return F.when((part < 0) != (whole < 0), -units).otherwise(units) / scale
 
 
-def margin_percent(net: Column, revenue: Column) -> Column:
+def margin_percent(net: Column, revenue: Column, as_type: DecimalType = MARGIN) -> Column:
     """net / revenue x 100 rounded half up to one place; 0.0 unless revenue is positive.
 
-    A margin too large for DECIMAL(10,1) becomes NULL instead of failing the query.
+    A margin too large for ``as_type`` becomes NULL instead of failing the
+    query. WIDE_MARGIN holds every margin.
     """
     ratio = _rounded_ratio(net * 100, revenue, 10)
-    return F.when(revenue > 0, ratio.try_cast(MARGIN)).otherwise(F.lit(0).cast(MARGIN))
+    return F.when(revenue > 0, ratio.try_cast(as_type)).otherwise(F.lit(0).cast(as_type))
 
 
 def share_percent(part: Column, whole: Column) -> Column:

@@ -2,9 +2,9 @@
 
 A member's surrogate key is the 1-based position of its code in ascending
 code-point order (Spark compares strings by their UTF-8 bytes, which is the
-same order), so keys run 1..n without gaps and adding a member renumbers
-the members after it. The fact is reloaded with the dimensions, so
-renumbering is safe.
+same order), so keys run 1..n without gaps. A full load numbers all members
+anew and reloads the fact with them. Where the fact stays, new members are
+added behind the others instead (``extended_dimension``).
 
 Numbering is distributed: the table is range-partitioned by code, each
 range counts its rows, the counts become offsets (a running sum over one
@@ -16,6 +16,7 @@ master table grows.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -65,29 +66,61 @@ def check_natural_key(master: DataFrame, spec: DimensionSpec) -> None:
         )
 
 
+def numbered_codes(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every code of several tables, given as one column each: ``table``, ``code`` and ``key``.
+
+    The key is the 1-based position of the code in its table in ascending
+    order. All codes are range-partitioned together, into as many ranges as the
+    inputs have partitions, and stored with their range: range boundaries come
+    from a sample, so counts and ranks must see the same ones. Offsets are a
+    running sum over the counts, one row per table and range, and each code
+    adds its rank inside its own range.
+    """
+    codes = reduce(DataFrame.unionByName, (df.select(F.lit(t).alias("table"), F.col(df.columns[0]).alias("code")) for t, df in tables.items()))
+    checkpoint_folder(codes.sparkSession)
+    parts = max(df.rdd.getNumPartitions() for df in tables.values())
+    ranged = codes.repartitionByRange(max(1, parts), "table", "code").withColumn("range", F.spark_partition_id()).checkpoint()
+    counts = ranged.groupBy("table", "range").agg(F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("table").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("table", "range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+    rank = F.row_number().over(Window.partitionBy("table", "range").orderBy("code"))
+    keys = ranged.withColumn("rank", rank).join(offsets, ["table", "range"])
+    return keys.select("table", "code", (F.col("offset") + F.col("rank")).cast("bigint").alias("key"))
+
+
 def ordinal_keys(df: DataFrame, code: str, key: str) -> DataFrame:
-    """Adds ``key``: the 1-based position of each row's unique ``code`` in ascending order.
+    """Adds ``key``: the 1-based position of each row's unique ``code`` in ascending order."""
+    keys = numbered_codes({code: df.select(code)})
+    return df.join(keys.select(F.col("code").alias(code), F.col("key").alias(key)), code)
 
-    The codes alone are range-partitioned, into as many ranges as the input has
-    partitions, and stored with their range: range boundaries come from a
-    sample, so counts and ranks must see the same ones. Offsets are a running
-    sum over the counts, one row per range, and each code adds its rank inside
-    its own range.
+
+def with_surrogate_key(master: DataFrame, spec: DimensionSpec, keys: DataFrame | None = None) -> DataFrame:
+    """The master rows unchanged, led by their key: by default their 1-based position in code order.
+
+    ``keys`` has keys given before, by ``table`` and ``code``.
     """
-    checkpoint_folder(df.sparkSession)
-    ranged = df.select(code).repartitionByRange(max(1, df.rdd.getNumPartitions()), F.col(code))
-    ranged = ranged.withColumn("range", F.spark_partition_id()).checkpoint()
-    counts = ranged.groupBy("range").agg(F.count(F.lit(1)).alias("n"))
-    before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
-    rank = F.row_number().over(Window.partitionBy("range").orderBy(F.col(code).asc()))
-    keys = ranged.withColumn("rank", rank).join(offsets, "range")
-    return df.join(keys.select(code, (F.col("offset") + F.col("rank")).cast("bigint").alias(key)), code)
+    if keys is None:
+        keyed = ordinal_keys(master, spec.code, spec.key)
+    else:
+        own = keys.where(F.col("table") == spec.table).select(F.col("code").alias(spec.code), F.col("key").alias(spec.key))
+        keyed = master.join(own, spec.code)
+    return keyed.select([f.name for f in spec.schema.fields])
 
 
-def with_surrogate_key(master: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """The master rows unchanged, led by their 1-based key in code order."""
-    return ordinal_keys(master, spec.code, spec.key).select([f.name for f in spec.schema.fields])
+def extended_dimension(stored: DataFrame, master: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """The dimension after its master table changed, with every key that was given before.
+
+    New members get the keys after the largest one, in code order. Members that
+    both sides have take the master's columns; those that the master lacks stay
+    as they are, as ledger lines may refer to them.
+    """
+    check_natural_key(master, spec)
+    columns = [f.name for f in spec.schema.fields]
+    last = stored.agg(F.coalesce(F.max(spec.key), F.lit(0)).alias("last"))
+    new = ordinal_keys(master.join(stored, spec.code, "left_anti"), spec.code, spec.key).join(last)
+    new = new.withColumn(spec.key, F.col(spec.key) + F.col("last")).select(columns)
+    known = master.join(stored.select(spec.code, spec.key), spec.code).select(columns)
+    return known.unionByName(new).unionByName(stored.join(master, spec.code, "left_anti").select(columns))
 
 
 def conform_dimension(master: DataFrame, spec: DimensionSpec, validate: bool = True) -> DataFrame:
@@ -143,12 +176,32 @@ def build_dimensions(
 ) -> Dimensions:
     """All six dimensions; raises MasterDataError when a code is NULL or repeated."""
     calendar = calendar or FiscalCalendar()
+    tables = master_tables(master)
+    if validate:
+        for spec, table in tables.items():
+            check_natural_key(table, spec)
+    keys = numbered_codes({spec.table: table.select(spec.code) for spec, table in tables.items()})
+    return dimensions_of({spec: with_surrogate_key(table, spec, keys) for spec, table in tables.items()}, spark, calendar)
+
+
+def master_tables(master: MasterData) -> dict[DimensionSpec, DataFrame]:
+    return {
+        COMPANY_CODE: master.company_codes,
+        GL_ACCOUNT: master.gl_accounts,
+        COST_CENTER: master.cost_centers,
+        PROFIT_CENTER: master.profit_centers,
+        DOCUMENT_TYPE: master.document_types,
+    }
+
+
+def dimensions_of(tables: dict[DimensionSpec, DataFrame], spark: SparkSession, calendar: FiscalCalendar) -> Dimensions:
+    """Dimensions from their five tables, and the calendar's periods."""
     return Dimensions(
-        company_code=dim_company_code(master.company_codes, validate),
-        gl_account=dim_gl_account(master.gl_accounts, validate),
-        cost_center=dim_cost_center(master.cost_centers, validate),
-        profit_center=dim_profit_center(master.profit_centers, validate),
-        document_type=dim_document_type(master.document_types, validate),
+        company_code=tables[COMPANY_CODE],
+        gl_account=tables[GL_ACCOUNT],
+        cost_center=tables[COST_CENTER],
+        profit_center=tables[PROFIT_CENTER],
+        document_type=tables[DOCUMENT_TYPE],
         fiscal_period=dim_fiscal_period(spark, calendar),
         calendar=calendar,
     )

@@ -95,9 +95,14 @@ def quarantined_lines(classified: DataFrame) -> DataFrame:
 
 
 def quarantine_rows(classified: DataFrame) -> DataFrame:
-    """Rejected lines with the posting month their quarantine partition is named by."""
+    """Rejected lines, whole and once each, with the posting month their quarantine partition is named by.
+
+    Copies of a line are rejected alike, so ``classified`` may still hold them:
+    dropping them from the few rejected lines costs less than from all lines.
+    """
     month = F.date_format("posting_date", "yyyy-MM").alias("posting_month")
-    return classified.where(F.col("reason").isNotNull()).select("line_id", "document_number", "reason", month)
+    rejected = classified.where(F.col("reason").isNotNull())
+    return rejected.select(*schemas.column_names(schemas.JOURNAL_LINES), "reason", month).distinct()
 
 
 def load_audit(classified: DataFrame) -> DataFrame:

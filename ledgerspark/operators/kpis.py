@@ -9,6 +9,7 @@ from ledgerspark.functions.calendar import FiscalCalendar
 from ledgerspark.functions.ledger import EXPENSE, REVENUE, is_credit, is_debit, year_month_label
 from ledgerspark.functions.money import as_total, margin_percent, share_percent, total_where
 from ledgerspark.operators.reports import DEFAULT_CALENDAR, in_calendar
+from ledgerspark.schemas import WIDE_MARGIN
 
 
 def financial_kpis(revenue_by_period: DataFrame) -> DataFrame:
@@ -27,7 +28,7 @@ def financial_kpis(revenue_by_period: DataFrame) -> DataFrame:
         "total_revenue",
         "total_expenses",
         net.alias("net_income"),
-        margin_percent(net, F.col("total_revenue")).alias("margin"),
+        margin_percent(net, F.col("total_revenue"), WIDE_MARGIN).alias("margin"),
     )
 
 

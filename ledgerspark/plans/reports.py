@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerspark.operators import kpis, reports
+from ledgerspark.operators import kpis, open_items, reports, statements
 from ledgerspark.operators.dedup import distinct_lines
 from ledgerspark.sources.tables import SourceTables
 
@@ -392,7 +392,7 @@ WITH pnl AS ({REVENUE_BY_PERIOD_SQL.replace('ORDER BY 1, 2', '')}),
 totals AS (SELECT SUM(revenue) AS r, SUM(expenses) AS e, COUNT(*) AS n FROM pnl)
 SELECT CAST(r AS DECIMAL(28,2)) AS total_revenue, CAST(e AS DECIMAL(28,2)) AS total_expenses,
        CAST(r - e AS DECIMAL(28,2)) AS net_income,
-       CAST(CASE WHEN r > 0 THEN round((r - e) * 100 / r, 1) ELSE 0 END AS DECIMAL(10,1)) AS margin
+       CAST(CASE WHEN r > 0 THEN round((r - e) * 100 / r, 1) ELSE 0 END AS DECIMAL(38,1)) AS margin
 FROM totals WHERE n > 0
 """
 
@@ -500,3 +500,109 @@ def currency_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     src = SourceTables(spark, source_dir)
     lines = _lines(src, "company_code", "document_number", "amount_local", "amount_usd")
     return reports.currency_summary(lines, src.company_codes)
+
+
+CASH_FLOW_STATEMENT_SQL = _LINES + f""",
+items AS (SELECT l.*, a.fs_line_item FROM lines l JOIN gl_accounts a ON l.gl_account = a.gl_account),
+flows AS (
+  SELECT l.company_code, {_YEAR} AS fiscal_year, {_MONTH} AS calendar_month, l.fs_line_item,
+         CAST(COALESCE(SUM(CASE WHEN l.debit_credit = 'C' THEN l.amount_local END), 0) AS DECIMAL(28,2)) AS cash_in,
+         CAST(COALESCE(SUM(CASE WHEN l.debit_credit = 'D' THEN l.amount_local END), 0) AS DECIMAL(28,2)) AS cash_out
+  FROM items l JOIN company_codes c ON l.company_code = c.company_code
+  WHERE l.fs_line_item <> 'Cash' AND {_IN_CALENDAR}
+    AND l.document_number IN (SELECT document_number FROM items WHERE fs_line_item = 'Cash')
+  GROUP BY 1, 2, 3, 4)
+SELECT *, CAST(cash_in - cash_out AS DECIMAL(28,2)) AS net_cash FROM flows
+"""
+
+
+def cash_flow_statement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where cash came from and went to, per legal entity and month."""
+    src = SourceTables(spark, source_dir)
+    lines = _lines(src, "document_number", "company_code", *_PNL)
+    return statements.cash_flow_statement(lines, src.company_codes, src.gl_accounts)
+
+
+CLOSE_FISCAL_YEAR_SQL = _LINES + f""",
+movements AS (
+  SELECT l.company_code, l.gl_account, {_YEAR} AS fiscal_year,
+         SUM(CASE l.debit_credit WHEN 'D' THEN l.amount_local WHEN 'C' THEN -l.amount_local END) AS movement
+  FROM lines l WHERE {_IN_CALENDAR} GROUP BY 1, 2, 3),
+moved AS (
+  SELECT c.company_code, y.fiscal_year, a.gl_account, COALESCE(m.movement, 0) AS movement,
+         a.account_type IN ('Revenue', 'Expense') AS is_result
+  FROM company_codes c CROSS JOIN gl_accounts a CROSS JOIN (VALUES ('2022'), ('2023'), ('2024'), ('2025')) y(fiscal_year)
+  LEFT JOIN movements m ON m.company_code = c.company_code AND m.gl_account = a.gl_account AND m.fiscal_year = y.fiscal_year),
+transferred AS (
+  SELECT *, CASE WHEN is_result THEN -movement
+                 WHEN gl_account = (SELECT MIN(gl_account) FROM gl_accounts WHERE account_type = 'Equity')
+                 THEN SUM(CASE WHEN is_result THEN movement ELSE 0 END) OVER (PARTITION BY company_code, fiscal_year)
+                 ELSE 0 END AS transfer
+  FROM moved),
+closed AS (
+  SELECT *, SUM(movement + transfer) OVER (PARTITION BY company_code, gl_account ORDER BY fiscal_year) AS closing
+  FROM transferred)
+SELECT company_code, fiscal_year, gl_account, CAST(closing - movement - transfer AS DECIMAL(28,2)) AS opening_balance,
+       CAST(movement AS DECIMAL(28,2)) AS movement, CAST(transfer AS DECIMAL(28,2)) AS transfer,
+       CAST(closing AS DECIMAL(28,2)) AS closing_balance
+FROM closed
+"""
+
+
+def close_fiscal_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every account's balances by legal entity and year, with results moved to retained earnings."""
+    src = SourceTables(spark, source_dir)
+    return statements.close_fiscal_year(_lines(src, "company_code", *_PNL), src.company_codes, src.gl_accounts)
+
+
+FINANCIAL_STATEMENTS_SQL = f"""
+WITH years AS ({CLOSE_FISCAL_YEAR_SQL}),
+amounts AS (
+  SELECT y.company_code, y.fiscal_year, a.account_type, a.account_group, a.fs_line_item,
+         CASE WHEN a.account_type IN ('Revenue', 'Expense') THEN 'income' ELSE 'balance' END AS statement,
+         CASE WHEN a.account_type IN ('Revenue', 'Expense') THEN -y.movement ELSE y.closing_balance END AS amount
+  FROM years y JOIN gl_accounts a ON y.gl_account = a.gl_account),
+scopes AS (SELECT 'company' AS scope, * FROM amounts UNION ALL SELECT 'group', * REPLACE ('' AS company_code) FROM amounts)
+SELECT scope, company_code, fiscal_year, statement, level,
+       CASE WHEN level >= 1 THEN account_type ELSE '' END AS account_type,
+       CASE WHEN level >= 2 THEN account_group ELSE '' END AS account_group,
+       CASE WHEN level >= 3 THEN fs_line_item ELSE '' END AS fs_line_item,
+       CAST(SUM(amount) AS DECIMAL(28,2)) AS amount
+FROM scopes CROSS JOIN (VALUES (0), (1), (2), (3)) l(level)
+GROUP BY 1, 2, 3, 4, 5, 6, 7, 8
+"""
+
+
+def financial_statements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Income statement and balance sheet per year, for each legal entity and the group."""
+    return statements.financial_statements(close_fiscal_year(spark, source_dir), SourceTables(spark, source_dir).gl_accounts)
+
+
+AGE_OPEN_ITEMS_SQL = _LINES + """,
+valued AS (
+  SELECT l.company_code, l.gl_account, l.posting_date, l.line_id,
+         CASE WHEN l.debit_credit = CASE a.fs_line_item WHEN 'Receivables' THEN 'D' ELSE 'C' END THEN l.amount_local
+              WHEN l.debit_credit IN ('D', 'C') THEN -l.amount_local END AS value
+  FROM lines l JOIN gl_accounts a ON l.gl_account = a.gl_account JOIN company_codes c ON l.company_code = c.company_code
+  WHERE a.fs_line_item IN ('Receivables', 'Payables') AND l.posting_date <= DATE '2025-12-31'),
+settled AS (
+  SELECT company_code, gl_account, COALESCE(-SUM(CASE WHEN value < 0 THEN value END), 0) AS settled,
+         COALESCE(SUM(CASE WHEN value > 0 THEN value END), 0) AS owed
+  FROM valued GROUP BY 1, 2),
+items AS (
+  SELECT v.*, s.settled, SUM(value) OVER (PARTITION BY v.company_code, v.gl_account ORDER BY posting_date, line_id) AS so_far
+  FROM valued v JOIN settled s ON v.company_code = s.company_code AND v.gl_account = s.gl_account WHERE value > 0)
+SELECT company_code, gl_account,
+       CASE WHEN DATE '2025-12-31' - posting_date <= 30 THEN '0-30' WHEN DATE '2025-12-31' - posting_date <= 60 THEN '31-60'
+            WHEN DATE '2025-12-31' - posting_date <= 90 THEN '61-90' ELSE '91+' END AS bucket,
+       COUNT(*) AS open_items, CAST(SUM(LEAST(value, so_far - settled)) AS DECIMAL(28,2)) AS open_amount
+FROM items WHERE so_far > settled GROUP BY 1, 2, 3
+UNION ALL
+SELECT company_code, gl_account, 'unapplied', 0, CAST(owed - settled AS DECIMAL(28,2)) FROM settled WHERE settled > owed
+"""
+
+
+def age_open_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open receivables and payables by age at the end of 2025."""
+    src = SourceTables(spark, source_dir)
+    return open_items.age_open_items(_lines(src, "company_code", *_PNL), src.company_codes, src.gl_accounts)

@@ -8,7 +8,7 @@ Warehouse layout, one Parquet folder per table under the warehouse root:
 - ``posting_quarantine``: documents not posted, with their reason;
 - ``fact_journal_line``: lines loaded from the journal feed, partitioned by
   ``fiscal_period_key`` so one month can be replaced alone;
-- ``journal_quarantine``: rejected feed lines, partitioned by posting month;
+- ``journal_quarantine``: rejected feed lines, whole, partitioned by posting month;
 - ``ledger_balance``: the debit and credit totals recorded after a refresh.
 
 Facts and quarantines are further partitioned by ``batch_id``, so that streams
@@ -21,13 +21,16 @@ running it again after a stop, leaves the same tables.
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark import schemas
 from ledgerspark.functions.calendar import FiscalCalendar
-from ledgerspark.functions.ledger import document_number, warehouse_label
+from ledgerspark.functions.ledger import document_number, is_credit, is_debit, warehouse_label
+from ledgerspark.functions.money import total_where
 from ledgerspark.model import Dimensions, MasterData
 from ledgerspark.operators import dimensions as dim_ops
 from ledgerspark.operators import journal, posting, quality, reports
@@ -35,12 +38,14 @@ from ledgerspark.operators.dedup import distinct_lines, earliest_deliveries, not
 from ledgerspark.operators.synthetic import synthesize_documents
 from ledgerspark.sources.sinks import (
     append_table,
+    checkpoint_folder,
     of_batch,
     read_written,
     replace_table,
     shared_folder,
     table_exists,
 )
+from ledgerspark.sources.sql import run_query
 from ledgerspark.sources.tables import SourceTables
 
 FACT_PARTITIONS = ["fiscal_period_key", "batch_id"]
@@ -89,6 +94,19 @@ def _dimensions(
     return dim_ops.build_dimensions(spark, master, calendar, validate=False)
 
 
+def stored_dimensions(warehouse: Warehouse, calendar: FiscalCalendar | None = None) -> Dimensions:
+    """The dimensions that the warehouse holds."""
+    read = {table: warehouse.read(table, schema) for table, schema in DIMENSION_SCHEMAS.items()}
+    return Dimensions(**{table.removeprefix("dim_"): df for table, df in read.items()}, calendar=calendar or FiscalCalendar())
+
+
+def _store_dimensions(dims: Dimensions, warehouse: Warehouse) -> Dimensions:
+    """Replaces the stored dimensions, and returns them as stored."""
+    for table, dim in dims.tables().items():
+        replace_table(dim, warehouse.path(table))
+    return stored_dimensions(warehouse, dims.calendar)
+
+
 def _write_dimension(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None, table: str, build
 ) -> DataFrame:
@@ -262,22 +280,11 @@ def synthesize_postings(
 # ---------------------------------------------------------------- journal feed
 
 
-def _journal_classified(
-    spark: SparkSession,
-    source_dir: str,
-    month: tuple[int, int] | None = None,
-    calendar: FiscalCalendar | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """The feed's distinct lines classified: with all columns, and with only those that audits need."""
+def _judged_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The feed's distinct lines classified, with only the columns that audits need."""
     src = SourceTables(spark, source_dir)
-    lines = src.journal_lines
-    if month is not None:
-        year, number = month
-        first = F.make_date(F.lit(year), F.lit(number), F.lit(1))
-        lines = lines.where((F.col("posting_date") >= first) & (F.col("posting_date") <= F.last_day(first)))
-    dims = _dimensions(spark, src, calendar, quality.validate_codes)
-    narrow = distinct_lines(lines, ["document_number", *journal.JUDGED_COLUMNS])
-    return journal.classify_lines(distinct_lines(lines), dims), journal.classify_lines(narrow, dims)
+    dims = _dimensions(spark, src, checks=quality.validate_codes)
+    return journal.classify_lines(distinct_lines(src.journal_lines, ["document_number", *journal.JUDGED_COLUMNS]), dims)
 
 
 def period_close_status(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -291,23 +298,69 @@ def period_close_status(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def journal_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Feed lines the load rejects, each with the first rule it fails."""
-    return journal.quarantined_lines(_journal_classified(spark, source_dir)[1])
+    return journal.quarantined_lines(_judged_lines(spark, source_dir))
 
 
 def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines and amount per load outcome, adding up to the feed's distinct lines."""
-    return journal.load_audit(_journal_classified(spark, source_dir)[1])
+    return journal.load_audit(_judged_lines(spark, source_dir))
+
+
+def _write_journal(lines: DataFrame, dims: Dimensions, warehouse: Warehouse) -> None:
+    """Replaces the journal fact and its quarantine by the given deliveries of lines."""
+    loaded = journal.loaded_lines(journal.classify_lines(distinct_lines(lines), dims))
+    replace_table(of_batch(loaded), warehouse.path("fact_journal_line"), FACT_PARTITIONS)
+    rejected = journal.quarantine_rows(journal.classify_lines(lines, dims))
+    replace_table(of_batch(rejected), warehouse.path("journal_quarantine"), QUARANTINE_PARTITIONS)
 
 
 def load_journal_lines(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Loads every distinct valid feed line into ``fact_journal_line``, replacing it."""
     warehouse = Warehouse(spark, warehouse_dir)
-    classified, narrow = _journal_classified(spark, source_dir)
-    replace_table(of_batch(journal.loaded_lines(classified)), warehouse.path("fact_journal_line"), FACT_PARTITIONS)
-    replace_table(of_batch(journal.quarantine_rows(narrow)), warehouse.path("journal_quarantine"), QUARANTINE_PARTITIONS)
+    src = SourceTables(spark, source_dir)
+    _write_journal(src.journal_lines, _dimensions(spark, src, checks=quality.validate_codes), warehouse)
     return warehouse.read("fact_journal_line", schemas.FACT_JOURNAL_LINE)
 
 
+def load_ledger(lines: DataFrame, master: MasterData, warehouse_dir: str, calendar: FiscalCalendar | None = None) -> Dimensions:
+    """Replaces the journal fact, its quarantine and the six dimensions that its keys refer to."""
+    spark = lines.sparkSession
+    warehouse = Warehouse(spark, warehouse_dir)
+    _validated_master(master, quality.validate_codes)
+    dims = _store_dimensions(dim_ops.build_dimensions(spark, master, calendar, validate=False), warehouse)
+    _write_journal(lines, dims, warehouse)
+    return dims
+
+
+def reprocess_quarantine(spark: SparkSession, master: MasterData, warehouse_dir: str, calendar: FiscalCalendar | None = None) -> int:
+    """Judges the quarantined lines again by newer master data; returns how many were loaded.
+
+    New members join the stored dimensions behind the existing ones, whose keys
+    stay, so lines loaded before keep their meaning. Lines now valid enter the
+    fact, which skips those that an interrupted run has added already. The rest
+    stay in the quarantine with their present reason. Another run changes
+    nothing.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    checkpoint_folder(spark)
+    tables = {
+        spec: dim_ops.extended_dimension(warehouse.read(spec.table, spec.schema), table, spec).checkpoint()
+        for spec, table in dim_ops.master_tables(master).items()
+    }
+    dims = _store_dimensions(dim_ops.dimensions_of(tables, spark, calendar or FiscalCalendar()), warehouse)
+    rejected = warehouse.read("journal_quarantine", schemas.REJECTED_LINES).drop("reason")
+    # the tables written below are read here, so the outcome is stored first
+    judged = journal.classify_lines(rejected, dims).checkpoint()
+    loaded = journal.loaded_lines(judged)
+    present = warehouse.read("fact_journal_line", schemas.FACT_JOURNAL_LINE)
+    fresh = not_seen_before(loaded, present, "line_id").checkpoint()
+    added = append_table(of_batch(fresh), warehouse.path("fact_journal_line"), FACT_PARTITIONS)
+    month = F.date_format("posting_date", "yyyy-MM").alias("posting_month")
+    left = judged.where(F.col("reason").isNotNull()).select(*schemas.column_names(schemas.REJECTED_LINES), month)
+    replace_table(left, warehouse.path("journal_quarantine"), QUARANTINE_PARTITIONS)
+    return added
+
+
 def load_period_journal(
     spark: SparkSession,
     source_dir: str,
@@ -332,9 +385,14 @@ def load_period_journal(
     key = (year - calendar.first_year) * 12 + month
     fact_slice = f"{warehouse.path('fact_journal_line')}/fiscal_period_key={key}"
     quarantine_slice = f"{warehouse.path('journal_quarantine')}/posting_month={year:04d}-{month:02d}"
-    classified, narrow = _journal_classified(spark, source_dir, (year, month), calendar)
-    replace_table(of_batch(journal.loaded_lines(classified).drop("fiscal_period_key")), fact_slice, ["batch_id"])
-    replace_table(of_batch(journal.quarantine_rows(narrow).drop("posting_month")), quarantine_slice, ["batch_id"])
+    src = SourceTables(spark, source_dir)
+    first = F.make_date(F.lit(year), F.lit(month), F.lit(1))
+    lines = src.journal_lines.where((F.col("posting_date") >= first) & (F.col("posting_date") <= F.last_day(first)))
+    dims = _dimensions(spark, src, calendar, quality.validate_codes)
+    loaded = journal.loaded_lines(journal.classify_lines(distinct_lines(lines), dims))
+    rejected = journal.quarantine_rows(journal.classify_lines(lines, dims))
+    replace_table(of_batch(loaded.drop("fiscal_period_key")), fact_slice, ["batch_id"])
+    replace_table(of_batch(rejected.drop("posting_month")), quarantine_slice, ["batch_id"])
     fact = warehouse.read("fact_journal_line", schemas.FACT_JOURNAL_LINE)
     return fact.where(F.col("fiscal_period_key") == key)
 
@@ -365,25 +423,72 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str |
     warehouse = Warehouse(spark, warehouse_dir)
     src = SourceTables(spark, source_dir)
     dims = _dimensions(spark, src)
-    for table, dim in dims.tables().items():
-        replace_table(dim, warehouse.path(table))
-    written = {table: warehouse.read(table, DIMENSION_SCHEMAS[table]) for table in dims.tables()}
-    keyed = Dimensions(
-        company_code=written["dim_company_code"],
-        gl_account=written["dim_gl_account"],
-        cost_center=written["dim_cost_center"],
-        profit_center=written["dim_profit_center"],
-        document_type=written["dim_document_type"],
-        fiscal_period=written["dim_fiscal_period"],
-        calendar=dims.calendar,
-    )
-    _write_posting(src.posting_documents, keyed, warehouse)
-    written["fact_gl_posting"] = warehouse.read("fact_gl_posting", schemas.FACT_GL_POSTING)
+    dims = _store_dimensions(dims, warehouse)
+    _write_posting(src.posting_documents, dims, warehouse)
+    written = stored_tables(spark, warehouse.root)
     replace_table(reports.ledger_balance(written["fact_gl_posting"]), warehouse.path("ledger_balance"))
     stats = quality.table_stats({table: written[table] for table in WAREHOUSE_TABLES})
     return stats.select("table", "row_count")
 
 
+def stored_tables(spark: SparkSession, warehouse_dir: str) -> dict[str, DataFrame]:
+    """The seven tables that a refresh writes, by name, to answer any number of queries from."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    table_schemas = DIMENSION_SCHEMAS | {"fact_gl_posting": schemas.FACT_GL_POSTING}
+    return {table: warehouse.read(table, table_schemas[table]) for table in WAREHOUSE_TABLES}
+
+
+POSTED_BY_COUNTRY_SQL = """
+SELECT c.country, p.fiscal_year, t.category,
+       COUNT(DISTINCT f.document_number) AS documents,
+       CAST(SUM(f.amount_usd) AS DECIMAL(28,2)) AS amount_usd
+FROM fact_gl_posting f
+JOIN dim_company_code c ON f.company_code_key = c.company_code_key
+JOIN dim_fiscal_period p ON f.fiscal_period_key = p.fiscal_period_key
+JOIN dim_document_type t ON f.doc_type_key = t.doc_type_key
+WHERE f.debit_credit = :side
+GROUP BY c.country, p.fiscal_year, t.category
+"""
+
+
+def query_warehouse(
+    spark: SparkSession,
+    source_dir: str,
+    sql: str = POSTED_BY_COUNTRY_SQL,
+    args: dict[str, Any] | list[Any] | None = None,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
+    """Refreshes the warehouse and answers SQL with bound parameters from its seven tables.
+
+    The default statement reports one side of the postings, debits, by country,
+    year and category. For further statements pass ``stored_tables`` of the
+    same warehouse to ``sources.sql.run_query``.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    refresh_warehouse(spark, source_dir, warehouse.root)
+    if args is None and sql is POSTED_BY_COUNTRY_SQL:
+        args = {"side": "D"}
+    return run_query(spark, sql, args, stored_tables(spark, warehouse.root))
+
+
+def monthly_totals(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Lines, debits and credits of both stored facts by fiscal month, to reconcile loads with."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    periods = warehouse.read("dim_fiscal_period", schemas.DIM_FISCAL_PERIOD).select("fiscal_period_key", "fiscal_year", "calendar_month")
+    facts = {"fact_journal_line": schemas.FACT_JOURNAL_LINE, "fact_gl_posting": schemas.FACT_GL_POSTING}
+    lines = [
+        warehouse.read(fact, schema).select(F.lit(fact).alias("fact"), "fiscal_period_key", "debit_credit", "amount_local")
+        for fact, schema in facts.items()
+    ]
+    value, side = F.col("amount_local"), F.col("debit_credit")
+    totals = lines[0].unionByName(lines[1]).groupBy("fact", "fiscal_period_key").agg(
+        F.count(F.lit(1)).alias("line_count"),
+        total_where(is_debit(side), value).alias("debits"),
+        total_where(is_credit(side), value).alias("credits"),
+    )
+    return totals.join(periods, "fiscal_period_key").select("fact", "fiscal_year", "calendar_month", "line_count", "debits", "credits")
+
+
 def warehouse_table_stats(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

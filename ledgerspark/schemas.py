@@ -24,6 +24,8 @@ MONEY_SUM = DecimalType(28, 2)
 RATE = DecimalType(9, 4)
 PERCENT = DecimalType(10, 2)
 MARGIN = DecimalType(10, 1)
+#: Holds the margin of any two money sums.
+WIDE_MARGIN = DecimalType(38, 1)
 
 _TYPES: dict[str, DataType] = {
     "STRING": StringType(),
@@ -124,6 +126,9 @@ _FACT_BODY = (
 # The ledger fact: one row per document line, header fields repeated on each line.
 FACT_GL_POSTING = _schema("document_number STRING, line_item INT, " + _FACT_BODY)
 
+# Rejected feed lines are kept whole, so that they can be judged again.
+REJECTED_LINES = StructType([*JOURNAL_LINES.fields, StructField("reason", StringType()), StructField("batch_id", IntegerType())])
+
 # The fact loaded from the journal feed keeps the feed's line id in front.
 FACT_JOURNAL_LINE = _schema(
     "line_id BIGINT, document_number STRING, line_item INT, " + _FACT_BODY

@@ -38,6 +38,10 @@ CASES = [
     ("entity_revenue_ranking", jobs.entity_revenue_ranking, jobs.ENTITY_REVENUE_RANKING_SQL),
     ("expense_share", jobs.expense_share, jobs.EXPENSE_SHARE_SQL),
     ("currency_summary", jobs.currency_summary, jobs.CURRENCY_SUMMARY_SQL),
+    ("cash_flow_statement", jobs.cash_flow_statement, jobs.CASH_FLOW_STATEMENT_SQL),
+    ("close_fiscal_year", jobs.close_fiscal_year, jobs.CLOSE_FISCAL_YEAR_SQL),
+    ("financial_statements", jobs.financial_statements, jobs.FINANCIAL_STATEMENTS_SQL),
+    ("age_open_items", jobs.age_open_items, jobs.AGE_OPEN_ITEMS_SQL),
 ]
 
 
