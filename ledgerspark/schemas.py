@@ -134,6 +134,15 @@ FACT_JOURNAL_LINE = _schema(
     "line_id BIGINT, document_number STRING, line_item INT, " + _FACT_BODY
 )
 
+# A loaded line as exported, with codes and names in the place of keys.
+EXPORTED_LINES = _schema(
+    "line_id BIGINT, document_number STRING, line_item INT, fiscal_year STRING, fiscal_period STRING, "
+    "posting_date DATE, company_code STRING, company_name STRING, gl_account STRING, gl_account_name STRING, "
+    "cost_center STRING, profit_center STRING, doc_type STRING, debit_credit STRING, "
+    "amount_local DECIMAL(18,2), amount_usd DECIMAL(18,2), tax_code STRING, reference STRING, "
+    "document_header_text STRING, created_by STRING"
+)
+
 POSTING_QUARANTINE = _schema("doc_id BIGINT, reason STRING")
 JOURNAL_QUARANTINE = _schema(
     "line_id BIGINT, document_number STRING, reason STRING"

@@ -1,6 +1,6 @@
 """Writing warehouse tables.
 
-Tables are Parquet folders. A full refresh replaces a table; a period
+Tables are folders, of Parquet files unless a format is given. A full refresh replaces a table; a period
 reload replaces only the partitions it touches (dynamic partition
 overwrite), so a rerun of the same slice leaves the same table.
 """
@@ -42,12 +42,14 @@ def _balanced(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
     return df.hint("rebalance", *partition_by) if partition_by else df
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replaces the whole table at ``path``."""
-    writer = _balanced(normalize_nulls(df), partition_by).write.mode("overwrite")
+def replace_table(
+    df: DataFrame, path: str, partition_by: list[str] | None = None, *, fmt: str = "parquet", options: dict[str, str] | None = None
+) -> None:
+    """Replaces the whole table at ``path``, in any format that Spark writes to files."""
+    writer = _balanced(normalize_nulls(df), partition_by).write.mode("overwrite").format(fmt).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.save(path)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
@@ -61,16 +63,18 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
     )
 
 
-def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
+def append_table(
+    df: DataFrame, path: str, partition_by: list[str] | None = None, *, fmt: str = "parquet", options: dict[str, str] | None = None
+) -> int:
     """Appends ``df`` and returns the number of rows written, counted during the write."""
     observed = Observation(f"append-{uuid.uuid4().hex}")
     counted = _balanced(normalize_nulls(df), partition_by).observe(
         observed, F.count(F.lit(1)).alias("rows")
     )
-    writer = counted.write.mode("append")
+    writer = counted.write.mode("append").format(fmt).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.save(path)
     return int(observed.get["rows"])
 
 

@@ -26,16 +26,18 @@ def test_margin_and_share_round_half_up(spark):
     rng = random.Random(5)
     rows = [(Decimal(rng.randint(-10**8, 10**8)) / 100, Decimal(rng.randint(0, 10**8)) / 100) for _ in range(2000)]
     rows += [(Decimal("1.00"), Decimal("0.00")), (Decimal("0.00"), Decimal("0.00"))]
+    rows += [(Decimal("-5000000000.00"), Decimal("0.01")), (Decimal("-9") * 10**20, Decimal("0.01"))]
     df = spark.createDataFrame(rows, "net decimal(28,2), revenue decimal(28,2)")
     got = df.select(
         money.margin_percent(F.col("net"), F.col("revenue")).alias("m"),
+        money.margin_percent(F.col("net"), F.col("revenue"), schemas.WIDE_MARGIN).alias("wide"),
         money.share_percent(F.col("net"), F.col("revenue")).alias("s"),
     ).collect()
     for (net, revenue), row in zip(rows, got):
         if revenue > 0:
             expected = (net * 100 / revenue).quantize(Decimal("0.1"), ROUND_HALF_UP)
-            if abs(expected) < Decimal("1e9"):
-                assert row["m"] == expected
+            assert row["wide"] == expected
+            assert row["m"] == (expected if abs(expected) < Decimal("1e9") else None)
         else:
             assert row["m"] == Decimal("0.0")
         if revenue != 0:
