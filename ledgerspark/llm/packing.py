@@ -7,8 +7,7 @@ size of the corpus. The pieces then look up their places by length and rank.
 
 from __future__ import annotations
 
-import os
-import re
+import json
 import zlib
 from collections.abc import Iterator
 
@@ -17,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tiktoken import Encoding
 
 from ledgerspark.llm.words import batches_of_texts
 from ledgerspark.sources.sinks import checkpoint_folder
@@ -24,46 +24,44 @@ from ledgerspark.sources.sinks import checkpoint_folder
 #: Separates documents in a sequence.
 END_OF_DOCUMENT = 0
 
-#: Tokenized words that a Python worker remembers at most.
-REMEMBERED_WORDS = 1_000_000
-
 #: Pieces of one length that are ranked together.
 PIECES_PER_BUCKET = 50_000
 
 
-class WordTokenizer:
-    """Token ids of whole texts, as little-endian 32-bit numbers.
+#: How a byte-level tokenizer cuts a text into parts that share no token.
+PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-    A byte-level tokenizer always starts a new token at a space followed by
-    something else than white space. So words repeat their ids wherever they
-    stand, and each is tokenized once.
-    """
 
-    def __init__(self, path: str) -> None:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+def _bytes_of_characters() -> dict[str, int]:
+    """The character that stands for each byte in a byte-level vocabulary.
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.words: dict[str, bytes] = {}
-        self.split = re.compile(r" (?=\S)").split
+    Visible Latin characters stand for their own code, and all other bytes take
+    the characters from 256 on.
+    """
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    hidden = sorted(set(range(0x100)) - visible)
+    return {chr(b): b for b in visible} | {chr(0x100 + i): b for i, b in enumerate(hidden)}
 
-    def _encoded(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
 
-    def __call__(self, texts: list[str]) -> Iterator[bytes]:
-        if len(self.words) > REMEMBERED_WORDS:
-            self.words.clear()
-        split = [self.split(x) for x in texts]
-        heads = self._encoded([x[0] for x in split])
-        new = list({w for words in split for w in words[1:]}.difference(self.words))
-        self.words.update(zip(new, self._encoded([f" {w}" for w in new]), strict=True))
-        for head, words in zip(heads, split, strict=True):
-            yield head + b"".join(map(self.words.__getitem__, words[1:]))
+def load_tokenizer(path: str) -> Encoding:
+    """The byte-level tokenizer in a JSON file of the tokenizers library, as a faster encoder with the same ids.
+
+    Its merges have to be numbered in their order, as is usual.
+    """
+    with open(path, encoding="utf-8") as file:
+        described = json.load(file)
+    model, plain = described["model"], {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+    merged = [m if isinstance(m, str) else " ".join(m) for m in model["merges"]]
+    ids = [model["vocab"][m.replace(" ", "")] for m in merged]
+    if described["normalizer"] or not plain.items() <= described["pre_tokenizer"].items() or ids != sorted(ids):
+        raise ValueError(f"{path} is no plain byte-level tokenizer")
+    special = {t["content"]: t["id"] for t in described["added_tokens"]}
+    characters = _bytes_of_characters()
+    ranks = {bytes(characters[c] for c in token): i for token, i in model["vocab"].items() if token not in special}
+    return Encoding(path, pat_str=PARTS, mergeable_ranks=ranks, special_tokens=special)
 
 
-_tokenizers: dict[str, WordTokenizer] = {}
+_tokenizers: dict[str, Encoding] = {}
 
 
 def token_pieces(
@@ -71,26 +69,26 @@ def token_pieces(
 ) -> DataFrame:
     """One row for each piece of each tokenized document.
 
-    A document is its token ids and END_OF_DOCUMENT, so a null or empty text is
-    one token long. Only documents beyond ``capacity`` are cut: all pieces but
+    ``tokenizer`` is the path of a tokenizer file; its special tokens count as
+    such in a text too. A document is its token ids and END_OF_DOCUMENT, so a null
+    or empty text is one token long. Only documents beyond ``capacity`` are cut: all pieces but
     the first then have that length. Columns: the id, ``piece``, ``start``,
     ``length`` and ``ids_crc32``.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenize = _tokenizers.get(tokenizer) or _tokenizers.setdefault(tokenizer, WordTokenizer(tokenizer))
-        end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
+        encoding = _tokenizers.get(tokenizer) or _tokenizers.setdefault(tokenizer, load_tokenizer(tokenizer))
         for batch in batches:
             for part in batches_of_texts(batch, "text", 2 << 20):
                 rows, pieces = [], []
-                for row, ids in enumerate(tokenize([x or "" for x in part.column("text").to_pylist()])):
-                    ids += end
-                    n = len(ids) // 4
+                for row, whole in enumerate(part.column("text").to_pylist()):
+                    ids = np.append(encoding.encode_to_numpy(whole or "", allowed_special="all"), END_OF_DOCUMENT).astype("<u4")
+                    n = len(ids)
                     first = n % capacity or capacity
                     bounds = [0, *range(first, n + 1, capacity)]
                     for k, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)):
                         rows.append(row)
-                        pieces.append((k, a, b - a, zlib.crc32(ids[4 * a : 4 * b])))
+                        pieces.append((k, a, b - a, zlib.crc32(ids[a:b])))
                 k, start, length, crc = zip(*pieces, strict=True)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -189,10 +187,11 @@ def pack(pieces: DataFrame, capacity: int, *, keys: tuple[str, ...] = ("doc_id",
 
     The sequences are those of best-fit decreasing over all pieces at once, and
     gapless from offset 0. Ties between equally long pieces fall by a hash of
-    ``keys``, which tell the pieces apart. An empty input stays empty.
+    ``keys``, which tell the pieces apart. An empty input stays empty. Columns of
+    these names are replaced.
     """
     checkpoint_folder(pieces.sparkSession)
-    pieces = pieces.checkpoint()
+    pieces = pieces.drop("sequence_id", "offset").checkpoint()
     rows = pieces.count()
     buckets = rows // PIECES_PER_BUCKET + 1
     pieces = pieces.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)))

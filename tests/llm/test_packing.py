@@ -45,11 +45,11 @@ def test_plan_opens_as_many_bins_as_placing_one_by_one():
 def test_sequences_hold_each_token_once(spark):
     from tokenizers import Tokenizer
 
-    texts = [None, "", "a", "two  spaces, \n a line\t", "<|endoftext|> as text", "naïve 日本語 " * 40, "x" * 500, "same", "same"]
+    texts = [None, "", "a", "two  spaces, \n a line\t", "<|endoftext|> as text <|endoftext|>x", " " * 3000 + "y", "it's 12\u00a0%", "naïve 日本語 " * 40, "x" * 500, "same", "same"]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, length int")
-    packed = pack(token_pieces(docs, TOKENIZER, 32), 32).toPandas()
+    pieces = token_pieces(docs, TOKENIZER, 32).withColumn("offset", F.lit("replaced"))
+    packed = pack(pieces, 32).toPandas()
     tokenizer = Tokenizer.from_file(TOKENIZER)
-    tokenizer.encode_special_tokens = True
     for i, text in enumerate(texts):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
         pieces = packed[packed.doc_id == i].sort_values("piece")
