@@ -16,7 +16,7 @@ def _ring(keys: DataFrame, shards: int) -> DataFrame:
     """Each cell with the shard that stands next clockwise."""
     spark = keys.sparkSession
     nodes = spark.range(shards * VIRTUAL_NODES).select(
-        F.pmod(F.xxhash64(F.lit("node"), "id"), F.lit(CELLS)).alias("cell"), (F.col("id") % shards).alias("shard")
+        F.pmod(F.xxhash64(F.lit("node"), "id"), F.lit(CELLS)).alias("cell"), F.floor(F.col("id") / VIRTUAL_NODES).alias("shard")
     )
     nodes = nodes.groupBy("cell").agg(F.min("shard").alias("shard"))
     clockwise_next = F.last("shard", ignorenulls=True).over(Window.orderBy(F.desc("cell")))
