@@ -146,5 +146,4 @@ def find_benchmark_passages(
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents that hold no passage of the benchmark."""
     found = find_benchmark_passages(docs, benchmark, doc_id=doc_id, text=text)
-    found = found.select(F.col(doc_id).alias("_found")).distinct()
-    return docs.join(found, F.col(doc_id) == F.col("_found"), "left_anti")
+    return docs.join(found.select(doc_id).distinct(), doc_id, "left_anti").select(docs.columns)

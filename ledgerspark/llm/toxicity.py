@@ -76,22 +76,24 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     """All maximal scoring segments (start, end, score) in one pass; no two overlap.
 
     None can be lengthened, shortened or joined with another for a higher score.
-    Only words with a positive score are visited, each a bounded number of times on average.
+    Only words with a positive score are visited. Each segment knows the nearest
+    one before it that starts from a lower total, so none is looked at twice.
     """
     total = np.concatenate([[0.0], np.cumsum(scores)])
-    found: list[tuple[int, int, float, float]] = []
+    found: list[tuple[int, int, float, float, int]] = []
     for at in np.flatnonzero(scores > 0).tolist():
         start, left, right = at, total[at], total[at + 1]
-        while found:
-            back = len(found) - 1
+        back = len(found) - 1
+        while True:
             while back >= 0 and found[back][2] >= left:
-                back -= 1
+                back = found[back][4]
             if back < 0 or found[back][3] >= right:
                 break
-            start, left = found[back][0], found[back][2]
+            start, _, left, _, before = found[back]
             del found[back:]
-        found.append((start, at + 1, left, right))
-    return [(a, b, right - left) for a, b, left, right in found]
+            back = before
+        found.append((start, at + 1, left, right, back))
+    return [(a, b, right - left) for a, b, left, right, _ in found]
 
 
 @dataclass
