@@ -6,12 +6,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerspark.llm.words import UNSPACED, batches_of_texts, hashed_words, rolling, utf8, word_bounds
-from ledgerspark.sources.sinks import checkpoint_folder
 
 #: Words of a passage that counts as repeated.
 WINDOW = 20
@@ -20,43 +20,127 @@ WINDOW = 20
 BLOCK = WINDOW // 2
 
 
+#: Hashes that one task compares, on average: they bound its memory.
+HASHES_PER_RANGE = 4_000_000
+
+#: Bytes of text whose hashes travel together.
+TEXT_AT_ONCE = 16 << 20
+
+_PACKED = ["places", "low", "high"]
+
+
 def _hashes(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = utf8(part.column("text"))
     starts, _, hashes = hashed_words(data, offsets, UNSPACED)
     return hashes, word_bounds(starts, offsets)
 
 
-def _mapped(docs: DataFrame, one: Callable, names: tuple[str, ...]) -> DataFrame:
-    """Rows (id, *names) of what ``one`` returns for each text's word hashes: an array for each name."""
+def _planes(values: np.ndarray) -> bytes:
+    """All first bytes of the values, then all second ones and so on, which compresses small numbers well."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in batches_of_texts(batch, "text"):
-                hashes, bounds = _hashes(part)
-                hits = part.column("hits") if "hits" in part.schema.names else [None] * part.num_rows
-                found = [one(hashes[a:b], h) for a, b, h in zip(bounds, bounds[1:], hits, strict=False)]
-                rows = np.repeat(np.arange(part.num_rows), [len(x[0]) for x in found])
-                columns = [pa.array(np.concatenate(x).astype(np.int64)) for x in zip(*found, strict=True)]
-                yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(rows)), *columns], names=["id", *names])
 
-    return docs.mapInArrow(run, T.StructType([docs.schema["id"], *(T.StructField(x, T.LongType()) for x in names)]))
+def _values(planes: list[bytes], dtype: type) -> np.ndarray:
+    width = np.dtype(dtype).itemsize
+    parts = [np.frombuffer(p, np.uint8).reshape(width, -1).T.copy().view(dtype).ravel() for p in planes]
+    return np.concatenate(parts)
+
 
+def _dealt(docs: DataFrame, hashed: Callable, ranges: int) -> DataFrame:
+    """Hashes of runs of words dealt into ``ranges``, packed: a row for each range and part of the texts.
 
-def _probe(words: np.ndarray, hits: None) -> tuple[np.ndarray, np.ndarray]:
-    """Every run of BLOCK words: its hash and place. Those at multiples of BLOCK are the index."""
-    found = rolling(words, BLOCK).view(np.int64)
-    return found, np.arange(len(found))
+    ``hashed`` takes a text's word hashes and hits, and returns the places of
+    runs and their hashes.
+    """
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in batches_of_texts(batch, "text", TEXT_AT_ONCE, batch.num_rows):
+                words, bounds = _hashes(part)
+                hits = part.column("hits") if "hits" in part.schema.names else [None] * part.num_rows
+                found = [hashed(words[a:b], h) for a, b, h in zip(bounds, bounds[1:], hits, strict=False)]
+                places, hashes = (np.concatenate(x) for x in zip(*found, strict=True))
+                row = np.repeat(np.arange(part.num_rows), [len(x[0]) for x in found])
+                own = (hashes >> np.uint64(40)) % np.uint64(ranges)
+                order = np.argsort(own, kind="stable")
+                ends = np.searchsorted(own[order], np.arange(ranges + 1))
+                rows = []
+                for k in np.flatnonzero(np.diff(ends)).tolist():
+                    at = order[ends[k] : ends[k + 1]]
+                    present, counts = np.unique(row[at], return_counts=True)
+                    steps = np.diff(places[at].astype(np.uint32), prepend=np.uint32(0))
+                    high = (hashes[at] >> np.uint64(32)).astype(np.uint32)
+                    rows.append((k, present, counts, _planes(steps), hashes[at].astype(np.uint32).tobytes(), _planes(high)))
+                if rows:
+                    k, present, counts, *packed = zip(*rows, strict=True)
+                    offsets = pa.array(np.cumsum([0, *map(len, present)]), pa.int32())
+                    ids = part.column("id").take(pa.array(np.concatenate(present)))
+                    lists = [pa.ListArray.from_arrays(offsets, x) for x in (ids, pa.array(np.concatenate(counts), pa.int32()))]
+                    columns = [pa.array(k, pa.int32()), *lists, *(pa.array(x, pa.binary()) for x in packed)]
+                    yield pa.RecordBatch.from_arrays(columns, names=["range", "ids", "counts", *_PACKED])
+
+    lists = [T.StructField("ids", T.ArrayType(docs.schema["id"].dataType)), T.StructField("counts", T.ArrayType(T.IntegerType()))]
+    packed = [T.StructField(x, T.BinaryType()) for x in _PACKED]
+    return docs.mapInArrow(run, T.StructType([T.StructField("range", T.IntegerType()), *lists, *packed]))
+
+
+def _chosen(dealt: DataFrame, choose: Callable, key: T.DataType) -> DataFrame:
+    """Each document's ``hits``: the places that ``choose`` picks among all runs with equal hashes.
+
+    ``choose`` gets the places in order of hash, document and place, and where
+    each hash begins.
+    """
 
-def _extend(words: np.ndarray, hits: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
-    """The windows that hold a hit: their hashes and places."""
-    windows = rolling(words, WINDOW).view(np.int64)
+    def compare(table: pa.Table) -> pa.Table:
+        ids = table.column("ids").combine_chunks().flatten()
+        ranks = pc.rank(ids, sort_keys="ascending", tiebreaker="dense").to_numpy()
+        counts = table.column("counts").combine_chunks().flatten().to_numpy()
+        steps, low, high = (table.column(x).to_pylist() for x in _PACKED)
+        places = np.concatenate([np.cumsum(_values([p], np.uint32), dtype=np.uint32) for p in steps])
+        hashes = _values(high, np.uint32).astype(np.uint64) << np.uint64(32) | np.frombuffer(b"".join(low), np.uint32)
+        row = np.repeat(np.arange(len(ids)), counts)
+        order = np.lexsort((places, ranks[row], hashes))
+        ranked = hashes[order]
+        begins = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
+        picked = order[choose(places[order], begins)]
+        picked = picked[np.argsort(row[picked], kind="stable")]
+        rows, firsts = np.unique(row[picked], return_index=True)
+        offsets = pa.array(np.append(firsts, len(picked)), pa.int32())
+        hits = pa.ListArray.from_arrays(offsets, pa.array(places[picked].astype(np.int32)))
+        return pa.Table.from_arrays([ids.take(pa.array(rows)), hits], names=["id", "hits"])
+
+    schema = T.StructType([T.StructField("id", key), T.StructField("hits", T.ArrayType(T.IntegerType()))])
+    found = dealt.groupBy("range").applyInArrow(compare, schema)
+    return found.groupBy("id").agg(F.flatten(F.collect_list("hits")).alias("hits"))
+
+
+def _blocks(words: np.ndarray, hits: None) -> tuple[np.ndarray, np.ndarray]:
+    """Every run of BLOCK words. Those at multiples of BLOCK are the index, and all are probes."""
+    found = rolling(words, BLOCK)
+    return np.arange(len(found)), found
+
+
+def _anchored(places: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """Blocks that occur again and are indexed at one place at least."""
+    repeated = np.diff(np.append(begins, len(places))) > 1
+    indexed = np.add.reduceat(places % BLOCK == 0, begins) > 0
+    return np.flatnonzero(np.repeat(repeated & indexed, np.diff(np.append(begins, len(places)))))
+
+
+def _extended(words: np.ndarray, hits: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
+    """The windows that hold a hit."""
+    windows = rolling(words, WINDOW)
     hit = np.zeros(len(words) + 1, np.int64)
-    hit[np.array(hits.as_py(), np.int64) + 1] = 1
+    hit[np.array(hits.as_py() or [], np.int64) + 1] = 1
     so_far = np.cumsum(hit)
     at = np.arange(len(windows))
     at = at[so_far[at + WINDOW - BLOCK + 1] > so_far[at]]
-    return windows[at], at
+    return at, windows[at]
+
+
+def _later(places: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """All windows but the first of each hash."""
+    return np.delete(np.arange(len(places)), begins)
 
 
 def drop_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -66,18 +150,18 @@ def drop_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text")
     consecutive words that also start earlier: in a document with a smaller id,
     or earlier in the same one. All windows are judged on the input. ``kept`` has
     the other words, joined by one space. A null text has no words.
+
+    Hashes of words travel packed, and the texts are shuffled once for both
+    steps that need them.
     """
-    checkpoint_folder(docs.sparkSession)
     texts = docs.select(F.col(doc_id).alias("id"), F.coalesce(text, F.lit("")).alias("text"))
-    probes = _mapped(texts, _probe, ("block", "at"))
-    indexed = F.max(F.when(F.col("at") % BLOCK == 0, 1).otherwise(0)).alias("indexed")
-    anchors = probes.groupBy("block").agg(F.count("*").alias("n"), indexed).where("n > 1 and indexed = 1")
-    hits = probes.join(anchors.select("block").checkpoint(), "block")
-    hits = hits.groupBy("id").agg(F.collect_list("at").alias("hits"))
-    windows = _mapped(texts.join(hits, "id"), _extend, ("window", "start")).checkpoint()
-    first = windows.groupBy("window").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n"))
-    later = windows.join(first.where("n > 1").select("window", "first").checkpoint(), "window")
-    later = later.where(F.struct("id", "start") > F.col("first")).groupBy("id").agg(F.collect_list("start").alias("hits"))
+    key = texts.schema["id"].dataType
+    # a word and the space after it take two bytes at least, and six are usual
+    size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    ranges = size // (6 * HASHES_PER_RANGE) + 1
+    hits = _chosen(_dealt(texts, _blocks, ranges), _anchored, key)
+    windows = _dealt(texts.join(hits, "id", "left"), _extended, ranges)
+    later = _chosen(windows, _later, key)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -1,6 +1,7 @@
 import random
 import re
 
+from ledgerspark.llm import repeats
 from ledgerspark.llm.repeats import drop_repeats
 
 
@@ -32,3 +33,12 @@ def test_removes_what_comparing_all_windows_removes(spark):
     got = {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in drop_repeats(df).collect()}
     assert got == word_by_word(texts)
     assert drop_repeats(df.limit(0)).count() == 0
+
+
+def test_many_ranges_find_the_same(spark, monkeypatch):
+    rng = random.Random(5)
+    passage = [f"p{i}" for i in range(60)]
+    texts = [(i, " ".join([f"w{rng.randrange(900)}" for _ in range(rng.randrange(90))] + passage[rng.randrange(30) :])) for i in range(80)]
+    monkeypatch.setattr(repeats, "HASHES_PER_RANGE", 100)
+    df = spark.createDataFrame(texts, "doc_id long, text string").repartition(5)
+    assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in drop_repeats(df).collect()} == word_by_word(texts)
