@@ -21,13 +21,16 @@ BLOCK = WINDOW // 2
 
 
 #: Hashes that one task compares, on average: they bound its memory.
-HASHES_PER_RANGE = 4_000_000
+HASHES_PER_RANGE = 1_000_000
 
 #: Bytes of text whose hashes travel together.
-TEXT_AT_ONCE = 16 << 20
+TEXT_AT_ONCE = 8 << 20
 
 _PACKED = ["places", "low", "high"]
 
+#: Type of the bits of a hash beyond 32 that are sent. Blocks only tell where to look, so eight more will do.
+BLOCK_BITS, WINDOW_BITS = np.uint8, np.uint32
+
 
 def _hashes(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = utf8(part.column("text"))
@@ -46,7 +49,7 @@ def _values(planes: list[bytes], dtype: type) -> np.ndarray:
     return np.concatenate(parts)
 
 
-def _dealt(docs: DataFrame, hashed: Callable, ranges: int) -> DataFrame:
+def _dealt(docs: DataFrame, hashed: Callable, ranges: int, bits: type) -> DataFrame:
     """Hashes of runs of words dealt into ``ranges``, packed: a row for each range and part of the texts.
 
     ``hashed`` takes a text's word hashes and hits, and returns the places of
@@ -69,7 +72,7 @@ def _dealt(docs: DataFrame, hashed: Callable, ranges: int) -> DataFrame:
                     at = order[ends[k] : ends[k + 1]]
                     present, counts = np.unique(row[at], return_counts=True)
                     steps = np.diff(places[at].astype(np.uint32), prepend=np.uint32(0))
-                    high = (hashes[at] >> np.uint64(32)).astype(np.uint32)
+                    high = (hashes[at] >> np.uint64(32)).astype(bits)
                     rows.append((k, present, counts, _planes(steps), hashes[at].astype(np.uint32).tobytes(), _planes(high)))
                 if rows:
                     k, present, counts, *packed = zip(*rows, strict=True)
@@ -84,7 +87,7 @@ def _dealt(docs: DataFrame, hashed: Callable, ranges: int) -> DataFrame:
     return docs.mapInArrow(run, T.StructType([T.StructField("range", T.IntegerType()), *lists, *packed]))
 
 
-def _chosen(dealt: DataFrame, choose: Callable, key: T.DataType) -> DataFrame:
+def _chosen(dealt: DataFrame, choose: Callable, key: T.DataType, bits: type) -> DataFrame:
     """Each document's ``hits``: the places that ``choose`` picks among all runs with equal hashes.
 
     ``choose`` gets the places in order of hash, document and place, and where
@@ -97,7 +100,7 @@ def _chosen(dealt: DataFrame, choose: Callable, key: T.DataType) -> DataFrame:
         counts = table.column("counts").combine_chunks().flatten().to_numpy()
         steps, low, high = (table.column(x).to_pylist() for x in _PACKED)
         places = np.concatenate([np.cumsum(_values([p], np.uint32), dtype=np.uint32) for p in steps])
-        hashes = _values(high, np.uint32).astype(np.uint64) << np.uint64(32) | np.frombuffer(b"".join(low), np.uint32)
+        hashes = _values(high, bits).astype(np.uint64) << np.uint64(32) | np.frombuffer(b"".join(low), np.uint32)
         row = np.repeat(np.arange(len(ids)), counts)
         order = np.lexsort((places, ranks[row], hashes))
         ranked = hashes[order]
@@ -159,9 +162,9 @@ def drop_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text")
     # a word and the space after it take two bytes at least, and six are usual
     size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     ranges = size // (6 * HASHES_PER_RANGE) + 1
-    hits = _chosen(_dealt(texts, _blocks, ranges), _anchored, key)
-    windows = _dealt(texts.join(hits, "id", "left"), _extended, ranges)
-    later = _chosen(windows, _later, key)
+    hits = _chosen(_dealt(texts, _blocks, ranges, BLOCK_BITS), _anchored, key, BLOCK_BITS)
+    windows = _dealt(texts.join(hits, "id", "left"), _extended, ranges, WINDOW_BITS)
+    later = _chosen(windows, _later, key, WINDOW_BITS)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
