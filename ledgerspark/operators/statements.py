@@ -10,6 +10,7 @@ from ledgerspark.functions.ledger import EXPENSE, REVENUE, is_credit, is_debit
 from ledgerspark.functions.money import as_total, total_where, zero
 from ledgerspark.operators.dimensions import MasterDataError
 from ledgerspark.operators.reports import DEFAULT_CALENDAR, in_calendar
+from ledgerspark.sources.sql import query_scalar
 
 CASH = "Cash"
 EQUITY = "Equity"
@@ -56,7 +57,7 @@ def close_fiscal_year(
     the job raises MasterDataError. Every account of every entity has a row in
     every year, so that balances carry over years without postings.
     """
-    retained = gl_accounts.where(F.col("account_type") == EQUITY).agg(F.min("gl_account")).first()[0]
+    retained = query_scalar(gl_accounts.where(F.col("account_type") == EQUITY).agg(F.min("gl_account")))
     if retained is None:
         raise MasterDataError("no equity account to close the year to")
     years = F.explode(F.array(*(F.lit(str(y)) for y in range(calendar.first_year, calendar.last_year + 1))))

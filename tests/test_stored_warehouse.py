@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from ledger_rows import journal, master
 from ledgerspark import schemas
+from ledgerspark.operators.dimensions import MasterDataError
+from ledgerspark.operators.statements import close_fiscal_year
 from ledgerspark.plans import export, reports, stored_reports, warehouse
 from ledgerspark.sources.sinks import append_table, replace_table
 from ledgerspark.sources.sql import query_scalar, run_query
@@ -88,3 +90,9 @@ def test_writers_take_other_formats(spark, scratch):
     replace_table(table, f"{scratch}/t", fmt="json")
     assert append_table(table, f"{scratch}/t", fmt="json") == 2
     assert sorted(spark.read.schema(table.schema).json(f"{scratch}/t").collect(), key=lambda r: r.id)[::2] == table.collect()
+
+
+def test_closing_needs_an_equity_account(spark):
+    tables = master(spark)
+    with pytest.raises(MasterDataError, match="equity"):
+        close_fiscal_year(journal(spark, [{}]), tables.company_codes, tables.gl_accounts)
