@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerspark.llm.words import UNSPACED, batches_of_texts, hashed_words, rolling, utf8, word_bounds
+from ledgerspark.llm.words import UNSPACED, batches_of_texts, hashed_words, mixed, rolling, utf8, word_bounds
 
 #: Words of a passage that counts as repeated.
 WINDOW = 20
@@ -28,8 +28,11 @@ TEXT_AT_ONCE = 8 << 20
 
 _PACKED = ["places", "low", "high"]
 
-#: Type of the bits of a hash beyond 32 that are sent. Blocks only tell where to look, so eight more will do.
-BLOCK_BITS, WINDOW_BITS = np.uint8, np.uint32
+#: Ranges that hashes are dealt into at least.
+LEAST_RANGES = 256
+
+#: Consecutive words by which runs of words are dealt: each goes where its lowest ones belong, often with its neighbours.
+DEALT_BY = 5
 
 
 def _hashes(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -39,21 +42,28 @@ def _hashes(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _planes(values: np.ndarray) -> bytes:
-    """All first bytes of the values, then all second ones and so on, which compresses small numbers well."""
+    """All first bytes of 32-bit values, then all second ones and so on, which compresses small numbers well."""
     return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
 
 
-def _values(planes: list[bytes], dtype: type) -> np.ndarray:
-    width = np.dtype(dtype).itemsize
-    parts = [np.frombuffer(p, np.uint8).reshape(width, -1).T.copy().view(dtype).ravel() for p in planes]
-    return np.concatenate(parts)
+def _values(planes: bytes) -> np.ndarray:
+    return np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
+
+
+def _lowest(values: np.ndarray, width: int) -> np.ndarray:
+    """The lowest of each ``width`` consecutive values."""
+    covered = 1
+    while covered < width and len(values):
+        step = min(covered, width - covered)
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
 
 
-def _dealt(docs: DataFrame, hashed: Callable, ranges: int, bits: type) -> DataFrame:
+def _dealt(docs: DataFrame, hashed: Callable, ranges: int, width: int) -> DataFrame:
     """Hashes of runs of words dealt into ``ranges``, packed: a row for each range and part of the texts.
 
     ``hashed`` takes a text's word hashes and hits, and returns the places of
-    runs and their hashes.
+    runs of ``width`` words and their hashes.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,8 +73,9 @@ def _dealt(docs: DataFrame, hashed: Callable, ranges: int, bits: type) -> DataFr
                 hits = part.column("hits") if "hits" in part.schema.names else [None] * part.num_rows
                 found = [hashed(words[a:b], h) for a, b, h in zip(bounds, bounds[1:], hits, strict=False)]
                 places, hashes = (np.concatenate(x) for x in zip(*found, strict=True))
+                lowest = _lowest(rolling(words, DEALT_BY), width - DEALT_BY + 1)
                 row = np.repeat(np.arange(part.num_rows), [len(x[0]) for x in found])
-                own = (hashes >> np.uint64(40)) % np.uint64(ranges)
+                own = mixed(lowest[bounds[row] + places]) % np.uint64(ranges)
                 order = np.argsort(own, kind="stable")
                 ends = np.searchsorted(own[order], np.arange(ranges + 1))
                 rows = []
@@ -72,8 +83,9 @@ def _dealt(docs: DataFrame, hashed: Callable, ranges: int, bits: type) -> DataFr
                     at = order[ends[k] : ends[k + 1]]
                     present, counts = np.unique(row[at], return_counts=True)
                     steps = np.diff(places[at].astype(np.uint32), prepend=np.uint32(0))
-                    high = (hashes[at] >> np.uint64(32)).astype(bits)
-                    rows.append((k, present, counts, _planes(steps), hashes[at].astype(np.uint32).tobytes(), _planes(high)))
+                    # blocks only tell where to look, so half of their hashes will do
+                    high = (hashes[at] >> np.uint64(32)).astype(np.uint32).tobytes() if width == WINDOW else b""
+                    rows.append((k, present, counts, _planes(steps), hashes[at].astype(np.uint32).tobytes(), high))
                 if rows:
                     k, present, counts, *packed = zip(*rows, strict=True)
                     offsets = pa.array(np.cumsum([0, *map(len, present)]), pa.int32())
@@ -87,7 +99,7 @@ def _dealt(docs: DataFrame, hashed: Callable, ranges: int, bits: type) -> DataFr
     return docs.mapInArrow(run, T.StructType([T.StructField("range", T.IntegerType()), *lists, *packed]))
 
 
-def _chosen(dealt: DataFrame, choose: Callable, key: T.DataType, bits: type) -> DataFrame:
+def _chosen(dealt: DataFrame, choose: Callable, key: T.DataType) -> DataFrame:
     """Each document's ``hits``: the places that ``choose`` picks among all runs with equal hashes.
 
     ``choose`` gets the places in order of hash, document and place, and where
@@ -99,8 +111,10 @@ def _chosen(dealt: DataFrame, choose: Callable, key: T.DataType, bits: type) ->
         ranks = pc.rank(ids, sort_keys="ascending", tiebreaker="dense").to_numpy()
         counts = table.column("counts").combine_chunks().flatten().to_numpy()
         steps, low, high = (table.column(x).to_pylist() for x in _PACKED)
-        places = np.concatenate([np.cumsum(_values([p], np.uint32), dtype=np.uint32) for p in steps])
-        hashes = _values(high, bits).astype(np.uint64) << np.uint64(32) | np.frombuffer(b"".join(low), np.uint32)
+        places = np.concatenate([np.cumsum(_values(p), dtype=np.uint32) for p in steps])
+        hashes = np.frombuffer(b"".join(low), np.uint32).astype(np.uint64)
+        if any(high):
+            hashes |= np.frombuffer(b"".join(high), np.uint32).astype(np.uint64) << np.uint64(32)
         row = np.repeat(np.arange(len(ids)), counts)
         order = np.lexsort((places, ranks[row], hashes))
         ranked = hashes[order]
@@ -161,10 +175,10 @@ def drop_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text")
     key = texts.schema["id"].dataType
     # a word and the space after it take two bytes at least, and six are usual
     size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    ranges = size // (6 * HASHES_PER_RANGE) + 1
-    hits = _chosen(_dealt(texts, _blocks, ranges, BLOCK_BITS), _anchored, key, BLOCK_BITS)
-    windows = _dealt(texts.join(hits, "id", "left"), _extended, ranges, WINDOW_BITS)
-    later = _chosen(windows, _later, key, WINDOW_BITS)
+    ranges = size // (6 * HASHES_PER_RANGE) + LEAST_RANGES
+    hits = _chosen(_dealt(texts, _blocks, ranges, BLOCK), _anchored, key)
+    windows = _dealt(texts.join(hits, "id", "left"), _extended, ranges, WINDOW)
+    later = _chosen(windows, _later, key)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
