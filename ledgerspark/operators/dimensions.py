@@ -85,7 +85,8 @@ def numbered_codes(tables: dict[str, DataFrame]) -> DataFrame:
     offsets = counts.select("table", "range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
     rank = F.row_number().over(Window.partitionBy("table", "range").orderBy("code"))
     keys = ranged.withColumn("rank", rank).join(offsets, ["table", "range"])
-    return keys.select("table", "code", (F.col("offset") + F.col("rank")).cast("bigint").alias("key"))
+    # every load joins these keys several times, so they are stored too
+    return keys.select("table", "code", (F.col("offset") + F.col("rank")).cast("bigint").alias("key")).checkpoint()
 
 
 def ordinal_keys(df: DataFrame, code: str, key: str) -> DataFrame:
