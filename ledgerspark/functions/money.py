@@ -6,6 +6,8 @@ decimals half up, so a cent tie such as 2.675 becomes 2.68.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -13,6 +15,9 @@ from pyspark.sql.types import DecimalType
 from ledgerspark.schemas import MARGIN, MONEY, MONEY_SUM, PERCENT
 
 
+CENT = Decimal("0.01")
+
+
 def zero() -> Column:
     return F.lit(0).cast(MONEY_SUM)
 
@@ -59,3 +64,13 @@ def margin_percent(net: Column, revenue: Column, as_type: DecimalType = MARGIN)
 def share_percent(part: Column, whole: Column) -> Column:
     """part / whole x 100 rounded half up to two places; NULL when the whole is 0."""
     return F.when(whole != 0, _rounded_ratio(part * 100, whole, 100).try_cast(PERCENT))
+
+
+def share_down(amount: Column, weight: Column, whole: Column) -> Column:
+    """amount x weight / whole, rounded down to whole cents, for values of zero or more.
+
+    Exact as long as amount x weight stays below 10^34; a larger product
+    raises an error, or gives NULL where ANSI mode is off.
+    """
+    product, cent = as_total(amount) * as_total(weight), as_total(whole) * F.lit(CENT)
+    return as_total(((product - product % cent) / cent).cast("decimal(28,0)") * F.lit(CENT))

@@ -33,7 +33,7 @@ from ledgerspark.functions.ledger import document_number, is_credit, is_debit, w
 from ledgerspark.functions.money import total_where
 from ledgerspark.model import Dimensions, MasterData
 from ledgerspark.operators import dimensions as dim_ops
-from ledgerspark.operators import journal, posting, quality, reports
+from ledgerspark.operators import history, journal, posting, quality, reports
 from ledgerspark.operators.dedup import distinct_lines, earliest_deliveries, not_seen_before
 from ledgerspark.operators.synthetic import synthesize_documents
 from ledgerspark.sources.sinks import (
@@ -287,6 +287,11 @@ def _judged_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return journal.classify_lines(distinct_lines(src.journal_lines, ["document_number", *journal.JUDGED_COLUMNS]), dims)
 
 
+def loadable_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The feed's distinct lines that a load accepts, with their codes, side and amounts."""
+    return _judged_lines(spark, source_dir).where(F.col("reason").isNull())
+
+
 def period_close_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per fiscal month: lines, documents, unbalanced documents, late and rejected lines, ready."""
     src = SourceTables(spark, source_dir)
@@ -306,9 +311,11 @@ def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return journal.load_audit(_judged_lines(spark, source_dir))
 
 
-def _write_journal(lines: DataFrame, dims: Dimensions, warehouse: Warehouse) -> None:
+def _write_journal(lines: DataFrame, dims: Dimensions, warehouse: Warehouse, versions: DataFrame | None = None) -> None:
     """Replaces the journal fact and its quarantine by the given deliveries of lines."""
     loaded = journal.loaded_lines(journal.classify_lines(distinct_lines(lines), dims))
+    if versions is not None:
+        loaded = history.with_version_keys(loaded, versions, dims.profit_center)
     replace_table(of_batch(loaded), warehouse.path("fact_journal_line"), FACT_PARTITIONS)
     rejected = journal.quarantine_rows(journal.classify_lines(lines, dims))
     replace_table(of_batch(rejected), warehouse.path("journal_quarantine"), QUARANTINE_PARTITIONS)
@@ -322,13 +329,19 @@ def load_journal_lines(spark: SparkSession, source_dir: str, warehouse_dir: str
     return warehouse.read("fact_journal_line", schemas.FACT_JOURNAL_LINE)
 
 
-def load_ledger(lines: DataFrame, master: MasterData, warehouse_dir: str, calendar: FiscalCalendar | None = None) -> Dimensions:
-    """Replaces the journal fact, its quarantine and the six dimensions that its keys refer to."""
+def load_ledger(
+    lines: DataFrame, master: MasterData, warehouse_dir: str, calendar: FiscalCalendar | None = None, versions: DataFrame | None = None
+) -> Dimensions:
+    """Replaces the journal fact, its quarantine and the six dimensions that its keys refer to.
+
+    With ``versions`` of the profit centers, each line also gets the key of the
+    version that is valid on its posting date.
+    """
     spark = lines.sparkSession
     warehouse = Warehouse(spark, warehouse_dir)
     _validated_master(master, quality.validate_codes)
     dims = _store_dimensions(dim_ops.build_dimensions(spark, master, calendar, validate=False), warehouse)
-    _write_journal(lines, dims, warehouse)
+    _write_journal(lines, dims, warehouse, versions)
     return dims
 
 

@@ -134,6 +134,22 @@ FACT_JOURNAL_LINE = _schema(
     "line_id BIGINT, document_number STRING, line_item INT, " + _FACT_BODY
 )
 
+# Profit centers as they were over time: one row per version, valid on both dates and between them.
+PROFIT_CENTER_VERSIONS = _schema(
+    "profit_center_version_key BIGINT, profit_center STRING, profit_center_name STRING, segment STRING, "
+    "business_area STRING, valid_from DATE, valid_to DATE"
+)
+
+# The journal fact of a load that keeps the history of profit centers.
+FACT_VERSIONED_LINE = StructType([*FACT_JOURNAL_LINE.fields, StructField("profit_center_version_key", LongType())])
+
+OVERHEAD_ALLOCATION = StructType(
+    [
+        *_schema("company_code STRING, fiscal_year STRING, calendar_month INT, cost_center STRING").fields,
+        *(StructField(c, MONEY_SUM) for c in ("own_cost", "allocated", "full_cost")),
+    ]
+)
+
 # A loaded line as exported, with codes and names in the place of keys.
 EXPORTED_LINES = _schema(
     "line_id BIGINT, document_number STRING, line_item INT, fiscal_year STRING, fiscal_period STRING, "

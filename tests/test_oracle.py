@@ -6,6 +6,7 @@ import duckdb
 import pytest
 
 from source_tables import ODD, SF0001
+from ledgerspark.plans import controlling
 from ledgerspark.plans import reports as jobs
 
 TABLES = [
@@ -42,6 +43,9 @@ CASES = [
     ("close_fiscal_year", jobs.close_fiscal_year, jobs.CLOSE_FISCAL_YEAR_SQL),
     ("financial_statements", jobs.financial_statements, jobs.FINANCIAL_STATEMENTS_SQL),
     ("age_open_items", jobs.age_open_items, jobs.AGE_OPEN_ITEMS_SQL),
+    ("draw_audit_sample", controlling.draw_audit_sample, controlling.DRAW_AUDIT_SAMPLE_SQL),
+    ("segment_balance_sheet", controlling.segment_balance_sheet, controlling.SEGMENT_BALANCE_SHEET_SQL),
+    ("allocate_overheads", controlling.allocate_overheads, controlling.ALLOCATE_OVERHEADS_SQL),
 ]
 
 
