@@ -13,12 +13,14 @@ A page's widgets share one set of distinct journal lines. Each widget
 pushes its own filters below the deduplication, so Spark would plan (and
 shuffle) it once per widget; instead the page writes the distinct lines
 once as a Parquet table in the session's shared checkpoint folder, which
-also cuts the lineage, and every widget scans that table.
+also cuts the lineage, and every widget scans that table. Once the page's
+figures are stored, this copy of the ledger is removed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import reduce
 from typing import Any
 
@@ -29,7 +31,7 @@ from ledgerspark.functions.ledger import year_month_label
 from ledgerspark.operators import kpis, quality, reports
 from ledgerspark.operators.dedup import distinct_lines
 from ledgerspark.schemas import MONEY_SUM
-from ledgerspark.sources.sinks import shared_folder, table_exists
+from ledgerspark.sources.sinks import stored_for_now, table_exists
 from ledgerspark.sources.sql import run_query as run_sql
 from ledgerspark.sources.tables import SourceTables, table_path
 
@@ -100,21 +102,15 @@ def _gate(has_data: bool, spark: SparkSession) -> DataFrame:
     return gate
 
 
-def _page(spark: SparkSession, src: SourceTables, sections) -> DataFrame:
-    """The gate row, then the page's sections when the ledger holds a line."""
-    present = quality.has_data(src.journal_lines).first()["has_data"]
-    parts = [_gate(present, spark)]
-    if present:
-        parts.extend(sections())
-    return reduce(DataFrame.unionByName, parts).orderBy("section", "position", "metric")
-
-
-def _shared_lines(spark: SparkSession, src: SourceTables, columns: list[str]) -> DataFrame:
-    """The page's distinct journal lines, written once as a table in the shared folder."""
-    path = shared_folder(spark, "page-lines")
-    lines = distinct_lines(src.journal_lines, columns)
-    lines.write.parquet(path)
-    return spark.read.schema(lines.schema).parquet(path)
+def _page(
+    spark: SparkSession, src: SourceTables, columns: list[str], sections: Callable[[DataFrame], list[DataFrame]]
+) -> DataFrame:
+    """The gate row, then the page's sections over its distinct lines when the ledger holds one."""
+    if not quality.has_data(src.journal_lines).first()["has_data"]:
+        return _gate(False, spark)
+    with stored_for_now(distinct_lines(src.journal_lines, columns), "page-lines") as lines:
+        page = reduce(DataFrame.unionByName, [_gate(True, spark), *sections(lines)])
+        return page.orderBy("section", "position", "metric").checkpoint()
 
 
 def _stats_section(src: SourceTables, tables: list[str]) -> DataFrame:
@@ -129,8 +125,7 @@ def overview_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
     """The financial overview: gate, KPIs, monthly trend, entity revenue, expenses, statistics."""
     src = SourceTables(spark, source_dir)
 
-    def sections() -> list[DataFrame]:
-        lines = _shared_lines(spark, src, OVERVIEW_COLUMNS)
+    def sections(lines: DataFrame) -> list[DataFrame]:
         pnl = reports.revenue_by_period(lines, src.gl_accounts)
         headline = kpis.financial_kpis(pnl)
         trend = kpis.monthly_trend(pnl)
@@ -165,15 +160,14 @@ def overview_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
             _stats_section(src, MASTER_TABLES + ["journal_lines"]),
         ]
 
-    return _page(spark, src, sections)
+    return _page(spark, src, OVERVIEW_COLUMNS, sections)
 
 
 def segment_analysis_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
     """The segment page: profit-center P&L, quarterly segment revenue, cost-center spend."""
     src = SourceTables(spark, source_dir)
 
-    def sections() -> list[DataFrame]:
-        lines = _shared_lines(spark, src, SEGMENT_COLUMNS)
+    def sections(lines: DataFrame) -> list[DataFrame]:
         centers = reports.profit_center_performance(lines, src.profit_centers, src.gl_accounts)
         quarters = reports.quarterly_revenue_by_segment(lines, src.profit_centers, src.gl_accounts)
         spend = reports.cost_center_spend(lines, src.cost_centers)
@@ -197,15 +191,14 @@ def segment_analysis_dashboard(spark: SparkSession, source_dir: str) -> DataFram
             ),
         ]
 
-    return _page(spark, src, sections)
+    return _page(spark, src, SEGMENT_COLUMNS, sections)
 
 
 def data_quality_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
     """The data-quality page: balance checks, document-type distribution, table statistics."""
     src = SourceTables(spark, source_dir)
 
-    def sections() -> list[DataFrame]:
-        lines = _shared_lines(spark, src, QUALITY_COLUMNS)
+    def sections(lines: DataFrame) -> list[DataFrame]:
         balance = reports.ledger_balance(lines)
         months = reports.monthly_balance_check(lines)
         types = reports.document_type_summary(lines, src.document_types)
@@ -241,7 +234,7 @@ def data_quality_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
             _stats_section(src, MASTER_TABLES + ["posting_documents", "journal_lines"]),
         ]
 
-    return _page(spark, src, sections)
+    return _page(spark, src, QUALITY_COLUMNS, sections)
 
 
 # A sample of caller SQL: per-company totals of one side since a date, with

@@ -505,12 +505,17 @@ def monthly_totals(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 def warehouse_table_stats(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Refreshes the warehouse, then row counts of its seven tables with display labels.
+    """Row counts of the seven stored tables with display labels.
 
-    The label drops the dim_ or fact_ prefix: 'Company Code', 'Gl Posting'.
+    Tables that are there are counted as they are; a warehouse that lacks one is
+    refreshed first. The label drops the dim_ or fact_ prefix: 'Company Code',
+    'Gl Posting'.
     """
-    stats = refresh_warehouse(spark, source_dir, warehouse_dir)
-    return stats.withColumn("label", warehouse_label(F.col("table")))
+    warehouse = Warehouse(spark, warehouse_dir)
+    if not all(table_exists(spark, warehouse.path(table)) for table in WAREHOUSE_TABLES):
+        refresh_warehouse(spark, source_dir, warehouse.root)
+    stats = quality.table_stats(stored_tables(spark, warehouse.root))
+    return stats.select("table", "row_count", warehouse_label(F.col("table")).alias("label"))
 
 
 def append_documents(

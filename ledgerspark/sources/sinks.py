@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -78,19 +80,35 @@ def append_table(
     return int(observed.get["rows"])
 
 
+def _on_file_system(spark: SparkSession, path: str):
+    """The path and its file system, which may be remote."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True if a folder or file exists at ``path`` on its file system."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hadoop_path, fs = _on_file_system(spark, path)
     return bool(fs.exists(hadoop_path))
 
 
 def ensure_folder(spark: SparkSession, path: str) -> None:
     """Creates the folder at ``path`` if it is missing."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hadoop_path)
+    hadoop_path, fs = _on_file_system(spark, path)
+    fs.mkdirs(hadoop_path)
+
+
+@contextmanager
+def stored_for_now(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``df`` as a table in a fresh shared folder, which is removed again at the end of the block."""
+    spark = df.sparkSession
+    path = shared_folder(spark, name)
+    try:
+        df.write.parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        hadoop_path, fs = _on_file_system(spark, path)
+        fs.delete(hadoop_path, True)
 
 
 def read_written(

@@ -1,15 +1,18 @@
 """Master-data validation, table statistics, the data gate and the full refresh."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
-from source_tables import SF0001
+from source_tables import ODD, SF0001
 from ledger_rows import master
 from ledgerspark import schemas
 from ledgerspark.model import MasterData
 from ledgerspark.operators import dimensions, quality
-from ledgerspark.plans import dashboards
+from ledgerspark.plans import dashboards, reports
 from ledgerspark.plans import warehouse as jobs
+from ledgerspark.sources.sinks import checkpoint_folder
 
 
 def test_valid_master_data_passes_every_check(spark):
@@ -80,6 +83,24 @@ def test_refresh_refuses_bad_master_data(spark, scratch, tmp_path):
     assert spark.read.parquet(f"{scratch}/fact_gl_posting").count() == before
 
 
+def test_dashboards_show_the_figures_of_the_reports(spark):
+    folder = Path(checkpoint_folder(spark).removeprefix("file:"))
+    pages = [dashboards.overview_dashboard, dashboards.segment_analysis_dashboard, dashboards.data_quality_dashboard]
+    shown = {(r.section, r.item, r.detail, r.metric): r.value for page in pages for r in page(spark, ODD).collect()}
+    assert not list(folder.glob("page-lines-*"))  # no copy of the ledger stays behind
+    kpis = reports.financial_kpis(spark, ODD).first().asDict()
+    want = {("kpi", "ledger", None, metric): value for metric, value in kpis.items()}
+    for r in reports.revenue_by_company(spark, ODD).where("revenue > 0").collect():
+        want["entity_revenue", r.company_name, r.country, "revenue"] = r.revenue
+    for r in reports.profit_center_performance(spark, ODD).collect():
+        want["profit_center_pnl", r.profit_center_name, r.segment, "expenses"] = r.expenses
+    for r in reports.document_type_summary(spark, ODD).collect():
+        want["document_types", r.doc_type_name, r.category, "documents"] = r.documents
+    for r in reports.monthly_balance_check(spark, ODD).collect():
+        want["monthly_balance", f"{r.fiscal_year}-{r.calendar_month:02d}", r.month_name, "variance"] = r.variance
+    assert {k: shown[k] for k in want} == want
+
+
 def test_dashboards_render(spark):
     for page in [dashboards.overview_dashboard, dashboards.segment_analysis_dashboard, dashboards.data_quality_dashboard]:
         rows = page(spark, SF0001).collect()
