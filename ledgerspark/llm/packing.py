@@ -65,7 +65,7 @@ _tokenizers: dict[str, Encoding] = {}
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer: str, capacity: int, *, doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame, tokenizer: str, capacity: int, *, doc_id: str = "doc_id", text: str = "text", with_ids: bool = False
 ) -> DataFrame:
     """One row for each piece of each tokenized document.
 
@@ -73,37 +73,41 @@ def token_pieces(
     such in a text too. A document is its token ids and END_OF_DOCUMENT, so a null
     or empty text is one token long. Only documents beyond ``capacity`` are cut: all pieces but
     the first then have that length. Columns: the id, ``piece``, ``start``,
-    ``length`` and ``ids_crc32``.
+    ``length``, ``ids_crc32`` and, ``with_ids``, the token ids themselves as ``ids``.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _tokenizers.get(tokenizer) or _tokenizers.setdefault(tokenizer, load_tokenizer(tokenizer))
         for batch in batches:
             for part in batches_of_texts(batch, "text", 2 << 20):
-                rows, pieces = [], []
+                rows, pieces, tokens = [], [], []
                 for row, whole in enumerate(part.column("text").to_pylist()):
                     ids = np.append(encoding.encode_to_numpy(whole or "", allowed_special="all"), END_OF_DOCUMENT).astype("<u4")
                     n = len(ids)
+                    if with_ids:
+                        tokens.append(ids)
                     first = n % capacity or capacity
                     bounds = [0, *range(first, n + 1, capacity)]
                     for k, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)):
                         rows.append(row)
                         pieces.append((k, a, b - a, zlib.crc32(ids[a:b])))
                 k, start, length, crc = zip(*pieces, strict=True)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column("id").take(pa.array(rows)),
-                        pa.array(k, pa.int32()),
-                        *(pa.array(x, pa.int64()) for x in (start, length, crc)),
-                    ],
-                    names=[doc_id, "piece", "start", "length", "ids_crc32"],
-                )
+                columns = [
+                    part.column("id").take(pa.array(rows)),
+                    pa.array(k, pa.int32()),
+                    *(pa.array(x, pa.int64()) for x in (start, length, crc)),
+                ]
+                if with_ids:  # pieces follow each other as their documents do
+                    ends = np.cumsum([0, *length], dtype=np.int32)
+                    columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(tokens).astype(np.int32))))
+                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     schema = T.StructType(
         [
             T.StructField(doc_id, docs.schema[doc_id].dataType),
             T.StructField("piece", T.IntegerType()),
             *(T.StructField(x, T.LongType()) for x in ("start", "length", "ids_crc32")),
+            *([T.StructField("ids", T.ArrayType(T.IntegerType()))] if with_ids else []),
         ]
     )
     return docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).mapInArrow(cut, schema)

@@ -27,10 +27,10 @@ def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/documents.parquet")
 
 
-def packed(docs: DataFrame) -> DataFrame:
+def packed(docs: DataFrame, *, with_ids: bool = False) -> DataFrame:
     """Packs documents into training sequences of SEQUENCE_TOKENS: one row for each piece of a document."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return packing.pack(packing.token_pieces(docs, tokenizer, SEQUENCE_TOKENS), SEQUENCE_TOKENS)
+    return packing.pack(packing.token_pieces(docs, tokenizer, SEQUENCE_TOKENS, with_ids=with_ids), SEQUENCE_TOKENS)
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
