@@ -39,9 +39,15 @@ FOLLOWING = 3
 #: Least share of words that two near copies have in common, in order.
 SIMILARITY = 0.8
 
+#: Word sequences are ranked by how often they occur, counted in so many slots.
+SLOTS = 1 << 18
+
 #: Pairs that one task aligns: they are few bytes for the work that they take.
 PAIRS_PER_TASK = 2000
 
+#: Texts in a block, where blocks of texts are compared with each other.
+TEXTS_PER_BLOCK = 500
+
 _SEEDS = mixed(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -192,6 +198,27 @@ def _compared(pairs: DataFrame, codes: DataFrame, similarity: float) -> DataFram
     return _verified(pairs.repartition(tasks, "a", "b"), similarity).checkpoint()
 
 
+def _compared_in_blocks(pairs: DataFrame, codes: DataFrame, similarity: float) -> DataFrame:
+    """As ``_compared``, for pairs that share many texts: a block of pairs gets each of its texts once."""
+    blocks = codes.count() // TEXTS_PER_BLOCK + 1
+    block = [F.pmod(F.xxhash64(x), F.lit(blocks)).alias(f"block_{x}") for x in "ab"]
+    pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().select("a", "b", *block).checkpoint()
+    keys = ["block_a", "block_b"]
+    used = pairs.select(*keys, F.explode(F.array("a", "b")).alias("id")).distinct().join(codes.select("id", "codes"), "id")
+    used = used.select(F.col("block_a").alias("texts_a"), F.col("block_b").alias("texts_b"), "id", "codes")
+
+    def align(own: pa.Table, texts: pa.Table) -> pa.Table:
+        found = dict(zip(texts.column("id").to_pylist(), texts.column("codes").to_pylist(), strict=True))
+        kept = []
+        for a, b in zip(own.column("a").to_pylist(), own.column("b").to_pylist(), strict=True):
+            a, b = found[a], found[b]
+            kept.append(edit_distance(a, b, int((1 - similarity) * max(len(a), len(b)) / 2 + 1e-9)) is not None)
+        return own.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+
+    schema = T.StructType([pairs.schema["a"], pairs.schema["b"]])
+    return pairs.groupBy(*keys).cogroup(used.groupBy("texts_a", "texts_b")).applyInArrow(align, schema).checkpoint()
+
+
 def _neighbours(members: DataFrame) -> DataFrame:
     """Pairs (a, b) of texts that stand close in their bucket's order, unless both have ``met`` its chosen text.
 
@@ -219,6 +246,80 @@ def _neighbours(members: DataFrame) -> DataFrame:
     return ordered.select("bucket", "id", "met").mapInArrow(pair, T.StructType([T.StructField(x, key) for x in "ab"]))
 
 
+def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """id and class of the texts in buckets where texts of different classes may not have been compared."""
+    classed = members.select("bucket", "id").join(classes.toDF("id", "class"), "id", "left")
+    classed = classed.withColumn("class", F.coalesce("class", "id"))
+    found = classed.groupBy("bucket").agg(F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high"))
+    mixed = found.where((F.col("n") > FOLLOWING + 1) & (F.col("low") != F.col("high")))
+    return classed.join(mixed, "bucket", "left_semi").select("id", "class").distinct()
+
+
+def _sequences(codes: bytes, length: int) -> np.ndarray:
+    """Each run of ``length`` word codes as one number, repeated ones made different."""
+    words = np.frombuffer(codes, np.uint16).astype(np.uint64)
+    runs = words if length == 1 else words[:-1] << np.uint64(16) | words[1:]
+    return _numbered(mixed(runs))
+
+
+def _rare_sequences(texts: DataFrame, similarity: float) -> DataFrame:
+    """id, class and word count of each text, once for each of its rarest word sequences.
+
+    An edit changes at most two pairs of neighbouring words, so two near copies
+    of n words or more differ in at most 2 * (1 - similarity) * n pairs. Of that
+    many and one more of the rarest pairs of each, they have one in common. Where
+    the similarity is too low for pairs, single words do the same.
+    """
+    length = 2 if SHINGLE * (2 * similarity - 1) > 1 else 1
+    slot = np.uint64(SLOTS - 1)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for codes in batch.column("codes"):
+                counts += np.bincount((_sequences(codes.as_py(), length) & slot).astype(np.int64), minlength=SLOTS)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["slot", "n"])
+
+    # any ranking that all texts share gives the same pairs; rare ones first give the fewest to compare
+    often = np.zeros(SLOTS, np.int64)
+    found = texts.select("codes").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    often[found.column("slot").to_numpy()] = found.column("n").to_numpy()
+    often = texts.sparkSession.sparkContext.broadcast(often)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = []
+            for codes in batch.column("codes"):
+                runs = _sequences(codes.as_py(), length)
+                order = np.lexsort((runs, often.value[(runs & slot).astype(np.int64)]))
+                kept.append(runs[order[: int(length * (1 - similarity) * len(codes.as_py()) / 2 + 1e-9) + 1]])
+            times = [len(x) for x in kept]
+            rows = pa.array(np.repeat(np.arange(len(kept)), times))
+            words = pa.array(np.repeat([len(c.as_py()) // 2 for c in batch.column("codes")], times).astype(np.int64))
+            runs = pa.array(np.concatenate([*kept, np.zeros(0, np.uint64)]).view(np.int64))
+            yield pa.RecordBatch.from_arrays([batch.column("id").take(rows), batch.column("class").take(rows), words, runs], names=["id", "class", "words", "run"])
+
+    added = [T.StructField("words", T.LongType()), T.StructField("run", T.LongType())]
+    return texts.select("id", "class", "codes").mapInArrow(rarest, T.StructType([texts.schema["id"], texts.schema["class"], *added]))
+
+
+def _remaining(texts: DataFrame, similarity: float) -> DataFrame:
+    """Every pair (a, b) of texts of different classes that can still be near copies.
+
+    ``texts`` has id, class and codes. A sequence's largest class meets only the
+    texts of other classes, so a large class isn't compared with itself.
+    """
+    rare = _rare_sequences(texts, similarity).checkpoint()
+    sizes = rare.groupBy("run", "class").agg(F.count("*").alias("n")).groupBy("run")
+    sizes = sizes.agg(F.max(F.struct("n", "class")).getField("class").alias("largest"), F.count("*").alias("classes"))
+    shared = rare.join(sizes.where("classes > 1").select("run", "largest"), "run")
+    left = shared.where(F.col("class") != F.col("largest")).select("run", F.col("id").alias("a"), F.col("class").alias("class_a"), F.col("words").alias("words_a"))
+    right = shared.select("run", F.col("id").alias("b"), F.col("class").alias("class_b"), F.col("words").alias("words_b"))
+    near = F.least("words_a", "words_b") >= F.greatest("words_a", "words_b") * similarity - 1e-6
+    return left.join(right, "run").where((F.col("class_a") != F.col("class_b")) & near).select("a", "b")
+
+
 def group_near_copies(
     docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY
 ) -> DataFrame:
@@ -234,8 +335,10 @@ def group_near_copies(
     equal sketches all texts are compared with a chosen one. Those that don't
     match it, as where texts share a common passage only, are compared with
     their neighbours in an order that brings similar texts together. So the
-    work grows with the number of texts, however large a bucket is. Near copies
-    share many buckets, so the few that are no neighbours in one meet in others.
+    work grows with the number of texts, however large a bucket is. Where a
+    bucket then still holds several classes, its texts are compared with every
+    text of another class that has enough of their rare words in common to be a
+    near copy. So no two near copies that share a bucket end up apart.
     """
     checkpoint_folder(docs.sparkSession)
     texts = docs.select(F.col(doc_id).alias("id"), F.lower(F.coalesce(text, F.lit(""))).alias("text"))
@@ -254,8 +357,10 @@ def group_near_copies(
     matched = links.unionByName(links.toDF("b", "a")).toDF("id", "chosen").withColumn("met", F.lit(True))
     members = pairs.join(matched, ["id", "chosen"], "left")
     members = members.select("bucket", "place", "id", (F.col("met").isNotNull() | (F.col("id") == F.col("chosen"))).alias("met"))
-    links = links.unionByName(_compared(_neighbours(members), codes, similarity))
-    classes = first.join(connected_components(links).toDF("id", "smallest"), "id", "left")
+    links = connected_components(links.unionByName(_compared(_neighbours(members), codes, similarity)))
+    rest = _unsettled(members, links).join(codes, "id").checkpoint()
+    links = connected_components(links.unionByName(_compared_in_blocks(_remaining(rest, similarity), rest, similarity)))
+    classes = first.join(links.toDF("id", "smallest"), "id", "left")
     classes = classes.select("whole", F.coalesce("smallest", "id").alias("class_id")).checkpoint()
     return sketched.select(F.col("id").alias(doc_id), "whole").join(classes, "whole").select(doc_id, "class_id")
 

@@ -44,6 +44,15 @@ def test_near_copies_are_those_of_comparing_all_pairs(spark):
     assert len(chains) == 60
 
 
+def test_near_copies_that_share_only_a_common_passage_meet(spark):
+    common, texts = [f"c{i}" for i in range(100)], []
+    for i in range(100):
+        own = [f"t{i}w{j}" for j in range(40)]
+        texts += [own + common, ["new" if j % 5 == 2 else w for j, w in enumerate(own)] + common]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert dict(group_near_copies(docs).collect()) == {i: i - i % 2 for i in range(200)}
+
+
 def test_dropping_near_copies_keeps_all_columns(spark):
     docs = spark.createDataFrame([(1, "a b c d e f", 7), (2, "a b c d e f", 8)], "doc_id long, text string, _copy int")
     assert drop_near_copies(docs).collect() == [(1, "a b c d e f", 7)]
