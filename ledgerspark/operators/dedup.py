@@ -2,7 +2,7 @@
 
 Both feeds deliver some rows more than once. A journal line's copies share
 its ``line_id`` and are identical; a document's deliveries share its
-``doc_id`` and the earliest-entered one counts. Both are aggregations with
+``doc_id`` and the earliest-entered one counts. Unless stated, they are aggregations with
 a map-side partial step, so a key delivered many times is combined in the
 tasks that read it before anything is shuffled.
 """
@@ -25,6 +25,17 @@ def distinct_lines(journal: DataFrame, columns: list[str] | None = None) -> Data
     return journal.select(keep).distinct()
 
 
+def distinct_within(lines: DataFrame, partition: str, parts: int = 64) -> DataFrame:
+    """The distinct rows, dealt into tasks by ``partition`` and, within it, into ``parts`` by ``line_id``.
+
+    Copies agree in both, so the shuffle that brings them together also brings
+    together what a table partitioned by ``partition`` stores in one folder. A
+    line's copies all travel to one task, which keeps one row of them.
+    """
+    dealt = lines.withColumn("_part", F.pmod(F.xxhash64("line_id"), F.lit(parts)))
+    return dealt.repartition(partition, "_part").distinct().drop("_part")
+
+
 def earliest_deliveries(documents: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per ``doc_id``: the delivery with the earliest ``entered_at``.
 

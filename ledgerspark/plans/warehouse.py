@@ -34,7 +34,7 @@ from ledgerspark.functions.money import total_where
 from ledgerspark.model import Dimensions, MasterData
 from ledgerspark.operators import dimensions as dim_ops
 from ledgerspark.operators import history, journal, posting, quality, reports
-from ledgerspark.operators.dedup import distinct_lines, earliest_deliveries, not_seen_before
+from ledgerspark.operators.dedup import distinct_lines, distinct_within, earliest_deliveries, not_seen_before
 from ledgerspark.operators.synthetic import synthesize_documents
 from ledgerspark.sources.sinks import (
     append_table,
@@ -313,10 +313,11 @@ def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _write_journal(lines: DataFrame, dims: Dimensions, warehouse: Warehouse, versions: DataFrame | None = None) -> None:
     """Replaces the journal fact and its quarantine by the given deliveries of lines."""
-    loaded = journal.loaded_lines(journal.classify_lines(distinct_lines(lines), dims))
+    loaded = journal.loaded_lines(journal.classify_lines(lines, dims))
     if versions is not None:
         loaded = history.with_version_keys(loaded, versions, dims.profit_center)
-    replace_table(of_batch(loaded), warehouse.path("fact_journal_line"), FACT_PARTITIONS)
+    loaded = distinct_within(loaded, "fiscal_period_key")
+    replace_table(of_batch(loaded), warehouse.path("fact_journal_line"), FACT_PARTITIONS, grouped=True)
     rejected = journal.quarantine_rows(journal.classify_lines(lines, dims))
     replace_table(of_batch(rejected), warehouse.path("journal_quarantine"), QUARANTINE_PARTITIONS)
 

@@ -45,10 +45,14 @@ def _balanced(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
 
 
 def replace_table(
-    df: DataFrame, path: str, partition_by: list[str] | None = None, *, fmt: str = "parquet", options: dict[str, str] | None = None
+    df: DataFrame, path: str, partition_by: list[str] | None = None, *, fmt: str = "parquet", options: dict[str, str] | None = None,
+    grouped: bool = False,
 ) -> None:
-    """Replaces the whole table at ``path``, in any format that Spark writes to files."""
-    writer = _balanced(normalize_nulls(df), partition_by).write.mode("overwrite").format(fmt).options(**(options or {}))
+    """Replaces the whole table at ``path``, in any format that Spark writes to files.
+
+    Rows that are ``grouped`` by their output partition already are written as they are.
+    """
+    writer = _balanced(normalize_nulls(df), None if grouped else partition_by).write.mode("overwrite").format(fmt).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)

@@ -9,7 +9,7 @@ from ledger_rows import journal, master
 from ledgerspark import schemas
 from ledgerspark.operators import dimensions
 from ledgerspark.operators import journal as journal_ops
-from ledgerspark.operators.dedup import distinct_lines
+from ledgerspark.operators.dedup import distinct_lines, distinct_within
 from ledgerspark.operators.reports import approx_documents_by_period, in_calendar
 from ledgerspark.plans import warehouse as jobs
 from ledgerspark.sources.tables import SourceTables
@@ -65,6 +65,13 @@ def test_load_and_quarantine_partition_the_distinct_lines(spark, scratch):
     assert sorted(tuple(r) for r in quarantine.collect()) == sorted(tuple(r) for r in rejected.collect())
 
 
+def test_distinct_lines_are_grouped_for_their_table_by_one_shuffle(spark):
+    lines = SourceTables(spark, SF0001).journal_lines
+    found = distinct_within(lines.unionByName(lines), "posting_date")
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert found.count() == lines.distinct().count() and found.exceptAll(lines.distinct()).isEmpty()
+
+
 def test_lines_load_without_the_accounts_that_only_posting_needs(spark, scratch, tmp_path):
     source = str(tmp_path / "source")
     for name in ["company_codes", "cost_centers", "profit_centers", "document_types", "journal_lines"]:
