@@ -53,8 +53,11 @@ def _unescaped(text: Column) -> Column:
 
 
 def write_delimited(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replaces the text files at ``path``, apart by the columns ``partition_by``."""
-    replace_table(_text_columns(df, _escaped), path, partition_by, fmt="csv", options=CSV_OPTIONS)
+    """Replaces the text files at ``path``, apart by the columns ``partition_by``.
+
+    Each task writes its own rows, so a stored ledger is not shuffled again.
+    """
+    replace_table(_text_columns(df, _escaped), path, partition_by, fmt="csv", options=CSV_OPTIONS, grouped=True)
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
