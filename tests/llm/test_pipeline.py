@@ -48,6 +48,15 @@ def test_one_of_each_group_of_near_copies_stays(spark, folder):
     assert set(kept(spark, folder, "near copies", documents(spark, texts))) == {0, 2, 4, 5}
 
 
+def test_near_copies_in_a_large_group_with_a_common_passage_are_dropped(spark, folder):
+    texts = []
+    for i in range(100):
+        own = [f"t{i}w{j}" for j in range(40)]
+        changed = ["new" if j % 5 == 2 else w for j, w in enumerate(own)]
+        texts += [" ".join(x) + " " + passage(500, 100) for x in (own, changed)]
+    assert set(kept(spark, folder, "near copies", documents(spark, texts))) == set(range(0, 200, 2))
+
+
 def test_texts_with_a_benchmark_item_are_dropped(spark, folder):
     texts = [passage(1), f"{passage(2)} {passage(900, 40)} {passage(3)}", passage(900, 40).upper(), passage(900, 10), None, ""]
     assert set(kept(spark, folder, "benchmark leaks", documents(spark, texts))) == {0, 3, 4, 5}
