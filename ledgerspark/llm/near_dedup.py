@@ -27,26 +27,23 @@ SHINGLE = 5
 #: of their shingles, about 41 % (13 %) of the sketches agree.
 SKETCHES, SHINGLES_EACH = 32, 4
 
-#: Orders of the texts in a bucket; those buckets that share an order compare the same pairs.
-ORDERS = 3
-
-#: Shingles that an order goes by, one after the other.
-ORDERED_BY = 4
-
-#: Texts that follow a text in its bucket's order and are compared with it.
-FOLLOWING = 3
+#: Rankings that buckets choose a text by; buckets of the same texts that share a ranking choose the same one.
+RANKINGS = 3
 
 #: Least share of words that two near copies have in common, in order.
 SIMILARITY = 0.8
 
-#: Word sequences are ranked by how often they occur, counted in so many slots.
-SLOTS = 1 << 18
-
 #: Pairs that one task aligns: they are few bytes for the work that they take.
 PAIRS_PER_TASK = 2000
 
-#: Texts in a block, where blocks of texts are compared with each other.
-TEXTS_PER_BLOCK = 500
+#: Texts in a block, and about how many bytes of their codes, where blocks of texts are compared with each other.
+TEXTS_PER_BLOCK, BYTES_PER_BLOCK = 500, 8 << 20
+
+#: Cells that words are counted in, to rule out texts with too few words in common.
+CELLS = 2048
+
+#: Tasks that pairs of blocks are dealt into at most.
+MOST_TASKS = 10_000
 
 _SEEDS = mixed(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -61,33 +58,26 @@ def _numbered(hashes: np.ndarray) -> np.ndarray:
     return mixed(hashes + nth)
 
 
-def sketches(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sketches of a text's word hashes, and its place in each order; none if it is shorter than a shingle.
-
-    A place begins with the lowest shingle by one ranking, then by the next, 16
-    bits each. So texts with many shingles in common tend to be neighbours.
-    """
+def sketches(words: np.ndarray) -> np.ndarray:
+    """The sketches of a text's word hashes; none if it is shorter than a shingle."""
     shingles = rolling(words, SHINGLE)
     if not len(shingles):
-        return shingles, shingles
-    shingles, found, lows = _numbered(shingles), [], []
+        return shingles
+    shingles, found = _numbered(shingles), []
     kept = min(SHINGLES_EACH, len(shingles))
     at_once = max(1, (1 << 20) // len(shingles))
     for k in range(0, SKETCHES, at_once):
         ranks = (shingles ^ _SEEDS[k : k + at_once, None]) * _SEEDS[k : k + at_once, None]
-        lows.append(ranks.min(axis=1))
         lowest = np.sort(np.argpartition(ranks, kept - 1, axis=1)[:, :kept], axis=1)
         value = np.zeros(len(lowest), np.uint64)
         for column in shingles[lowest].T:
             value = mixed(value * np.uint64(3) + column)
         found.append(value)
-    low = mixed(np.concatenate(lows)[: ORDERS * ORDERED_BY]) >> np.uint64(48)
-    shifts = np.arange(48, -1, -16).astype(np.uint64)
-    return np.concatenate(found), (low.reshape(ORDERS, ORDERED_BY) << shifts).sum(axis=1, dtype=np.uint64)
+    return np.concatenate(found)
 
 
 def _sketched(docs: DataFrame) -> DataFrame:
-    """id, a hash of all words in order, the sketches and the places."""
+    """id, a hash of all words in order, and the sketches."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -95,23 +85,19 @@ def _sketched(docs: DataFrame) -> DataFrame:
                 data, offsets = utf8(part.column("text"))
                 starts, _, hashes = hashed_words(data, offsets, ALPHANUMERIC)
                 bounds = word_bounds(starts, offsets)
-                whole, found, places = [], [], []
+                whole, found = [], []
                 for i, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)):
                     own = hashes[a:b]
                     nth = mixed(np.arange(len(own), dtype=np.uint64)) | np.uint64(1)
                     wordless = hashlib.blake2b(data[offsets[i] : offsets[i + 1]].tobytes(), digest_size=8)
                     whole.append(int((own * nth).sum()) if len(own) else int.from_bytes(wordless.digest()))
-                    both = sketches(own)
-                    found.append(both[0].view(np.int64))
-                    places.append(both[1].view(np.int64))
-                lists = (pa.array(x, pa.list_(pa.int64())) for x in (found, places))
+                    found.append(sketches(own).view(np.int64))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.array(np.array(whole, np.uint64).view(np.int64)), *lists],
-                    names=["id", "whole", "sketches", "places"],
+                    [part.column("id"), pa.array(np.array(whole, np.uint64).view(np.int64)), pa.array(found, pa.list_(pa.int64()))],
+                    names=["id", "whole", "sketches"],
                 )
 
-    lists = [T.StructField(x, T.ArrayType(T.LongType())) for x in ("sketches", "places")]
-    schema = T.StructType([docs.schema["id"], T.StructField("whole", T.LongType()), *lists])
+    schema = T.StructType([docs.schema["id"], T.StructField("whole", T.LongType()), T.StructField("sketches", T.ArrayType(T.LongType()))])
     return docs.mapInArrow(sketch, schema)
 
 
@@ -198,52 +184,61 @@ def _compared(pairs: DataFrame, codes: DataFrame, similarity: float) -> DataFram
     return _verified(pairs.repartition(tasks, "a", "b"), similarity).checkpoint()
 
 
-def _compared_in_blocks(pairs: DataFrame, codes: DataFrame, similarity: float) -> DataFrame:
-    """As ``_compared``, for pairs that share many texts: a block of pairs gets each of its texts once."""
-    blocks = codes.count() // TEXTS_PER_BLOCK + 1
-    block = [F.pmod(F.xxhash64(x), F.lit(blocks)).alias(f"block_{x}") for x in "ab"]
-    pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().select("a", "b", *block).checkpoint()
-    keys = ["block_a", "block_b"]
-    used = pairs.select(*keys, F.explode(F.array("a", "b")).alias("id")).distinct().join(codes.select("id", "codes"), "id")
-    used = used.select(F.col("block_a").alias("texts_a"), F.col("block_b").alias("texts_b"), "id", "codes")
+def _root_counts(codes: list[bytes]) -> np.ndarray:
+    """For each text the square roots of how many of its words fall into each of CELLS cells."""
+    return np.sqrt(np.array([np.bincount(np.frombuffer(x, np.uint16) % CELLS, minlength=CELLS) for x in codes], np.float32))
 
-    def align(own: pa.Table, texts: pa.Table) -> pa.Table:
-        found = dict(zip(texts.column("id").to_pylist(), texts.column("codes").to_pylist(), strict=True))
-        kept = []
-        for a, b in zip(own.column("a").to_pylist(), own.column("b").to_pylist(), strict=True):
-            a, b = found[a], found[b]
-            kept.append(edit_distance(a, b, int((1 - similarity) * max(len(a), len(b)) / 2 + 1e-9)) is not None)
-        return own.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    schema = T.StructType([pairs.schema["a"], pairs.schema["b"]])
-    return pairs.groupBy(*keys).cogroup(used.groupBy("texts_a", "texts_b")).applyInArrow(align, schema).checkpoint()
+def _linked(left: list[dict], right: list[dict], similarity: float) -> Iterator[tuple]:
+    """Pairs of ids, one of each side, whose texts align: enough of them to join all classes that near copies join.
 
-
-def _neighbours(members: DataFrame) -> DataFrame:
-    """Pairs (a, b) of texts that stand close in their bucket's order, unless both have ``met`` its chosen text.
-
-    The rows are sorted as a whole and dealt into tasks by ranges, so a bucket
-    with a large share of all texts spreads over many tasks.
+    The product of two texts' root counts is never below the number of words
+    that they have in common, so it rules most pairs out at once.
     """
-    ordered = members.repartitionByRange("bucket", "place", "id").sortWithinPartitions("bucket", "place", "id")
+    sizes = [np.array([len(x["codes"]) // 2 for x in side]) for side in (left, right)]
+    longer, shorter = np.maximum.outer(*sizes), np.minimum.outer(*sizes)
+    least = longer - np.floor((1 - similarity) * longer + 1e-9)
+    common = _root_counts([x["codes"] for x in left]) @ _root_counts([x["codes"] for x in right]).T
+    near = (shorter >= least) & (common * 1.001 + 0.5 >= least)
+    a, b = np.nonzero(np.triu(near, 1) if left is right else near)
+    order = np.argsort(least[a, b] - common[a, b])
+    joined: dict = {}
+
+    def first(group: object) -> object:
+        while group in joined:
+            group = joined[group]
+        return group
+
+    for i, j in zip(a[order].tolist(), b[order].tolist(), strict=True):
+        x, y = left[i], right[j]
+        groups = first(x["class"]), first(y["class"])
+        if groups[0] != groups[1] and edit_distance(x["codes"], y["codes"], int(longer[i, j] - least[i, j])) is not None:
+            joined[max(groups)] = min(groups)
+            yield x["id"], y["id"]
+
+
+def _compared_in_blocks(texts: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) that join all near copies of different classes among ``texts``: id, class and codes.
+
+    Every text is compared with every other, a block of texts with a block at a
+    time. So a task holds two blocks, however many texts there are.
+    """
+    rows, size = texts.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("codes")), F.lit(0))).first()
+    blocks = max(rows // TEXTS_PER_BLOCK, size // BYTES_PER_BLOCK) + 1
+    packed = texts.groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block")).agg(F.collect_list(F.struct("id", "class", "codes")).alias("texts"))
+    met = packed.select("block", "texts", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other"))
+    met = met.select(F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "texts")
+    schema = T.StructType([T.StructField(x, texts.schema["id"].dataType) for x in "ab"])
 
-    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
-        for batch in batches:
-            # the rows just before this batch come first, and pairs among them were made with the batch before
-            rows = pa.Table.from_batches([batch] if last is None else [last, batch]).combine_chunks()
-            old = 0 if last is None else last.num_rows
-            bucket, met = (rows.column(x).to_numpy() for x in ("bucket", "met"))
-            for step in range(1, FOLLOWING + 1):
-                at = np.flatnonzero((bucket[:-step] == bucket[step:]) & ~(met[:-step] & met[step:]))
-                at = pa.array(at[at + step >= old])
-                ids = rows.column("id").combine_chunks()
-                a, b = ids.take(at), ids.take(pa.array(at.to_numpy() + step))
-                yield pa.RecordBatch.from_arrays([a, b], names=["a", "b"])
-            last = rows.slice(max(0, rows.num_rows - FOLLOWING)).to_batches()[0]
-
-    key = members.schema["id"].dataType
-    return ordered.select("bucket", "id", "met").mapInArrow(pair, T.StructType([T.StructField(x, key) for x in "ab"]))
+    def align(both: pa.Table) -> pa.Table:
+        sides = both.column("texts").to_pylist()
+        if len(sides) == 1 and both.column("low")[0] != both.column("high")[0]:  # the other block is empty
+            sides.append([])
+        found = list(_linked(sides[0], sides[-1], similarity))
+        return pa.table([pa.array([x[k] for x in found], both.schema.field("texts").type.value_type.field("id").type) for k in (0, 1)], names=["a", "b"])
+
+    tasks = min(blocks * (blocks + 1) // 2, MOST_TASKS)
+    return met.repartition(tasks, "low", "high").groupBy("low", "high").applyInArrow(align, schema).checkpoint()
 
 
 def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
@@ -251,73 +246,8 @@ def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
     classed = members.select("bucket", "id").join(classes.toDF("id", "class"), "id", "left")
     classed = classed.withColumn("class", F.coalesce("class", "id"))
     found = classed.groupBy("bucket").agg(F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high"))
-    mixed = found.where((F.col("n") > FOLLOWING + 1) & (F.col("low") != F.col("high")))
-    return classed.join(mixed, "bucket", "left_semi").select("id", "class").distinct()
-
-
-def _sequences(codes: bytes, length: int) -> np.ndarray:
-    """Each run of ``length`` word codes as one number, repeated ones made different."""
-    words = np.frombuffer(codes, np.uint16).astype(np.uint64)
-    runs = words if length == 1 else words[:-1] << np.uint64(16) | words[1:]
-    return _numbered(mixed(runs))
-
-
-def _rare_sequences(texts: DataFrame, similarity: float) -> DataFrame:
-    """id, class and word count of each text, once for each of its rarest word sequences.
-
-    An edit changes at most two pairs of neighbouring words, so two near copies
-    of n words or more differ in at most 2 * (1 - similarity) * n pairs. Of that
-    many and one more of the rarest pairs of each, they have one in common. Where
-    the similarity is too low for pairs, single words do the same.
-    """
-    length = 2 if SHINGLE * (2 * similarity - 1) > 1 else 1
-    slot = np.uint64(SLOTS - 1)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(SLOTS, np.int64)
-        for batch in batches:
-            for codes in batch.column("codes"):
-                counts += np.bincount((_sequences(codes.as_py(), length) & slot).astype(np.int64), minlength=SLOTS)
-        used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["slot", "n"])
-
-    # any ranking that all texts share gives the same pairs; rare ones first give the fewest to compare
-    often = np.zeros(SLOTS, np.int64)
-    found = texts.select("codes").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    often[found.column("slot").to_numpy()] = found.column("n").to_numpy()
-    often = texts.sparkSession.sparkContext.broadcast(often)
-
-    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept = []
-            for codes in batch.column("codes"):
-                runs = _sequences(codes.as_py(), length)
-                order = np.lexsort((runs, often.value[(runs & slot).astype(np.int64)]))
-                kept.append(runs[order[: int(length * (1 - similarity) * len(codes.as_py()) / 2 + 1e-9) + 1]])
-            times = [len(x) for x in kept]
-            rows = pa.array(np.repeat(np.arange(len(kept)), times))
-            words = pa.array(np.repeat([len(c.as_py()) // 2 for c in batch.column("codes")], times).astype(np.int64))
-            runs = pa.array(np.concatenate([*kept, np.zeros(0, np.uint64)]).view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column("id").take(rows), batch.column("class").take(rows), words, runs], names=["id", "class", "words", "run"])
-
-    added = [T.StructField("words", T.LongType()), T.StructField("run", T.LongType())]
-    return texts.select("id", "class", "codes").mapInArrow(rarest, T.StructType([texts.schema["id"], texts.schema["class"], *added]))
-
-
-def _remaining(texts: DataFrame, similarity: float) -> DataFrame:
-    """Every pair (a, b) of texts of different classes that can still be near copies.
-
-    ``texts`` has id, class and codes. A sequence's largest class meets only the
-    texts of other classes, so a large class isn't compared with itself.
-    """
-    rare = _rare_sequences(texts, similarity).checkpoint()
-    sizes = rare.groupBy("run", "class").agg(F.count("*").alias("n")).groupBy("run")
-    sizes = sizes.agg(F.max(F.struct("n", "class")).getField("class").alias("largest"), F.count("*").alias("classes"))
-    shared = rare.join(sizes.where("classes > 1").select("run", "largest"), "run")
-    left = shared.where(F.col("class") != F.col("largest")).select("run", F.col("id").alias("a"), F.col("class").alias("class_a"), F.col("words").alias("words_a"))
-    right = shared.select("run", F.col("id").alias("b"), F.col("class").alias("class_b"), F.col("words").alias("words_b"))
-    near = F.least("words_a", "words_b") >= F.greatest("words_a", "words_b") * similarity - 1e-6
-    return left.join(right, "run").where((F.col("class_a") != F.col("class_b")) & near).select("a", "b")
+    unsettled = found.where((F.col("n") > 2) & (F.col("low") != F.col("high")))
+    return classed.join(unsettled, "bucket", "left_semi").select("id", "class").distinct()
 
 
 def group_near_copies(
@@ -332,34 +262,27 @@ def group_near_copies(
     SHINGLE words has exact copies only.
 
     Copies are compared once, through one representative. In each bucket of
-    equal sketches all texts are compared with a chosen one. Those that don't
-    match it, as where texts share a common passage only, are compared with
-    their neighbours in an order that brings similar texts together. So the
-    work grows with the number of texts, however large a bucket is. Where a
-    bucket then still holds several classes, its texts are compared with every
-    text of another class that has enough of their rare words in common to be a
-    near copy. So no two near copies that share a bucket end up apart.
+    equal sketches all texts are compared with a chosen one, which settles most
+    buckets at a cost that grows with the number of texts. Where a bucket then
+    still holds several classes, as where texts share a common passage only, its
+    texts are compared with all others of such buckets. So no two near copies
+    that share a bucket end up apart, however large it is.
     """
     checkpoint_folder(docs.sparkSession)
     texts = docs.select(F.col(doc_id).alias("id"), F.lower(F.coalesce(text, F.lit(""))).alias("text"))
     sketched = _sketched(texts).checkpoint()
     first = sketched.groupBy("whole").agg(F.min("id").alias("id")).checkpoint()
-    different = sketched.select("id", "sketches", "places").join(first.select("id"), "id")
-    members = different.select("id", "places", F.posexplode("sketches").alias("sketch", "value"))
-    turn = F.col("sketch") % ORDERS
-    members = members.select("id", F.xxhash64("sketch", "value").alias("bucket"), turn.alias("turn"), F.get("places", turn).alias("place"))
+    different = sketched.select("id", "sketches").join(first.select("id"), "id")
+    members = different.select("id", F.posexplode("sketches").alias("sketch", "value"))
+    members = members.select("id", F.xxhash64("sketch", "value").alias("bucket"), (F.col("sketch") % RANKINGS).alias("ranking"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket").checkpoint()
     members = members.join(shared, "bucket").checkpoint()
     codes = _word_codes(texts).join(members.select("id").distinct(), "id").dropDuplicates(["id"]).checkpoint()
-    chosen = members.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("id", "turn"), "id")).getField("id").alias("chosen"))
-    pairs = members.join(chosen, "bucket").select("bucket", "place", "id", "chosen").checkpoint()
-    links = _compared(pairs.where("id != chosen").toDF("bucket", "place", "a", "b"), codes, similarity)
-    matched = links.unionByName(links.toDF("b", "a")).toDF("id", "chosen").withColumn("met", F.lit(True))
-    members = pairs.join(matched, ["id", "chosen"], "left")
-    members = members.select("bucket", "place", "id", (F.col("met").isNotNull() | (F.col("id") == F.col("chosen"))).alias("met"))
-    links = connected_components(links.unionByName(_compared(_neighbours(members), codes, similarity)))
+    chosen = members.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("id", "ranking"), "id")).getField("id").alias("chosen"))
+    pairs = members.join(chosen, "bucket").where("id != chosen").select(F.col("id").alias("a"), F.col("chosen").alias("b"))
+    links = connected_components(_compared(pairs, codes, similarity))
     rest = _unsettled(members, links).join(codes, "id").checkpoint()
-    links = connected_components(links.unionByName(_compared_in_blocks(_remaining(rest, similarity), rest, similarity)))
+    links = connected_components(links.unionByName(_compared_in_blocks(rest, similarity)))
     classes = first.join(links.toDF("id", "smallest"), "id", "left")
     classes = classes.select("whole", F.coalesce("smallest", "id").alias("class_id")).checkpoint()
     return sketched.select(F.col("id").alias(doc_id), "whole").join(classes, "whole").select(doc_id, "class_id")

@@ -2,7 +2,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerspark.llm import language, neighbours
+from ledgerspark.llm import language, near_dedup, neighbours
+from ledgerspark.llm.components import connected_components
 from ledgerspark.llm.decontamination import find_benchmark_passages
 from ledgerspark.llm.language import identify_languages, learn_languages
 from ledgerspark.llm.near_dedup import drop_near_copies, edit_distance, group_near_copies
@@ -53,6 +54,21 @@ def test_near_copies_that_share_only_a_common_passage_meet(spark):
     assert dict(group_near_copies(docs).collect()) == {i: i - i % 2 for i in range(200)}
 
 
+def test_blocks_of_texts_join_all_classes_with_near_copies(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "TEXTS_PER_BLOCK", 7)
+    rng, base = np.random.default_rng(3), np.arange(100, dtype=np.uint16)
+    # edits of one text, about as far from each other as near copies can be
+    texts = [np.where(rng.random(100) < 0.11, rng.integers(1000, 60_000, 100), base).astype(np.uint16).tobytes() for _ in range(60)]
+    near = [(a, b) for a in range(60) for b in range(a) if edit_distance(texts[a], texts[b], 20) is not None]
+    assert 200 < len(near) < 1500
+    docs = spark.createDataFrame([(i, i, bytearray(t)) for i, t in enumerate(texts)], "id long, class long, codes binary")
+    links = near_dedup._compared_in_blocks(docs, 0.8)
+    found = {tuple(sorted(x, reverse=True)) for x in links.collect()}
+    assert found <= set(near) and len(found) < len(near)
+    every = spark.createDataFrame(near, "a long, b long")
+    assert sorted(connected_components(links).collect()) == sorted(connected_components(every).collect())
+
+
 def test_dropping_near_copies_keeps_all_columns(spark):
     docs = spark.createDataFrame([(1, "a b c d e f", 7), (2, "a b c d e f", 8)], "doc_id long, text string, _copy int")
     assert drop_near_copies(docs).collect() == [(1, "a b c d e f", 7)]
