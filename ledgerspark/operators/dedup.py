@@ -26,14 +26,18 @@ def distinct_lines(journal: DataFrame, columns: list[str] | None = None) -> Data
 
 
 def distinct_within(lines: DataFrame, partition: str, parts: int = 64) -> DataFrame:
-    """The distinct rows, dealt into tasks by ``partition`` and, within it, into ``parts`` by ``line_id``.
+    """One row per ``line_id``, dealt into tasks by ``partition`` and, within it, into ``parts`` by ``line_id``.
 
     Copies agree in both, so the shuffle that brings them together also brings
     together what a table partitioned by ``partition`` stores in one folder. A
-    line's copies all travel to one task, which keeps one row of them.
+    line's copies all travel to one task, which keeps one row of them. Whole
+    lines are wide, so copies are found in sorted rows rather than in a hash
+    table of them; a table partitioned by ``partition`` needs the same order,
+    so each task sorts its rows once and holds them once.
     """
     dealt = lines.withColumn("_part", F.pmod(F.xxhash64("line_id"), F.lit(parts)))
-    return dealt.repartition(partition, "_part").distinct().drop("_part")
+    rest = [F.first(c).alias(c) for c in lines.columns if c not in (partition, "line_id")]
+    return dealt.repartition(partition, "_part").groupBy(partition, "_part", "line_id").agg(*rest).select(lines.columns)
 
 
 def earliest_deliveries(documents: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -28,6 +28,7 @@ from ledgerspark.functions.calendar import FiscalCalendar, utc_date
 from ledgerspark.functions.ledger import is_credit, is_debit
 from ledgerspark.functions.money import total, total_where
 from ledgerspark.model import Dimensions
+from ledgerspark.operators.dedup import distinct_within
 from ledgerspark.operators.reports import in_calendar
 
 UNKNOWN_COMPANY = "unknown_company"
@@ -99,10 +100,12 @@ def quarantine_rows(classified: DataFrame) -> DataFrame:
 
     Copies of a line are rejected alike, so ``classified`` may still hold them:
     dropping them from the few rejected lines costs less than from all lines.
+    The rows come grouped by that month.
     """
     month = F.date_format("posting_date", "yyyy-MM").alias("posting_month")
     rejected = classified.where(F.col("reason").isNotNull())
-    return rejected.select(*schemas.column_names(schemas.JOURNAL_LINES), "reason", month).distinct()
+    rows = rejected.select(*schemas.column_names(schemas.JOURNAL_LINES), "reason", month)
+    return distinct_within(rows, "posting_month")
 
 
 def load_audit(classified: DataFrame) -> DataFrame:

@@ -319,7 +319,7 @@ def _write_journal(lines: DataFrame, dims: Dimensions, warehouse: Warehouse, ver
     loaded = distinct_within(loaded, "fiscal_period_key")
     replace_table(of_batch(loaded), warehouse.path("fact_journal_line"), FACT_PARTITIONS, grouped=True)
     rejected = journal.quarantine_rows(journal.classify_lines(lines, dims))
-    replace_table(of_batch(rejected), warehouse.path("journal_quarantine"), QUARANTINE_PARTITIONS)
+    replace_table(of_batch(rejected), warehouse.path("journal_quarantine"), QUARANTINE_PARTITIONS, grouped=True)
 
 
 def load_journal_lines(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -403,10 +403,10 @@ def load_period_journal(
     first = F.make_date(F.lit(year), F.lit(month), F.lit(1))
     lines = src.journal_lines.where((F.col("posting_date") >= first) & (F.col("posting_date") <= F.last_day(first)))
     dims = _dimensions(spark, src, calendar, quality.validate_codes)
-    loaded = journal.loaded_lines(journal.classify_lines(distinct_lines(lines), dims))
+    loaded = distinct_within(journal.loaded_lines(journal.classify_lines(lines, dims)), "fiscal_period_key")
     rejected = journal.quarantine_rows(journal.classify_lines(lines, dims))
-    replace_table(of_batch(loaded.drop("fiscal_period_key")), fact_slice, ["batch_id"])
-    replace_table(of_batch(rejected.drop("posting_month")), quarantine_slice, ["batch_id"])
+    replace_table(of_batch(loaded.drop("fiscal_period_key")), fact_slice, ["batch_id"], grouped=True)
+    replace_table(of_batch(rejected.drop("posting_month")), quarantine_slice, ["batch_id"], grouped=True)
     fact = warehouse.read("fact_journal_line", schemas.FACT_JOURNAL_LINE)
     return fact.where(F.col("fiscal_period_key") == key)
 

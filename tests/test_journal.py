@@ -72,6 +72,13 @@ def test_distinct_lines_are_grouped_for_their_table_by_one_shuffle(spark):
     assert found.count() == lines.distinct().count() and found.exceptAll(lines.distinct()).isEmpty()
 
 
+def test_grouped_lines_are_held_once_in_the_order_of_their_table(spark):
+    lines = SourceTables(spark, SF0001).journal_lines
+    plan = distinct_within(lines, "posting_date")._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" not in plan
+    assert plan.count("Sort [") == 1 and "Sort [posting_date" in plan
+
+
 def test_lines_load_without_the_accounts_that_only_posting_needs(spark, scratch, tmp_path):
     source = str(tmp_path / "source")
     for name in ["company_codes", "cost_centers", "profit_centers", "document_types", "journal_lines"]:
