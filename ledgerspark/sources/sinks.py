@@ -11,6 +11,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -58,10 +59,13 @@ def replace_table(
     writer.save(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replaces only the partitions present in ``df``; other partitions stay untouched."""
+def replace_partitions(df: DataFrame, path: str, partition_by: list[str], *, grouped: bool = False) -> None:
+    """Replaces only the partitions present in ``df``; other partitions stay untouched.
+
+    Rows that are ``grouped`` by their output partition already are written as they are.
+    """
     (
-        _balanced(normalize_nulls(df), partition_by)
+        _balanced(normalize_nulls(df), None if grouped else partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
@@ -115,6 +119,23 @@ def stored_for_now(df: DataFrame, name: str) -> Iterator[DataFrame]:
         fs.delete(hadoop_path, True)
 
 
+@contextmanager
+def not_yet_stored(arrived: DataFrame, tables: list[DataFrame | None], key: str) -> Iterator[DataFrame]:
+    """The rows of ``arrived`` whose ``key`` is in none of the ``tables``; None stands for one that isn't there yet.
+
+    Only keys are shuffled to find those that are stored already. They are few
+    as a rule and are kept in a table for the length of the block, so that Spark
+    knows their size and need not shuffle the whole rows to leave them out.
+    """
+    keys = [table.select(key) for table in tables if table is not None]
+    if not keys:
+        yield arrived
+        return
+    repeated = reduce(DataFrame.unionByName, keys).join(arrived.select(key), key, "left_semi")
+    with stored_for_now(repeated, "already-stored") as known:
+        yield arrived.join(known, key, "left_anti")
+
+
 def read_written(
     spark: SparkSession, path: str, schema: StructType
 ) -> DataFrame:
@@ -123,12 +144,17 @@ def read_written(
     return df.select([f.name for f in schema.fields])
 
 
-def read_whole_loads(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
-    """The rows that batch jobs wrote to a shared table, or None if there is no table yet."""
+def read_earlier_loads(spark: SparkSession, path: str, schema: StructType, batch_id: int) -> DataFrame | None:
+    """What batch jobs and a stream's batches before ``batch_id`` wrote to a table, or None if there is no table yet."""
     if not table_exists(spark, path):
         return None
     schema = StructType([*schema.fields, StructField("batch_id", IntegerType())])
-    return spark.read.schema(schema).parquet(path).where(F.col("batch_id") == WHOLE_LOAD)
+    return spark.read.schema(schema).parquet(path).where(F.col("batch_id") < batch_id)
+
+
+def read_whole_loads(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The rows that batch jobs wrote to a shared table, or None if there is no table yet."""
+    return read_earlier_loads(spark, path, schema, WHOLE_LOAD + 1)
 
 
 def checkpoint_folder(spark: SparkSession) -> str:

@@ -19,12 +19,12 @@ def read_landing(
     return reader.parquet(landing_dir)
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, within: tuple[str, ...] = ()) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, within: tuple[str, ...] = (), *, grouped: bool = False) -> None:
     """Writes one micro-batch's rows, replacing whatever an earlier try of it wrote.
 
-    ``within`` names the table's outer partition columns.
+    ``within`` names the table's outer partition columns, by which the rows may be ``grouped`` already.
     """
-    replace_partitions(of_batch(df, batch_id), path, [*within, "batch_id"])
+    replace_partitions(of_batch(df, batch_id), path, [*within, "batch_id"], grouped=grouped)
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -109,3 +109,25 @@ def test_a_line_delivered_thousands_of_times_loads_once(spark, tmp_path):
     loaded = loaded_fact(spark, warehouse)
     assert loaded.count() == 39
     assert loaded.where(F.col("line_id") == 1).count() == 1
+
+
+@pytest.mark.parametrize("stream", ["balance"])
+def test_streams_of_lines_hold_no_state_in_memory(spark, tmp_path, stream):
+    from ledger_rows import journal, master
+
+    landing, output, checkpoint = (str(tmp_path / p) for p in ["landing", "output", "checkpoint"])
+
+    def run():
+        if stream == "journal":
+            return start_journal_stream(spark, landing, master(spark), output, checkpoint)
+        return start_balance_stream(spark, landing, output, checkpoint)
+
+    for ids in (range(1, 5), range(3, 8)):  # lines 3 and 4 arrive again
+        journal(spark, [dict(line_id=i, amount_local=i) for i in ids]).write.mode("append").parquet(landing)
+        query = run()
+        query.awaitTermination()
+        assert query.recentProgress and not any(p.stateOperators for p in query.recentProgress)
+    if stream == "journal":
+        assert rows(loaded_fact(spark, output).select("line_id")) == [(i,) for i in range(1, 8)]
+    else:
+        assert sum(r["total_debits"] + r["total_credits"] for r in current_balance(spark, output).collect()) == sum(range(1, 8))
