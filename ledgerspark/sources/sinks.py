@@ -100,12 +100,6 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-def ensure_folder(spark: SparkSession, path: str) -> None:
-    """Creates the folder at ``path`` if it is missing."""
-    hadoop_path, fs = _on_file_system(spark, path)
-    fs.mkdirs(hadoop_path)
-
-
 @contextmanager
 def stored_for_now(df: DataFrame, name: str) -> Iterator[DataFrame]:
     """``df`` as a table in a fresh shared folder, which is removed again at the end of the block."""

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from ledgerspark.sources.sinks import ensure_folder, of_batch, read_written, replace_partitions
+from ledgerspark.sources.sinks import of_batch, read_written, replace_partitions
 
 
 def read_landing(
@@ -30,57 +29,3 @@ def write_batch(df: DataFrame, path: str, batch_id: int, within: tuple[str, ...]
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Everything the stream has written to ``path``, in the table's columns."""
     return read_written(spark, path, schema)
-
-
-class StreamChain:
-    """Two streaming queries run one after the other: collapse copies, then load.
-
-    ``awaitTermination`` waits for both and ``stop`` stops both, so the chain
-    is used like a single query.
-    """
-
-    def __init__(self, collapse: StreamingQuery, start_load) -> None:
-        self.collapse = collapse
-        self._start_load = start_load
-        self.load: StreamingQuery | None = None
-
-    def awaitTermination(self) -> None:
-        self.collapse.awaitTermination()
-        self.load = self.load or self._start_load()
-        self.load.awaitTermination()
-
-    def start_load(self) -> StreamingQuery:
-        self.load = self.load or self._start_load()
-        return self.load
-
-    def stop(self) -> None:
-        for query in (self.collapse, self.load):
-            if query is not None and query.isActive:
-                query.stop()
-
-
-def start_collapse(
-    spark: SparkSession,
-    landing_dir: str,
-    collapsed_dir: str,
-    checkpoint_dir: str,
-    schema: StructType,
-    files_per_batch: int | None = None,
-    available_now: bool = True,
-) -> StreamingQuery:
-    """First hop of a load: drops exact copies within each micro-batch.
-
-    Copies collapse in a hash aggregation with a map-side step, so a row
-    delivered many times is reduced in the tasks that read it and never
-    crowds one task of the keyed deduplication that follows. A batch that
-    is replayed appends its rows again; the next hop drops them as copies.
-    """
-
-    def collapse(batch: DataFrame, batch_id: int) -> None:
-        batch.distinct().write.mode("append").parquet(collapsed_dir)
-
-    ensure_folder(spark, collapsed_dir)
-    arrivals = read_landing(spark, landing_dir, schema, files_per_batch)
-    writer = arrivals.writeStream.foreachBatch(collapse).option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()

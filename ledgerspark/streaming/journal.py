@@ -1,14 +1,12 @@
 """Loading ledger lines continuously as they arrive.
 
-A line_id is loaded or quarantined once, on its first arrival; a copy that
-arrives later is dropped by the stream's deduplication state. The load is a
-chain of two queries: the first drops copies within each micro-batch with a
-map-side-combined distinct, so a line delivered a great many times cannot
-crowd one task; the second deduplicates by line_id across batches and
-loads. Lines that
-arrive days or weeks after the rest of their document, or months after
-their posting date, still load, because lines load independently and no
-watermark drops late rows.
+A line_id is loaded or quarantined once, on its first arrival. The warehouse
+is the stream's memory: each micro-batch leaves out the lines that the fact
+or the quarantine got from batch jobs or from earlier micro-batches, and drops
+copies within itself in the shuffle that groups its lines by month. So the
+stream keeps no state of its own, and reads the stored line ids once a batch.
+Lines that arrive days or weeks after the rest of their document, or months
+after their posting date, still load, because lines load independently.
 """
 
 from __future__ import annotations
@@ -20,15 +18,9 @@ from ledgerspark import schemas
 from ledgerspark.model import MasterData
 from ledgerspark.operators import dimensions as dim_ops
 from ledgerspark.operators import journal, quality
-from ledgerspark.operators.dedup import not_seen_before
-from ledgerspark.sources.sinks import checkpoint_folder, read_whole_loads
-from ledgerspark.streaming.common import (
-    StreamChain,
-    read_batches,
-    read_landing,
-    start_collapse,
-    write_batch,
-)
+from ledgerspark.operators.dedup import distinct_within
+from ledgerspark.sources.sinks import checkpoint_folder, not_yet_stored, read_earlier_loads
+from ledgerspark.streaming.common import read_batches, read_landing, write_batch
 
 
 def start_journal_stream(
@@ -39,12 +31,13 @@ def start_journal_stream(
     checkpoint_dir: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
-) -> StreamChain:
+) -> StreamingQuery:
     """Starts loading the lines landing in ``landing_dir`` into ``fact_journal_line``.
 
     Lines that a batch job loaded or quarantined in the same warehouse are
-    skipped. The collapsed arrivals and both queries' progress live under
-    ``checkpoint_dir``.
+    skipped. A batch only looks at what batches before it wrote, so one that is
+    replayed after a failure or a restart replaces exactly its own rows. The
+    stream's progress lives under ``checkpoint_dir``.
     """
     failed = quality.failed_checks(quality.validate_codes(master))
     if failed:
@@ -55,36 +48,20 @@ def start_journal_stream(
     quarantine_path = f"{warehouse_dir.rstrip('/')}/journal_quarantine"
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        for path, schema in ((fact_path, schemas.FACT_JOURNAL_LINE), (quarantine_path, schemas.JOURNAL_QUARANTINE)):
-            known = read_whole_loads(spark, path, schema)
-            batch = batch if known is None else not_seen_before(batch, known, "line_id")
-        # the tables written below are read above, so what is new is stored first
-        classified = journal.classify_lines(batch.checkpoint(), dims).persist()
-        try:
-            write_batch(journal.loaded_lines(classified), fact_path, batch_id, ("fiscal_period_key",))
-            write_batch(journal.quarantine_rows(classified), quarantine_path, batch_id, ("posting_month",))
-        finally:
-            classified.unpersist()
+        earlier = [
+            read_earlier_loads(spark, path, schema, batch_id)
+            for path, schema in ((fact_path, schemas.FACT_JOURNAL_LINE), (quarantine_path, schemas.JOURNAL_QUARANTINE))
+        ]
+        with not_yet_stored(batch, earlier, "line_id") as fresh:
+            classified = journal.classify_lines(fresh, dims)
+            loaded = distinct_within(journal.loaded_lines(classified), "fiscal_period_key")
+            write_batch(loaded, fact_path, batch_id, ("fiscal_period_key",), grouped=True)
+            write_batch(journal.quarantine_rows(classified), quarantine_path, batch_id, ("posting_month",), grouped=True)
 
-    root = checkpoint_dir.rstrip("/")
-    collapsed = f"{root}/arrivals"
-    collapse = start_collapse(
-        spark, landing_dir, collapsed, f"{root}/collapse", schemas.JOURNAL_LINES,
-        files_per_batch, available_now,
-    )
-
-    def start_load() -> StreamingQuery:
-        first_arrivals = read_landing(spark, collapsed, schemas.JOURNAL_LINES).dropDuplicates(["line_id"])
-        writer = first_arrivals.writeStream.foreachBatch(load_batch).option(
-            "checkpointLocation", f"{root}/load"
-        )
-        writer = writer.trigger(availableNow=True) if available_now else writer
-        return writer.start()
-
-    chain = StreamChain(collapse, start_load)
-    if not available_now:
-        chain.start_load()
-    return chain
+    arrivals = read_landing(spark, landing_dir, schemas.JOURNAL_LINES, files_per_batch)
+    writer = arrivals.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
 
 
 def loaded_fact(spark: SparkSession, warehouse_dir: str) -> DataFrame:

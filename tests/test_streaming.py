@@ -111,7 +111,7 @@ def test_a_line_delivered_thousands_of_times_loads_once(spark, tmp_path):
     assert loaded.where(F.col("line_id") == 1).count() == 1
 
 
-@pytest.mark.parametrize("stream", ["balance"])
+@pytest.mark.parametrize("stream", ["journal", "balance"])
 def test_streams_of_lines_hold_no_state_in_memory(spark, tmp_path, stream):
     from ledger_rows import journal, master
 
