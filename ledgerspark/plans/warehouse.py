@@ -39,6 +39,7 @@ from ledgerspark.operators.synthetic import synthesize_documents
 from ledgerspark.sources.sinks import (
     append_table,
     checkpoint_folder,
+    not_yet_stored,
     of_batch,
     read_written,
     replace_table,
@@ -363,15 +364,14 @@ def reprocess_quarantine(spark: SparkSession, master: MasterData, warehouse_dir:
     }
     dims = _store_dimensions(dim_ops.dimensions_of(tables, spark, calendar or FiscalCalendar()), warehouse)
     rejected = warehouse.read("journal_quarantine", schemas.REJECTED_LINES).drop("reason")
-    # the tables written below are read here, so the outcome is stored first
-    judged = journal.classify_lines(rejected, dims).checkpoint()
-    loaded = journal.loaded_lines(judged)
+    judged = journal.classify_lines(rejected, dims)
     present = warehouse.read("fact_journal_line", schemas.FACT_JOURNAL_LINE)
-    fresh = not_seen_before(loaded, present, "line_id").checkpoint()
-    added = append_table(of_batch(fresh), warehouse.path("fact_journal_line"), FACT_PARTITIONS)
+    with not_yet_stored(journal.loaded_lines(judged), [present], "line_id") as fresh:
+        added = append_table(of_batch(fresh), warehouse.path("fact_journal_line"), FACT_PARTITIONS)
     month = F.date_format("posting_date", "yyyy-MM").alias("posting_month")
     left = judged.where(F.col("reason").isNotNull()).select(*schemas.column_names(schemas.REJECTED_LINES), month)
-    replace_table(left, warehouse.path("journal_quarantine"), QUARANTINE_PARTITIONS)
+    # the quarantine is read here and replaced, so the lines that stay in it are stored first
+    replace_table(left.checkpoint(), warehouse.path("journal_quarantine"), QUARANTINE_PARTITIONS)
     return added
 
 
