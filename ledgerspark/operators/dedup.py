@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: So many consecutive line items of a document are kept in one task while copies are dropped.
+LINES_TOGETHER = 100
+
 
 def distinct_lines(journal: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per ``line_id``, keeping ``line_id`` and ``columns`` (default: all).
@@ -26,16 +29,22 @@ def distinct_lines(journal: DataFrame, columns: list[str] | None = None) -> Data
 
 
 def distinct_within(lines: DataFrame, partition: str, parts: int = 64) -> DataFrame:
-    """One row per ``line_id``, dealt into tasks by ``partition`` and, within it, into ``parts`` by ``line_id``.
+    """One row per ``line_id``, dealt into tasks by ``partition`` and, within it, into ``parts`` by document.
 
     Copies agree in both, so the shuffle that brings them together also brings
     together what a table partitioned by ``partition`` stores in one folder. A
-    line's copies all travel to one task, which keeps one row of them. Whole
+    document's lines share most of their values, so side by side they take less
+    room in the shuffle and in the table, and reports that count documents find
+    most of them whole in one file. Every ``LINES_TOGETHER`` line items of a
+    longer document are dealt apart, so that no document fills a task.
+
+    A line's copies all travel to one task, which keeps one row of them. Whole
     lines are wide, so copies are found in sorted rows rather than in a hash
     table of them; a table partitioned by ``partition`` needs the same order,
     so each task sorts its rows once and holds them once.
     """
-    dealt = lines.withColumn("_part", F.pmod(F.xxhash64("line_id"), F.lit(parts)))
+    stretch = F.floor(F.col("line_item") / LINES_TOGETHER)
+    dealt = lines.withColumn("_part", F.pmod(F.xxhash64("document_number", stretch), F.lit(parts)))
     rest = [F.first(c).alias(c) for c in lines.columns if c not in (partition, "line_id")]
     return dealt.repartition(partition, "_part").groupBy(partition, "_part", "line_id").agg(*rest).select(lines.columns)
 

@@ -79,6 +79,22 @@ def test_grouped_lines_are_held_once_in_the_order_of_their_table(spark):
     assert plan.count("Sort [") == 1 and "Sort [posting_date" in plan
 
 
+def test_a_document_stays_in_one_task_unless_it_is_long(spark):
+    item = F.col("id") % 5 + 1
+    short = spark.range(200).select("id", F.format_string("S%d", F.floor(F.col("id") / 5)).alias("document_number"), item.alias("line_item"))
+    long = spark.range(200, 4200).select("id", F.lit("L").alias("document_number"), (F.col("id") - 199).alias("line_item"))
+    lines = short.unionByName(long).select(F.col("id").alias("line_id"), "document_number", "line_item", F.lit("2024-03").alias("month"))
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    try:
+        placed = distinct_within(lines, "month").withColumn("task", F.spark_partition_id())
+        tasks = {r[0]: r[1] for r in placed.groupBy("document_number").agg(F.count_distinct("task")).collect()}
+    finally:
+        spark.conf.unset(merging)
+    assert tasks.pop("L") > 4
+    assert len(tasks) == 40 and set(tasks.values()) == {1}
+
+
 def test_lines_load_without_the_accounts_that_only_posting_needs(spark, scratch, tmp_path):
     source = str(tmp_path / "source")
     for name in ["company_codes", "cost_centers", "profit_centers", "document_types", "journal_lines"]:
