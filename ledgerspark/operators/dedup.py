@@ -9,7 +9,7 @@ tasks that read it before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: So many consecutive line items of a document are kept in one task while copies are dropped.
@@ -41,12 +41,14 @@ def distinct_within(lines: DataFrame, partition: str, parts: int = 64) -> DataFr
     A line's copies all travel to one task, which keeps one row of them. Whole
     lines are wide, so copies are found in sorted rows rather than in a hash
     table of them; a table partitioned by ``partition`` needs the same order,
-    so each task sorts its rows once and holds them once.
+    so each task sorts its rows once and holds them once. Rows are numbered
+    rather than aggregated, as an aggregate would copy each of their columns.
     """
     stretch = F.floor(F.col("line_item") / LINES_TOGETHER)
     dealt = lines.withColumn("_part", F.pmod(F.xxhash64("document_number", stretch), F.lit(parts)))
-    rest = [F.first(c).alias(c) for c in lines.columns if c not in (partition, "line_id")]
-    return dealt.repartition(partition, "_part").groupBy(partition, "_part", "line_id").agg(*rest).select(lines.columns)
+    copies = Window.partitionBy(partition, "_part", "line_id").orderBy("line_id")
+    numbered = dealt.repartition(partition, "_part").withColumn("_copy", F.row_number().over(copies))
+    return numbered.where(F.col("_copy") == 1).select(lines.columns)
 
 
 def earliest_deliveries(documents: DataFrame, columns: list[str] | None = None) -> DataFrame:

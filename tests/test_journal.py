@@ -75,7 +75,7 @@ def test_distinct_lines_are_grouped_for_their_table_by_one_shuffle(spark):
 def test_grouped_lines_are_held_once_in_the_order_of_their_table(spark):
     lines = SourceTables(spark, SF0001).journal_lines
     plan = distinct_within(lines, "posting_date")._jdf.queryExecution().executedPlan().toString()
-    assert "HashAggregate" not in plan
+    assert "HashAggregate" not in plan and "SortAggregate" not in plan
     assert plan.count("Sort [") == 1 and "Sort [posting_date" in plan
 
 
